@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
 from ploidy.operators import bins as bn
@@ -122,3 +123,31 @@ def ingest_alignments(spark: SparkSession, base: str) -> DataFrame:
     al.ingest_alignments(t.alignments, f"{run}/valid", f"{run}/quarantine")
     cols = ["qname", "sample_id", "time_slice", "flag", "rname", "pos", "mapq", "cigar", "aln_score", "pos0", "is_primary"]
     return spark.read.parquet(f"{run}/valid").select(*cols)
+
+
+def merge_cohort_counts(counts: DataFrame, table: str) -> None:
+    """Upsert per-sample bin counts into a cohort table keyed (sample_id, bin_set, bin_id).
+
+    The table is partitioned by sample; dynamic partition overwrite replaces exactly the
+    samples present in ``counts`` and leaves every other sample's rows untouched, so
+    re-merging a sample is idempotent and merge order does not matter.
+    """
+    (
+        counts.select("sample_id", "bin_set", "bin_id", "bincount", "ratio")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("sample_id")
+        .parquet(table)
+    )
+
+
+def cohort_bin_counts_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Both bin sets' counts of every sample merged into one cohort table; returns the table."""
+    t = Tables(spark, base)
+    stacked = None
+    for bin_set in ("5k", "50k"):
+        counts = al.cnv_bin_counts(t.alignments, t.duplex_pairs, t.genome_bins, bin_set).withColumn("bin_set", F.lit(bin_set))
+        stacked = counts if stacked is None else stacked.unionByName(counts)
+    table = table or fresh_work_path(spark, "cohort_bin_counts")
+    merge_cohort_counts(stacked, table)
+    return spark.read.parquet(table).select("sample_id", "bin_set", "bin_id", "bincount", "ratio")
