@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ploidy.functions.exprs import FLAG_SECONDARY, FLAG_SUPPLEMENTARY, FLAG_UNMAPPED, has_flag, second_field
 from ploidy.operators.bins import assign_bins, bins_of_set
-from ploidy.operators.joins import broadcast_checked, exact_median
+from ploidy.operators.joins import broadcast_checked, exact_median, memo_scalar
 
 MIN_SCORE = 120
 MIN_MAPQ = 1
@@ -52,7 +52,7 @@ def sample_bin_grid(samples: DataFrame, bins: DataFrame) -> DataFrame:
     bins side is a broadcast dimension.
     """
     numbered = bins.withColumn("_bin_idx", F.row_number().over(Window.orderBy("bin_no")))
-    n = numbered.count()
+    n = memo_scalar(bins, "count", lambda d: d.count())
     grid = samples.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_bin_idx"))
     return grid.join(broadcast_checked(numbered), "_bin_idx").drop("_bin_idx")
 
@@ -102,7 +102,8 @@ def cnv_bin_counts(
 ) -> DataFrame:
     """Used records counted into every bin of a set; ratio = count / mean count of the sample."""
     full, _ = bin_counts_with_unbinned(alignments, duplex_pairs, genome_bins, bin_set, min_score, min_mapq)
-    n_bins = bins_of_set(genome_bins, bin_set).count()
+    bins = bins_of_set(genome_bins, bin_set)
+    n_bins = memo_scalar(bins, "count", lambda d: d.count())
     mean = F.col("total_reads") / F.lit(float(n_bins))
     return full.select(
         "sample_id",
@@ -126,7 +127,11 @@ def cnv_bin_stats(
     """Per-sample summary of a bin-count run."""
     full, samples = bin_counts_with_unbinned(alignments, duplex_pairs, genome_bins, bin_set, min_score, min_mapq)
     bins = bins_of_set(genome_bins, bin_set)
-    dims = bins.agg(F.count(F.lit(1)).alias("n_bins"), F.countDistinct("chrom").alias("n_chroms_with_bins")).first()
+    dims = memo_scalar(
+        bins,
+        "dims",
+        lambda d: d.agg(F.count(F.lit(1)).alias("n_bins"), F.countDistinct("chrom").alias("n_chroms_with_bins")).first(),
+    )
     med = exact_median(full, ["sample_id"], "bincount", "_median")
     empty = full.groupBy("sample_id").agg(F.sum(F.when(F.col("bincount") == 0, 1).otherwise(0)).cast("bigint").alias("n_empty_bins"))
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.functions.exprs import chrom_number, is_mapped
-from ploidy.operators.joins import broadcast_checked, interval_join
+from ploidy.operators.joins import interval_join, memo_scalar
 
 
 def clean_chrom_sizes(chrom_sizes: DataFrame) -> DataFrame:
@@ -222,11 +222,15 @@ def asof_bin_assign(
     last_per_start = bins.groupBy("abs_start").agg(F.max_by("bin_id", "bin_no").alias("bin_id"), F.max("bin_no").alias("bin_no"))
     w = Window.orderBy("abs_start")
     closed = last_per_start.withColumn("abs_end", F.lead("abs_start").over(w))
-    ends = closed.agg(
-        F.min("abs_start").alias("first_start"),
-        F.max("abs_start").alias("last_start"),
-        F.max_by("bin_id", "abs_start").alias("last_bin"),
-    ).first()
+    ends = memo_scalar(
+        closed,
+        "ends",
+        lambda d: d.agg(
+            F.min("abs_start").alias("first_start"),
+            F.max("abs_start").alias("last_start"),
+            F.max_by("bin_id", "abs_start").alias("last_bin"),
+        ).first(),
+    )
     finite = closed.where(F.col("abs_end").isNotNull()).select(
         F.lit("all").alias("_axis"), F.col("abs_start").alias("_a_start"), F.col("abs_end").alias("_a_end"), F.col("bin_id").alias("_a_bin")
     )

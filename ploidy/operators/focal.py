@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.functions.exprs import AUTOSOMES, NON_WORD_CLASS, WORD_CLASS, half_round, strip_ws
-from ploidy.operators.joins import broadcast_checked
+from ploidy.operators.joins import broadcast_checked, memo_scalar
 
 FLOOR_QUANTILE = 0.002  # the 0.2th percentile
 FOCAL_THRESHOLD = 5.0
@@ -33,9 +33,11 @@ def autosomal_control(control_profile: DataFrame) -> DataFrame:
 def floor_value(control_profile: DataFrame, quantile: float = FLOOR_QUANTILE) -> float | None:
     """c5: half-rounded ``quantile`` (linear interpolation) of the half-rounded autosomal proportions."""
     ctl = autosomal_control(control_profile).where(F.col("proportion").isNotNull())
-    row = ctl.agg(F.percentile(half_round("proportion"), F.lit(quantile)).alias("p")).select(
-        half_round("p").alias("c5")
-    ).first()
+    row = memo_scalar(
+        ctl,
+        f"floor:{quantile}",
+        lambda d: d.agg(F.percentile(half_round("proportion"), F.lit(quantile)).alias("p")).select(half_round("p").alias("c5")).first(),
+    )
     return row["c5"]
 
 
@@ -84,7 +86,7 @@ def _word_windows(text_col: str, max_words: int):
 def match_catalogue(df: DataFrame, text_col: str, gene_catalog: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key_cols..., name) for every catalogue name occurring in ``text_col`` as a whole word."""
     names = catalogue_names(gene_catalog)
-    max_words = names.agg(F.max("_n_words")).first()[0] or 1
+    max_words = memo_scalar(names, "max_words", lambda d: d.agg(F.max("_n_words")).first()[0]) or 1
     words = df.select(*key_cols, F.explode(_word_windows(text_col, int(max_words))).alias("name"))
     return words.join(broadcast_checked(names.select("name")), "name").select(*key_cols, "name")
 

@@ -12,22 +12,63 @@ shuffle otherwise.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Row bound under which a dimension table is broadcast; above it the join shuffles.
 BROADCAST_MAX_ROWS = 2_000_000
 
+_MEMO: dict[tuple, Any] = {}
+
+
+def _input_key(df: DataFrame) -> tuple:
+    """Identity of the files a plan reads: names, and for local files their size and mtime."""
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = f[len("file:"):] if f.startswith("file:") else f
+        try:
+            st = os.stat(path)
+            out.append((f, st.st_size, st.st_mtime_ns))
+        except OSError:
+            out.append((f,))
+    return tuple(out)
+
+
+def memo_scalar(df: DataFrame, tag: str, compute: Callable[[DataFrame], Any]) -> Any:
+    """Compute a small driver-side value of ``df`` once per plan and input files.
+
+    Plans over the fixed dimension tables are rebuilt by every job; their row counts,
+    tile widths and percentiles are remembered per session, keyed by the plan's
+    semantic hash and the identity of the files it reads, so a changed input is
+    measured again.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, tag, df.semanticHash(), _input_key(df))
+    if key not in _MEMO:
+        _MEMO[key] = compute(df)
+    return _MEMO[key]
+
+
+def bounded_count(df: DataFrame, limit: int) -> int:
+    """Row count of ``df`` capped at ``limit + 1``: a large input is not scanned to the end."""
+    return memo_scalar(df, f"count<={limit}", lambda d: d.limit(limit + 1).count())
+
 
 def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``; else leave it to a shuffle join."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
 
 
 def pick_tile(intervals: DataFrame, start: str, end: str) -> int:
     """Tile width: the power of two nearest the median interval width (at least 1 kb)."""
-    row = intervals.agg(F.percentile_approx(F.col(end) - F.col(start), 0.5, 1000).alias("w")).first()
+    row = memo_scalar(
+        intervals,
+        f"tile:{start}:{end}",
+        lambda d: d.agg(F.percentile_approx(F.col(end) - F.col(start), 0.5, 1000).alias("w")).first(),
+    )
     w = int(row["w"] or 1)
     tile = 1024
     while tile * 2 <= w:

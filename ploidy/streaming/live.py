@@ -32,7 +32,7 @@ from ploidy.operators import bins as bn
 from ploidy.operators import focal as fc
 from ploidy.operators import methylation as me
 from ploidy.operators import reads as rd
-from ploidy.operators.joins import broadcast_checked
+from ploidy.operators.joins import broadcast_checked, memo_scalar
 from ploidy.sources.tables import STREAM_SCHEMAS, table_path
 
 LIVE_TRIGGER = "30 seconds"
@@ -209,7 +209,7 @@ def bin_counts_from(partials: DataFrame, exclusions: DataFrame, genome_bins: Dat
     totals = counts.groupBy("sample_id").agg(F.sum("bincount").alias("total_reads"))
     samples = samples.join(totals, "sample_id", "left").select("sample_id", F.coalesce("total_reads", F.lit(0)).alias("total_reads"))
     bins = bn.bins_of_set(genome_bins, bin_set).select("bin_id", "bin_no", "chrom", "start", "end")
-    n_bins = bins.count()
+    n_bins = memo_scalar(bins, "count", lambda d: d.count())
     grid = al.sample_bin_grid(samples, bins)
     full = grid.join(counts, ["sample_id", "bin_id"], "left").withColumn("bincount", F.coalesce("bincount", F.lit(0)).cast("bigint"))
     return full.select(
