@@ -31,7 +31,8 @@ def excluded_pair_ids(duplex_pairs: DataFrame) -> DataFrame:
 def anti_duplex(records: DataFrame, duplex_pairs: DataFrame) -> DataFrame:
     """Drop records whose read is the complement of a duplex pair of the same sample."""
     ids = excluded_pair_ids(duplex_pairs).select("sample_id", F.col("read_id").alias("qname"))
-    return records.join(broadcast_checked(ids), ["sample_id", "qname"], "left_anti")
+    kept = records.join(broadcast_checked(ids), ["sample_id", "qname"], "left_anti")
+    return kept.select(*records.columns)
 
 
 def used_records(

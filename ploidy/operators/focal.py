@@ -164,7 +164,7 @@ def focal_runs(numbered: DataFrame, threshold: float = FOCAL_THRESHOLD, min_run:
     part = Window.partitionBy("sample_id", "chromosome")
     hits = hits.withColumn("_island", F.col("idx") - F.row_number().over(part.orderBy("idx")))
     isl = Window.partitionBy("sample_id", "chromosome", "_island")
-    hits = hits.withColumn("run_start_idx", F.min("idx").over(isl)).withColumn("run_len", F.count(F.lit(1)).over(isl))
+    hits = hits.withColumn("run_start_idx", F.min("idx").over(isl)).withColumn("run_len", F.count(F.lit(1)).over(isl).cast("int"))
     return hits.where(F.col("run_len") >= min_run).drop("_island")
 
 
