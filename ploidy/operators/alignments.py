@@ -200,12 +200,14 @@ def coordinate_sorted(alignments: DataFrame, n_partitions: int | None = None) ->
 
 
 def write_sorted_export(sorted_df: DataFrame, path: str) -> None:
-    """Coordinate-sorted files, one folder per sample, rows in rank order inside each file."""
+    """Coordinate-sorted files, one folder per sample, rows in rank order inside each file.
+
+    ``path`` must not exist yet: an export never replaces files it did not write.
+    """
     (
         sorted_df.repartitionByRange("sample_id", "rank")
         .sortWithinPartitions("sample_id", "rank")
-        .write.mode("overwrite")
-        .partitionBy("sample_id")
+        .write.partitionBy("sample_id")
         .parquet(path)
     )
 
@@ -229,13 +231,15 @@ def validate_alignments(alignments: DataFrame) -> DataFrame:
 
 
 def ingest_alignments(alignments: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid records partitioned by sample and invalid ones to a quarantine table with a reason."""
+    """Write valid records partitioned by sample and invalid ones to a quarantine table with a reason.
+
+    Both paths must not exist yet; earlier ingests are never replaced.
+    """
     checked = validate_alignments(alignments)
-    checked.where(F.col("reason").isNotNull()).drop("pos0", "is_primary").write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNotNull()).drop("pos0", "is_primary").write.parquet(quarantine_path)
     (
         checked.where(F.col("reason").isNull())
         .drop("reason")
-        .write.mode("overwrite")
-        .partitionBy("sample_id")
+        .write.partitionBy("sample_id")
         .parquet(valid_path)
     )

@@ -77,7 +77,7 @@ def coordinate_sort(spark: SparkSession, base: str) -> DataFrame:
     """Coordinate-sorted alignment records with their rank inside the sample; writes the sorted export."""
     t = Tables(spark, base)
     ranked = al.coordinate_sorted(t.alignments)
-    path = fresh_work_path(spark, "coordinate_sorted")
+    path = f"{fresh_work_path(spark, 'coordinate_sorted')}/export"
     al.write_sorted_export(ranked, path)
     return spark.read.parquet(path).select("sample_id", "rname", "pos", "flag", "qname", "rank")
 
