@@ -304,3 +304,69 @@ def write_table(df: DataFrame, path: str, by: list[str] | None = None) -> None:
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)
+
+
+# ---------------------------------------------------------------- basecalled reads and modification calls
+
+
+def read_basecalled_sam(spark: SparkSession, path: str | list[str], sample_id: str) -> DataFrame:
+    """Unaligned basecaller SAM records as read rows (the ``seq_reads`` columns it carries).
+
+    Start time from the ``st`` tag (ISO-8601 text), channel from ``ch``, duration from ``du``,
+    mean quality from ``qs``; read length is the length of SEQ. A read written twice gives
+    two rows, as a repeated listing does.
+    """
+    body = spark.read.text(path).where(~F.col("value").startswith("@") & (F.length("value") > 0))
+    f = F.split(F.col("value"), "\t")
+    tags = F.slice(f, 12, F.greatest(F.size(f) - 11, F.lit(1)))
+    rec = body.select(_at(f, 0).alias("read_id"), _at(f, 9).alias("_seq"), tags.alias("_tags"))
+    seq = F.col("_seq")
+    return rec.select(
+        "read_id",
+        F.lit(sample_id).alias("sample_id"),
+        sam_tag(F.col("_tags"), "ch").try_cast("int").alias("channel"),
+        F.try_to_timestamp(sam_tag(F.col("_tags"), "st")).alias("start_time"),
+        sam_tag(F.col("_tags"), "du").try_cast("double").alias("duration_s"),
+        F.when((seq != "*") & seq.isNotNull(), F.length(seq)).cast("bigint").alias("read_length"),
+        sam_tag(F.col("_tags"), "qs").try_cast("double").alias("mean_qscore"),
+    )
+
+
+def read_mod_call_table(
+    spark: SparkSession,
+    path: str | list[str],
+    sample_id: str,
+    ref_build: str,
+    columns: dict[str, str] | None = None,
+) -> DataFrame:
+    """Per-read, per-position modification calls from a tab-separated table with a header.
+
+    ``columns`` maps this table's names (read_id, chrom, ref_pos, strand, mod_code,
+    call_prob, is_primary) to the file's header names; by default the names of a common
+    call-extraction layout are used. Rows without a reference position (calls on soft-clipped
+    or unaligned bases, written as -1) are dropped; non-primary calls stay, marked.
+    """
+    names = {
+        "read_id": "read_id",
+        "chrom": "chrom",
+        "ref_pos": "ref_position",
+        "strand": "ref_strand",
+        "mod_code": "mod_code",
+        "call_prob": "mod_qual",
+        "is_primary": None,
+    }
+    names.update(columns or {})
+    raw = spark.read.option("sep", "\t").option("header", True).csv(path)
+    primary = F.col(names["is_primary"]).try_cast("boolean") if names["is_primary"] else F.lit(True)
+    out = raw.select(
+        F.col(names["read_id"]).alias("read_id"),
+        F.lit(sample_id).alias("sample_id"),
+        F.lit(ref_build).alias("ref_build"),
+        F.col(names["chrom"]).alias("chrom"),
+        F.col(names["ref_pos"]).try_cast("bigint").alias("ref_pos"),
+        F.col(names["strand"]).alias("strand"),
+        F.col(names["mod_code"]).alias("mod_code"),
+        F.col(names["call_prob"]).try_cast("double").alias("call_prob"),
+        primary.alias("is_primary"),
+    )
+    return out.where((F.col("ref_pos") >= 0) & F.col("chrom").isNotNull() & (F.col("chrom") != "."))

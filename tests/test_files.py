@@ -145,3 +145,35 @@ def test_bad_bins_and_id_lists(spark):
     files.write_id_list(ids, f"{root}/ids", by=["part_no"])
     back = files.read_id_list(spark, f"{root}/ids/part_no=*/*.txt", part_pattern=r"part_no=(\d+)")
     assert sorted(tuple(r) for r in back.collect()) == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_basecalled_reads_from_tags(spark):
+    # made-up basecaller records: tags in any order, one without quality, one without sequence
+    path = _write_text(
+        os.path.join(_scratch(), "calls", "reads.sam"),
+        "@HD\tVN:1.6\n"
+        "a1\t4\t*\t0\t0\t*\t*\t0\t0\tACGTA\t*\tqs:i:12\tch:i:7\tdu:f:1.5\tst:Z:2026-03-01T10:00:05.250+00:00\n"
+        "a2\t4\t*\t0\t0\t*\t*\t0\t0\tACG\t*\tst:Z:2026-03-01T10:01:00+00:00\tch:i:8\n"
+        "a3\t4\t*\t0\t0\t*\t*\t0\t0\t*\t*\tch:i:9\n",
+    )
+    got = files.read_basecalled_sam(spark, path, "S9").orderBy("read_id").toPandas()
+    assert got["read_id"].tolist() == ["a1", "a2", "a3"]
+    assert got["channel"].tolist() == [7, 8, 9]
+    assert got["read_length"][0] == 5 and got["read_length"][1] == 3 and pd.isna(got["read_length"][2])
+    assert got["mean_qscore"][0] == 12.0 and pd.isna(got["mean_qscore"][1])
+    assert str(got["start_time"][0]) == "2026-03-01 10:00:05.250000" and pd.isna(got["start_time"][2])
+
+
+def test_mod_call_table_keeps_aligned_calls(spark):
+    # made-up call table: one call on a soft-clipped base (-1), one unaligned ('.')
+    path = _write_text(
+        os.path.join(_scratch(), "mods", "calls.tsv"),
+        "read_id\tforward_read_position\tref_position\tchrom\tref_strand\tmod_code\tmod_qual\n"
+        "r1\t5\t1000\tchr1\t+\tm\t0.91\n"
+        "r1\t5\t1000\tchr1\t+\th\t0.05\n"
+        "r1\t2\t-1\tchr1\t+\tm\t0.50\n"
+        "r2\t9\t-1\t.\t.\tm\t0.70\n",
+    )
+    got = files.read_mod_call_table(spark, path, "S1", "hg38").orderBy("mod_code").toPandas()
+    assert got[["read_id", "ref_pos", "mod_code"]].values.tolist() == [["r1", 1000, "h"], ["r1", 1000, "m"]]
+    assert got["is_primary"].all() and got["call_prob"].tolist() == [0.05, 0.91]
