@@ -45,6 +45,10 @@ def used_records(
     return anti_duplex(recs, duplex_pairs)
 
 
+# Bin key of records that fall in no bin (bin ids are never negative).
+UNBINNED_KEY = -(2**63)
+
+
 def sample_bin_grid(samples: DataFrame, bins: DataFrame) -> DataFrame:
     """Every (sample, bin) pair without a cross join.
 
@@ -74,10 +78,17 @@ def bin_counts_with_unbinned(
     """
     used = used_records(alignments, duplex_pairs, min_score, min_mapq)
     assigned = assign_bins(used, genome_bins, bin_set, how="left")
-    counts = assigned.groupBy("sample_id", "bin_id").agg(F.count(F.lit(1)).alias("bincount"))
+    # Records in no bin are counted under a sentinel key instead of a null one, and no consumer
+    # filters the aggregate: the per-sample totals and the grid join then read one and the same
+    # shuffle, so the record table is scanned and shuffled once (a filtered copy would be planned
+    # as a second aggregation over a second scan).
+    counts = assigned.groupBy("sample_id", F.coalesce("bin_id", F.lit(UNBINNED_KEY)).alias("bin_id")).agg(
+        F.count(F.lit(1)).alias("bincount")
+    )
+    binned = F.col("bin_id") != UNBINNED_KEY
     per_sample = counts.groupBy("sample_id").agg(
-        F.sum(F.when(F.col("bin_id").isNotNull(), F.col("bincount")).otherwise(0)).cast("bigint").alias("total_reads"),
-        F.sum(F.when(F.col("bin_id").isNull(), F.col("bincount")).otherwise(0)).cast("bigint").alias("n_unbinned"),
+        F.sum(F.when(binned, F.col("bincount")).otherwise(0)).cast("bigint").alias("total_reads"),
+        F.sum(F.when(~binned, F.col("bincount")).otherwise(0)).cast("bigint").alias("n_unbinned"),
     )
     samples = alignments.select("sample_id").distinct()
     samples = samples.join(per_sample, "sample_id", "left").select(
@@ -87,7 +98,7 @@ def bin_counts_with_unbinned(
     )
     bins = bins_of_set(genome_bins, bin_set).select("bin_id", "bin_no", "chrom", "start", "end")
     grid = sample_bin_grid(samples.select("sample_id", "total_reads"), bins)
-    full = grid.join(counts.where(F.col("bin_id").isNotNull()), ["sample_id", "bin_id"], "left").withColumn(
+    full = grid.join(counts, ["sample_id", "bin_id"], "left").withColumn(
         "bincount", F.coalesce("bincount", F.lit(0)).cast("bigint")
     )
     return full, samples

@@ -242,9 +242,8 @@ def asof_bin_assign(
         .select("qname", "sample_id", "flag", "rname", "pos", (F.col("offset") + F.col("pos") - 1).alias("abs_pos"))
         .withColumn("_axis", F.lit("all"))
     )
-    first, last, last_bin = ends["first_start"], ends["last_start"], ends["last_bin"]
-    inside = (F.col("abs_pos") >= F.lit(first)) & (F.col("abs_pos") < F.lit(last))
-    joined = interval_join(recs.where(inside), finite, ["_axis"], ["_axis"], "abs_pos", "_a_start", "_a_end", how="inner")
-    outside = recs.where(~inside).withColumn("_a_bin", F.lit(last_bin).cast("bigint"))
-    cols = ["qname", "sample_id", "flag", "rname", "pos", F.col("_a_bin").alias("bin_id")]
-    return joined.select(*cols).unionByName(outside.select(*cols))
+    # The closed intervals cover exactly [first start, last start); a record outside them finds
+    # no interval in the left join and takes the last bin, so the records are read in one pass.
+    joined = interval_join(recs, finite, ["_axis"], ["_axis"], "abs_pos", "_a_start", "_a_end", how="left")
+    bin_id = F.coalesce(F.col("_a_bin"), F.lit(ends["last_bin"]).cast("bigint"))
+    return joined.select("qname", "sample_id", "flag", "rname", "pos", bin_id.alias("bin_id"))

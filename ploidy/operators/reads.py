@@ -208,16 +208,43 @@ def n50(df: DataFrame, keys: list[str], length: str = "read_length") -> DataFram
 
 
 def read_yield_summary(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame:
-    """Per sample and slice: reads, bases, N50 and median quality."""
+    """Per sample and slice: reads, bases, N50 and median quality.
+
+    The reads are de-duplicated once. Each read then gives two histogram rows, its length and
+    its quality, counted per distinct value; N50 and the median come from running counts over
+    that histogram in one window pass, and the final figures are conditional aggregates rather
+    than filtered branches, so the plan has a single de-duplicating shuffle of the reads and
+    no group ever holds more than the distinct values of one (sample, slice).
+    """
     reads = distinct_reads(
         with_slices(seq_reads.select("read_id", "sample_id", "start_time", "read_length", "mean_qscore"), sample_runs)
     )
     keys = ["sample_id", "slice"]
-    base = reads.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_reads"), F.sum("read_length").alias("total_bases"))
-    return (
-        base.join(n50(reads, keys), keys, "left")
-        .join(exact_median(reads, keys, "mean_qscore", "median_q"), keys, "left")
-        .select("sample_id", "slice", "n_reads", F.col("total_bases").cast("bigint").alias("total_bases"), F.col("n50").cast("bigint").alias("n50"), "median_q")
+    both = F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("read_length").cast("double").alias("value")),
+        F.struct(F.lit(1).alias("kind"), F.col("mean_qscore").cast("double").alias("value")),
+    )
+    hist = reads.select(*keys, F.inline(both)).groupBy(*keys, "kind", "value").agg(F.count(F.lit(1)).alias("_c"))
+    is_len, is_q = F.col("kind") == 0, F.col("kind") == 1
+    known = F.col("value").isNotNull()
+    # lengths run longest first, qualities lowest first; nulls last in both
+    order = F.when(is_len, -F.col("value")).otherwise(F.col("value")).asc_nulls_last()
+    part = Window.partitionBy(*keys, "kind")
+    running = part.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weight = F.when(known, F.when(is_len, F.col("value").cast("bigint") * F.col("_c")).otherwise(F.col("_c")))
+    hist = hist.withColumn("_w", weight).withColumn("_cum", F.sum("_w").over(running)).withColumn("_tot", F.sum("_w").over(part))
+    r1 = F.floor((F.col("_tot") + 1) / 2)
+    r2 = F.floor(F.col("_tot") / 2) + 1
+    lo = F.col("_cum") - F.col("_c") + 1
+
+    def middle(r):
+        return F.max(F.when(is_q & known & (lo <= r) & (r <= F.col("_cum")), F.col("value")))
+
+    return hist.groupBy(*keys).agg(
+        F.sum(F.when(is_len, F.col("_c"))).cast("bigint").alias("n_reads"),
+        F.sum(F.when(is_len, F.col("_w"))).cast("bigint").alias("total_bases"),
+        F.max(F.when(is_len & known & (F.col("_cum") * 2 >= F.col("_tot")), F.col("value"))).cast("bigint").alias("n50"),
+        ((middle(r1) + middle(r2)) / 2.0).alias("median_q"),
     )
 
 

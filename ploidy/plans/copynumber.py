@@ -17,11 +17,22 @@ class _Chain:
     def __init__(self, spark: SparkSession, base: str, checkpoint: bool = True):
         self.t = Tables(spark, base)
         self.checkpoint = checkpoint
+        self._counts: DataFrame | None = None
+        self._lowess: DataFrame | None = None
 
     @property
     def counts(self) -> DataFrame:
-        t = self.t
-        return al.cnv_bin_counts(t.alignments, t.duplex_pairs, t.genome_bins, cn.CNV_BIN_SET)
+        """Bin counts, written once to the checkpoint folder when the chain checkpoints.
+
+        The counts are the only step that reads the alignment records; the GC fit and the
+        stand-in segments both start from them, so with the checkpoint the records are
+        scanned once per job however many branches follow.
+        """
+        if self._counts is None:
+            t = self.t
+            df = al.cnv_bin_counts(t.alignments, t.duplex_pairs, t.genome_bins, cn.CNV_BIN_SET)
+            self._counts = cut_lineage(df) if self.checkpoint else df
+        return self._counts
 
     @property
     def laplace(self) -> DataFrame:
@@ -29,8 +40,10 @@ class _Chain:
 
     @property
     def lowess(self) -> DataFrame:
-        df = cn.gc_lowess(self.laplace, self.t.bin_gc)
-        return cut_lineage(df) if self.checkpoint else df
+        if self._lowess is None:
+            df = cn.gc_lowess(self.laplace, self.t.bin_gc)
+            self._lowess = cut_lineage(df) if self.checkpoint else df
+        return self._lowess
 
     def profile(self, corrected: DataFrame | None = None) -> DataFrame:
         t = self.t
