@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ploidy.operators import methylation as me
-from ploidy.sources.tables import Tables
+from ploidy.sources.tables import Tables, cut_lineage
 
 
 def repair_join(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +44,9 @@ def methylation_classify(spark: SparkSession, base: str) -> DataFrame:
     states never vote for its class.
     """
     t = Tables(spark, base)
-    states = me.probe_states(me.collapse_mods(t.mod_calls), t.probes)
+    # one row per sample and probe, read twice (training and scoring): materialised once so
+    # the call table is aggregated a single time
+    states = cut_lineage(me.probe_states(me.collapse_mods(t.mod_calls), t.probes))
     labels = t.sample_runs.select(
         "sample_id", F.when(F.col("is_control"), F.lit("control")).otherwise(F.lit("tumour")).alias("label")
     )
