@@ -47,3 +47,33 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+# Target bytes per shuffle partition and per scan split; both fit comfortably in one task's memory.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+SCAN_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """SQL settings for a cohort of ``input_bytes`` on a cluster with ``total_cores`` task slots.
+
+    Shuffle partitions are sized so a partition holds about 256 MB of the largest input (never
+    fewer than two waves of tasks); adaptive execution then merges small partitions and splits
+    skewed ones, e.g. the pooled-normal sample that holds a large share of all records.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, total_cores: int) -> None:
+    """Set :func:`scale_settings` on a running session (runtime SQL settings only)."""
+    for key, value in scale_settings(input_bytes, total_cores).items():
+        spark.conf.set(key, value)

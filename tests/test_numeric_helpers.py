@@ -161,3 +161,13 @@ def test_sd_undo_keeps_arms_apart():
     values = np.zeros(8)
     segs = [_seg("1p", 1, 4, 0.0), _seg("1q", 5, 8, 0.0)]
     assert len(sd_undo(segs, values, noise=1.0)) == 2
+
+
+def test_scale_settings_partition_count():
+    from ploidy.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, total_cores=64)
+    assert small["spark.sql.shuffle.partitions"] == "128"
+    big = scale_settings(100 * 1024**4, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
