@@ -16,6 +16,8 @@ from ploidy.operators.joins import broadcast_checked, exact_median
 MAX_LEN = 15000
 MIN_Q = 10.0
 MAX_GAP_S = 5.0
+# Window groups of the pair search: one channel's reads within one hour.
+PAIR_BUCKET_S = 3600
 MAX_LEN_DIFF = 0.1
 
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
@@ -158,19 +160,45 @@ def unseen_late_reads(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame
     )
 
 
-def duplex_candidate_pairs(seq_reads: DataFrame, max_gap_s: float = MAX_GAP_S, max_len_diff: float = MAX_LEN_DIFF) -> DataFrame:
+def duplex_candidate_pairs(
+    seq_reads: DataFrame, max_gap_s: float = MAX_GAP_S, max_len_diff: float = MAX_LEN_DIFF, bucket_s: int = PAIR_BUCKET_S
+) -> DataFrame:
     """Template/complement candidates: consecutive reads of a channel, close in time and length.
 
-    The window groups by (sample, channel), so one group is one pore's reads of one run.
+    "Consecutive" is the order of a channel's reads by (start_time, read_id). The window runs
+    per (sample, channel, time bucket) rather than per channel, so a long run or a hot sample
+    never puts one channel's whole history into a single task. The last read of a bucket
+    meets the first read of the channel's next non-empty bucket in a second window over the
+    bucket edges only (at most two reads per bucket), which keeps the pairing identical to
+    one window over the whole channel without a join back to the reads.
     """
     reads = distinct_reads(seq_reads.select("read_id", "sample_id", "channel", "start_time", "duration_s", "read_length"))
-    w = Window.partitionBy("sample_id", "channel").orderBy("start_time", "read_id")
+    reads = reads.withColumn("_bucket", F.floor(F.unix_micros("start_time") / F.lit(bucket_s * 1_000_000)))
+    grp = ["sample_id", "channel", "_bucket"]
+    w = Window.partitionBy(*grp).orderBy("start_time", "read_id")
     nxt = reads.select(
         "*",
-        F.lead("read_id").over(w).alias("complement_id"),
+        F.row_number().over(w).alias("_rn"),
+        F.lead("read_id").over(w).alias("_n_id"),
         F.lead("start_time").over(w).alias("_n_start"),
         F.lead("read_length").over(w).alias("_n_len"),
     )
+    base = ["sample_id", "channel", "read_id", "start_time", "duration_s", "read_length"]
+    inner = nxt.where(F.col("_n_id").isNotNull()).select(*base, F.col("_n_id").alias("complement_id"), "_n_start", "_n_len")
+    # bucket edges (first and last read of every bucket): the read after a bucket's last read
+    # is the next edge row of its channel, the first read of the next non-empty bucket
+    edges = nxt.where((F.col("_rn") == 1) | F.col("_n_id").isNull())
+    by_channel = Window.partitionBy("sample_id", "channel").orderBy("_bucket", "start_time", "read_id")
+    edges = edges.select(
+        "*",
+        F.lead("read_id").over(by_channel).alias("_e_id"),
+        F.lead("start_time").over(by_channel).alias("_e_start"),
+        F.lead("read_length").over(by_channel).alias("_e_len"),
+    )
+    cross = edges.where(F.col("_n_id").isNull()).select(
+        *base, F.col("_e_id").alias("complement_id"), F.col("_e_start").alias("_n_start"), F.col("_e_len").alias("_n_len")
+    )
+    nxt = inner.unionByName(cross)
     gap = elapsed_seconds("_n_start", "start_time") - F.col("duration_s")
     close = (gap >= 0) & (gap <= max_gap_s)
     similar = (

@@ -86,3 +86,15 @@ def test_classifier_held_out_accuracy(spark):
     joined = pred.join(lab, "sample_id").toPandas()
     assert len(joined) == 10
     assert (joined["predicted_class"] == joined["label"]).mean() >= 0.9
+
+
+def test_duplex_pairs_same_for_any_bucket_width(spark, small_dir):
+    from ploidy.operators import reads as rd
+    from ploidy.testing import diff_frames
+
+    reads = Tables(spark, small_dir).seq_reads
+    whole = rd.duplex_candidate_pairs(reads, bucket_s=10**9).toPandas()
+    for width in (7, 60, 600):
+        split = rd.duplex_candidate_pairs(reads, bucket_s=width).toPandas()
+        assert diff_frames(split, whole) is None, width
+    assert len(whole) > 0
