@@ -62,19 +62,21 @@ def sample_bin_grid(samples: DataFrame, bins: DataFrame) -> DataFrame:
     return grid.join(broadcast_checked(numbered), "_bin_idx").drop("_bin_idx")
 
 
-def bin_counts_with_unbinned(
+def bin_count_grid(
     alignments: DataFrame,
     duplex_pairs: DataFrame,
     genome_bins: DataFrame,
     bin_set: str = "5k",
     min_score: int = MIN_SCORE,
     min_mapq: int = MIN_MAPQ,
-) -> tuple[DataFrame, DataFrame]:
-    """Per (sample, bin) counts of used records, zero-filled, plus per-sample totals.
+) -> DataFrame:
+    """One row per (sample, bin of the set): ``bincount`` plus the sample's ``total_reads``
+    (used records in bins) and ``n_unbinned`` (used records in no bin), zero-filled.
 
     The record side is never shuffled whole: the bin lookup is a broadcast join, and
     counts are partially aggregated per (sample, bin) before the shuffle, so a hot
-    sample or an amplified locus only adds map-side work.
+    sample or an amplified locus only adds map-side work. Every sample of ``alignments``
+    gets its rows, also one without a single used record.
     """
     used = used_records(alignments, duplex_pairs, min_score, min_mapq)
     assigned = assign_bins(used, genome_bins, bin_set, how="left")
@@ -97,27 +99,17 @@ def bin_counts_with_unbinned(
         F.coalesce("n_unbinned", F.lit(0)).cast("bigint").alias("n_unbinned"),
     )
     bins = bins_of_set(genome_bins, bin_set).select("bin_id", "bin_no", "chrom", "start", "end")
-    grid = sample_bin_grid(samples.select("sample_id", "total_reads"), bins)
-    full = grid.join(counts, ["sample_id", "bin_id"], "left").withColumn(
+    grid = sample_bin_grid(samples, bins)
+    return grid.join(counts, ["sample_id", "bin_id"], "left").withColumn(
         "bincount", F.coalesce("bincount", F.lit(0)).cast("bigint")
     )
-    return full, samples
 
 
-def cnv_bin_counts(
-    alignments: DataFrame,
-    duplex_pairs: DataFrame,
-    genome_bins: DataFrame,
-    bin_set: str = "5k",
-    min_score: int = MIN_SCORE,
-    min_mapq: int = MIN_MAPQ,
-) -> DataFrame:
-    """Used records counted into every bin of a set; ratio = count / mean count of the sample."""
-    full, _ = bin_counts_with_unbinned(alignments, duplex_pairs, genome_bins, bin_set, min_score, min_mapq)
-    bins = bins_of_set(genome_bins, bin_set)
-    n_bins = memo_scalar(bins, "count", lambda d: d.count())
+def counts_from_grid(grid: DataFrame, genome_bins: DataFrame, bin_set: str = "5k") -> DataFrame:
+    """Count table: ``ratio`` = count / mean count of the sample over all bins of the set."""
+    n_bins = memo_scalar(bins_of_set(genome_bins, bin_set), "count", lambda d: d.count())
     mean = F.col("total_reads") / F.lit(float(n_bins))
-    return full.select(
+    return grid.select(
         "sample_id",
         "bin_id",
         "chrom",
@@ -128,6 +120,43 @@ def cnv_bin_counts(
     )
 
 
+def stats_from_grid(grid: DataFrame, genome_bins: DataFrame, bin_set: str = "5k") -> DataFrame:
+    """Per-sample summary: totals, integer median bin count, bin coverage, unbinned records."""
+    dims = memo_scalar(
+        bins_of_set(genome_bins, bin_set),
+        "dims",
+        lambda d: d.agg(F.count(F.lit(1)).alias("n_bins"), F.countDistinct("chrom").alias("n_chroms_with_bins")).first(),
+    )
+    per = grid.groupBy("sample_id").agg(
+        F.max("total_reads").alias("total_reads"),
+        F.max("n_unbinned").alias("n_unbinned"),
+        F.sum(F.when(F.col("bincount") == 0, 1).otherwise(0)).cast("bigint").alias("n_empty_bins"),
+    )
+    med = exact_median(grid, ["sample_id"], "bincount", "_median")
+    return per.join(med, "sample_id", "left").select(
+        "sample_id",
+        "total_reads",
+        F.col("_median").cast("bigint").alias("median_bincount"),
+        F.lit(dims["n_bins"]).cast("bigint").alias("n_bins"),
+        F.lit(dims["n_chroms_with_bins"]).cast("bigint").alias("n_chroms_with_bins"),
+        "n_empty_bins",
+        "n_unbinned",
+    )
+
+
+def cnv_bin_counts(
+    alignments: DataFrame,
+    duplex_pairs: DataFrame,
+    genome_bins: DataFrame,
+    bin_set: str = "5k",
+    min_score: int = MIN_SCORE,
+    min_mapq: int = MIN_MAPQ,
+) -> DataFrame:
+    """Used records counted into every bin of a set; ratio = count / mean count of the sample."""
+    grid = bin_count_grid(alignments, duplex_pairs, genome_bins, bin_set, min_score, min_mapq)
+    return counts_from_grid(grid, genome_bins, bin_set)
+
+
 def cnv_bin_stats(
     alignments: DataFrame,
     duplex_pairs: DataFrame,
@@ -137,28 +166,8 @@ def cnv_bin_stats(
     min_mapq: int = MIN_MAPQ,
 ) -> DataFrame:
     """Per-sample summary of a bin-count run."""
-    full, samples = bin_counts_with_unbinned(alignments, duplex_pairs, genome_bins, bin_set, min_score, min_mapq)
-    bins = bins_of_set(genome_bins, bin_set)
-    dims = memo_scalar(
-        bins,
-        "dims",
-        lambda d: d.agg(F.count(F.lit(1)).alias("n_bins"), F.countDistinct("chrom").alias("n_chroms_with_bins")).first(),
-    )
-    med = exact_median(full, ["sample_id"], "bincount", "_median")
-    empty = full.groupBy("sample_id").agg(F.sum(F.when(F.col("bincount") == 0, 1).otherwise(0)).cast("bigint").alias("n_empty_bins"))
-    return (
-        samples.join(med, "sample_id", "left")
-        .join(empty, "sample_id", "left")
-        .select(
-            "sample_id",
-            "total_reads",
-            F.col("_median").cast("bigint").alias("median_bincount"),
-            F.lit(dims["n_bins"]).cast("bigint").alias("n_bins"),
-            F.lit(dims["n_chroms_with_bins"]).cast("bigint").alias("n_chroms_with_bins"),
-            F.coalesce("n_empty_bins", F.lit(0)).cast("bigint").alias("n_empty_bins"),
-            "n_unbinned",
-        )
-    )
+    grid = bin_count_grid(alignments, duplex_pairs, genome_bins, bin_set, min_score, min_mapq)
+    return stats_from_grid(grid, genome_bins, bin_set)
 
 
 def mapping_summary(alignments: DataFrame, min_score: int = MIN_SCORE, min_mapq: int = MIN_MAPQ) -> DataFrame:

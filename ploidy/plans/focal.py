@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
 from ploidy.operators import focal as fc
-from ploidy.sources.tables import Tables
+from ploidy.sources.tables import Tables, cut_lineage
 
 FOCAL_BIN_SET = "50k"
 
@@ -95,3 +95,27 @@ def cohort_recurrent_gains(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     report = fc.focal_report(_counts_50k(t), t.control_profile, t.gene_catalog)
     return fc.cohort_recurrent_gains(report, t.gene_catalog)
+
+
+def write_focal_run(spark: SparkSession, base: str, out: str) -> None:
+    """Write every focal output of a cohort under ``out`` (which must not exist).
+
+    ``report/sample_id=<id>/``: the amplification report per sample; ``report_counts``:
+    reported rows per sample (0 for a sample without gains); ``lost_important_bins``: catalogue
+    bins the coverage floor removes; ``flanks/sample_id=<id>/``: the plot table around the
+    hits. The 50k counts are checkpointed once and every output starts from them, so the
+    alignment records are read a single time.
+    """
+    t = Tables(spark, base)
+    counts = cut_lineage(_counts_50k(t))
+    report = cut_lineage(fc.focal_report(counts, t.control_profile, t.gene_catalog))
+    report.repartition("sample_id").write.partitionBy("sample_id").parquet(f"{out}/report")
+    samples = counts.select("sample_id").distinct()
+    per_sample = samples.join(fc.report_counts(report), "sample_id", "left").select(
+        "sample_id", F.coalesce("n_reported", F.lit(0)).cast("bigint").alias("n_reported")
+    )
+    per_sample.write.parquet(f"{out}/report_counts")
+    fc.lost_important_bins(t.control_profile, t.gene_catalog).write.parquet(f"{out}/lost_important_bins")
+    numbered = fc.number_kept_bins(fc.control_ratio(counts, t.control_profile))
+    flanks = fc.focal_flanks(numbered, fc.focal_runs(numbered), fc.flag_genes(t.control_profile, t.gene_catalog))
+    flanks.repartition("sample_id").write.partitionBy("sample_id").parquet(f"{out}/flanks")

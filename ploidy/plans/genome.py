@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
 from ploidy.operators import bins as bn
-from ploidy.sources.tables import Tables, fresh_work_path
+from ploidy.sources.tables import Tables, cut_lineage, fresh_work_path
 
 
 def chrom_sizes_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -111,6 +111,22 @@ def cnv_bin_stats(spark: SparkSession, base: str, bin_set: str = "5k") -> DataFr
     return al.cnv_bin_stats(t.alignments, t.duplex_pairs, t.genome_bins, bin_set)
 
 
+def write_bin_count_run(spark: SparkSession, base: str, out: str, bin_sets: tuple[str, ...] = ("5k", "50k")) -> None:
+    """Write a bin-count run: per bin set, every sample's count table and its stats row.
+
+    Layout: ``out/counts/bin_set=<set>/sample_id=<id>/`` (one file per sample, bins in any
+    order; ``bin_no`` orders them) and ``out/stats/bin_set=<set>/``, the stats carrying the
+    records that fell in no bin. ``out`` must not exist. Each set's (sample x bin) grid is
+    checkpointed first, so the alignment records are read once per set for both tables.
+    """
+    t = Tables(spark, base)
+    for bin_set in bin_sets:
+        grid = cut_lineage(al.bin_count_grid(t.alignments, t.duplex_pairs, t.genome_bins, bin_set))
+        counts = al.counts_from_grid(grid, t.genome_bins, bin_set)
+        counts.repartition("sample_id").write.partitionBy("sample_id").parquet(f"{out}/counts/bin_set={bin_set}")
+        al.stats_from_grid(grid, t.genome_bins, bin_set).write.parquet(f"{out}/stats/bin_set={bin_set}")
+
+
 def mapping_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per sample: records by kind and records passing the score and quality filter."""
     return al.mapping_summary(Tables(spark, base).alignments)

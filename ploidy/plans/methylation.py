@@ -36,6 +36,15 @@ def methylation_probe_states(spark: SparkSession, base: str) -> DataFrame:
     return me.probe_states(me.collapse_mods(t.mod_calls), t.probes)
 
 
+def write_probe_states(spark: SparkSession, base: str, out: str) -> None:
+    """Write the probe state table per sample and build under ``out`` (which must not exist).
+
+    A (sample, build) holds at most one row per array probe, so one file per pair is small.
+    """
+    states = methylation_probe_states(spark, base)
+    states.repartition("sample_id", "ref_build").write.partitionBy("sample_id", "ref_build").parquet(out)
+
+
 def methylation_classify(spark: SparkSession, base: str) -> DataFrame:
     """Nearest-centroid class per sample and build from probe states.
 

@@ -98,3 +98,37 @@ def test_duplex_pairs_same_for_any_bucket_width(spark, small_dir):
         split = rd.duplex_candidate_pairs(reads, bucket_s=width).toPandas()
         assert diff_frames(split, whole) is None, width
     assert len(whole) > 0
+
+
+def test_written_runs_equal_the_jobs(spark, small_dir):
+    from ploidy.plans import focal, methylation
+    from ploidy.testing import diff_frames
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ploidy-runs-"), "run")
+    genome.write_bin_count_run(spark, small_dir, f"{out}/bins")
+    for bin_set in ("5k", "50k"):
+        got = spark.read.parquet(f"{out}/bins/counts/bin_set={bin_set}")
+        want = genome.cnv_bin_counts(spark, small_dir, bin_set)
+        assert diff_frames(got.select(*want.columns).toPandas(), want.toPandas()) is None
+        got = spark.read.parquet(f"{out}/bins/stats/bin_set={bin_set}")
+        want = genome.cnv_bin_stats(spark, small_dir, bin_set)
+        assert diff_frames(got.select(*want.columns).toPandas(), want.toPandas()) is None
+
+    focal.write_focal_run(spark, small_dir, f"{out}/focal")
+    pairs = [
+        ("report", focal.focal_amplification_report(spark, small_dir)),
+        ("lost_important_bins", focal.lost_important_bins(spark, small_dir)),
+        ("flanks", focal.focal_flanks(spark, small_dir)),
+    ]
+    for name, want in pairs:
+        got = spark.read.parquet(f"{out}/focal/{name}")
+        assert diff_frames(got.select(*want.columns).toPandas(), want.toPandas()) is None, name
+    counts = spark.read.parquet(f"{out}/focal/report_counts").toPandas().set_index("sample_id")["n_reported"]
+    report = focal.focal_amplification_report(spark, small_dir).toPandas()
+    assert counts.sum() == len(report)
+    assert set(counts.index) == {r.sample_id for r in Tables(spark, small_dir).alignments.select("sample_id").distinct().collect()}
+
+    methylation.write_probe_states(spark, small_dir, f"{out}/probe_states")
+    want = methylation.methylation_probe_states(spark, small_dir)
+    got = spark.read.parquet(f"{out}/probe_states")
+    assert diff_frames(got.select(*want.columns).toPandas(), want.toPandas()) is None
