@@ -57,6 +57,21 @@ def rejected_runs(sample_runs: DataFrame) -> DataFrame:
     return validate_run_configs(sample_runs).where(~F.col("ok")).select("sample_id", "reason")
 
 
+def require_valid_runs(sample_runs: DataFrame) -> None:
+    """Raise ``ValueError`` naming every run whose parameters fail the checks.
+
+    Meant to run before a pipeline processes a batch of runs: a window that is neither
+    ``all`` nor an ascending pair, a pre-called run split into slices, or no slices at all
+    would otherwise give empty or multiplied results instead of an error.
+    """
+    bad = rejected_runs(sample_runs)
+    n_bad = bad.count()
+    if n_bad:
+        # the message names the first few runs; the full list is rejected_runs()
+        listed = ", ".join(f"{r.sample_id} ({r.reason})" for r in bad.orderBy("sample_id").take(20))
+        raise ValueError(f"{n_bad} runs with unusable parameters: {listed}")
+
+
 def distinct_reads(seq_reads: DataFrame) -> DataFrame:
     return seq_reads.dropDuplicates(["read_id"])
 
@@ -211,6 +226,16 @@ def duplex_candidate_pairs(
     )
 
 
+def reads_in_list(reads: DataFrame, ids: DataFrame, keys: tuple[str, ...] = ("read_id",)) -> DataFrame:
+    """Rows of ``reads`` whose id (and any other ``keys``) appears in the id list ``ids``.
+
+    A semi join: a read listed several times is kept once per row of ``reads``. The list is
+    broadcast only when its row count is checked to be small, else both sides shuffle by id.
+    """
+    listed = ids.select(*keys).distinct()
+    return reads.join(broadcast_checked(listed), list(keys), "left_semi")
+
+
 def aligned_read_list(seq_reads: DataFrame, alignments: DataFrame) -> DataFrame:
     """Listed reads with at least one mapped record in the same sample, with their record count."""
     mapped = (

@@ -234,3 +234,20 @@ def test_n50_and_median_quality(spark):
     r = rd.read_yield_summary(reads, runs).collect()[0]
     # bases 19: reads >= 10 hold 10 >= 9.5 -> N50 10; median of 10, 20, 30, 40 is 25
     assert (r.n_reads, r.total_bases, r.n50, r.median_q) == (5, 19, 10, 25.0)
+
+
+def test_reads_in_list_and_invalid_runs_raise(spark):
+    reads = spark.createDataFrame([("a", "S1"), ("b", "S1"), ("a", "S1"), ("c", "S2")], "read_id string, sample_id string")
+    ids = spark.createDataFrame([("a",), ("a",), ("c",), ("z",)], "read_id string")
+    got = sorted(tuple(r) for r in rd.reads_in_list(reads, ids).collect())
+    assert got == [("a", "S1"), ("a", "S1"), ("c", "S2")]
+    # made-up run rows: one usable, one with a reversed minute window
+    runs = spark.createDataFrame(
+        [("S1", False, "2026-03-01 10:00:00", 0.3, 4, "all", False, None),
+         ("S2", False, "2026-03-01 10:00:00", 0.3, 4, "9,3", False, None)],
+        "sample_id string, is_control boolean, run_start string, runtime_hours double, n_slices int, "
+        "timepoints string, precalled boolean, meth_targets string",
+    ).withColumn("run_start", F.to_timestamp("run_start"))
+    with pytest.raises(ValueError, match="S2 \\(timepoints\\)"):
+        rd.require_valid_runs(runs)
+    rd.require_valid_runs(runs.where("sample_id = 'S1'"))
