@@ -71,6 +71,35 @@ def probe_states(collapsed: DataFrame, probes: DataFrame, margin: int = MARGIN,
     ).withColumn("methylated", F.col("mean_prob") >= threshold)
 
 
+def probe_coverage(states: DataFrame, probes: DataFrame, mod_calls: DataFrame) -> DataFrame:
+    """Per (sample, build) of the calls: probes with a state, share of the build's probes
+    covered, mean calls per covered probe and share of covered probes called methylated.
+
+    A classifier needs enough covered probes; a (sample, build) without any covered probe
+    still gets a row with zero coverage.
+    """
+    per = states.groupBy("sample_id", "ref_build").agg(
+        F.count(F.lit(1)).alias("n_probes_covered"),
+        F.avg("n_calls").alias("calls_per_probe"),
+        F.avg(F.col("methylated").cast("double")).alias("share_methylated"),
+    )
+    totals = probes.groupBy("ref_build").agg(F.countDistinct("probe_id").alias("n_probes"))
+    pairs = mod_calls.select("sample_id", "ref_build").distinct()
+    return (
+        pairs.join(per, ["sample_id", "ref_build"], "left")
+        .join(F.broadcast(totals), "ref_build", "left")
+        .select(
+            "sample_id",
+            "ref_build",
+            F.coalesce("n_probes_covered", F.lit(0)).cast("bigint").alias("n_probes_covered"),
+            F.col("n_probes").cast("bigint").alias("n_probes"),
+            F.try_divide(F.coalesce("n_probes_covered", F.lit(0)).cast("double"), F.col("n_probes")).alias("coverage"),
+            "calls_per_probe",
+            "share_methylated",
+        )
+    )
+
+
 def repair_join(mod_calls: DataFrame, alignments: DataFrame) -> DataFrame:
     """Each read's distinct calls carried onto its distinct usable aligned records."""
     recs = filter_alignments(alignments).select(

@@ -261,18 +261,27 @@ def n50(df: DataFrame, keys: list[str], length: str = "read_length") -> DataFram
 
 
 def read_yield_summary(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame:
-    """Per sample and slice: reads, bases, N50 and median quality.
-
-    The reads are de-duplicated once. Each read then gives two histogram rows, its length and
-    its quality, counted per distinct value; N50 and the median come from running counts over
-    that histogram in one window pass, and the final figures are conditional aggregates rather
-    than filtered branches, so the plan has a single de-duplicating shuffle of the reads and
-    no group ever holds more than the distinct values of one (sample, slice).
-    """
+    """Per sample and slice: reads, bases, N50 and median quality."""
     reads = distinct_reads(
         with_slices(seq_reads.select("read_id", "sample_id", "start_time", "read_length", "mean_qscore"), sample_runs)
     )
-    keys = ["sample_id", "slice"]
+    return yield_figures(reads, ["sample_id", "slice"])
+
+
+def run_yield_summary(seq_reads: DataFrame) -> DataFrame:
+    """Per whole run (sample): reads, bases, N50 and median quality of every listed read."""
+    reads = distinct_reads(seq_reads.select("read_id", "sample_id", "read_length", "mean_qscore"))
+    return yield_figures(reads, ["sample_id"])
+
+
+def yield_figures(reads: DataFrame, keys: list[str]) -> DataFrame:
+    """n_reads, total_bases, n50 and median_q per group of distinct reads.
+
+    Each read gives two histogram rows, its length and its quality, counted per distinct
+    value; N50 and the median come from running counts over that histogram in one window
+    pass, and the final figures are conditional aggregates rather than filtered branches, so
+    the reads are consumed once and no group ever holds more than its distinct values.
+    """
     both = F.array(
         F.struct(F.lit(0).alias("kind"), F.col("read_length").cast("double").alias("value")),
         F.struct(F.lit(1).alias("kind"), F.col("mean_qscore").cast("double").alias("value")),

@@ -36,6 +36,12 @@ def methylation_probe_states(spark: SparkSession, base: str) -> DataFrame:
     return me.probe_states(me.collapse_mods(t.mod_calls), t.probes)
 
 
+def probe_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per sample and build: probes covered, coverage share, calls per probe, share methylated."""
+    t = Tables(spark, base)
+    return me.probe_coverage(methylation_probe_states(spark, base), t.probes, t.mod_calls)
+
+
 def write_probe_states(spark: SparkSession, base: str, out: str) -> None:
     """Write the probe state table per sample and build under ``out`` (which must not exist).
 

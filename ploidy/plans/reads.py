@@ -66,6 +66,11 @@ def read_yield_summary(spark: SparkSession, base: str) -> DataFrame:
     return rd.read_yield_summary(t.seq_reads, t.sample_runs)
 
 
+def read_n50_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per whole run: distinct reads, bases, N50 and median quality, for run-level QC."""
+    return rd.run_yield_summary(Tables(spark, base).seq_reads)
+
+
 def read_length_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate read-length deciles per sample."""
     return rd.read_length_quantiles_approx(Tables(spark, base).seq_reads)
