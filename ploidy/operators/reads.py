@@ -73,7 +73,13 @@ def require_valid_runs(sample_runs: DataFrame) -> None:
 
 
 def distinct_reads(seq_reads: DataFrame) -> DataFrame:
-    return seq_reads.dropDuplicates(["read_id"])
+    """One row per read.
+
+    Copies of a listing row share read and sample, so de-duplicating on (sample_id, read_id)
+    is the same as on read_id, and its partitioning serves the later joins and aggregations
+    keyed by sample and read without another shuffle.
+    """
+    return seq_reads.dropDuplicates(["sample_id", "read_id"])
 
 
 def read_quality_length(seq_reads: DataFrame, max_len: int = MAX_LEN, min_q: float = MIN_Q) -> DataFrame:
