@@ -91,12 +91,14 @@ def sample_qc_report(spark: SparkSession, base: str) -> DataFrame:
     read_stats = reads.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_reads"), F.sum(F.when(rd.passing(), 1).otherwise(0)).alias("_pass")
     )
-    used = al.used_records(t.alignments, t.duplex_pairs).groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_used"))
     dup = al.excluded_pair_ids(t.duplex_pairs).groupBy("sample_id").agg(F.count(F.lit(1)).alias("duplex_ids"))
-    stats = al.cnv_bin_stats(t.alignments, t.duplex_pairs, t.genome_bins, "5k").select("sample_id", "median_bincount")
+    # every used record is counted once, in its bin or as unbinned (bins do not overlap), so
+    # the bin statistics also give the used-record count without another pass over the records
+    stats = al.cnv_bin_stats(t.alignments, t.duplex_pairs, t.genome_bins, "5k").select(
+        "sample_id", "median_bincount", (F.col("total_reads") + F.col("n_unbinned")).alias("n_used")
+    )
     return (
         runs.join(read_stats, "sample_id", "left")
-        .join(used, "sample_id", "left")
         .join(dup, "sample_id", "left")
         .join(stats, "sample_id", "left")
         .select(
