@@ -240,8 +240,12 @@ def focal_report(
     )
 
 
-def report_counts(report: DataFrame) -> DataFrame:
-    return report.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_reported"))
+def report_counts(report: DataFrame, samples: DataFrame) -> DataFrame:
+    """Reported rows per sample of ``samples`` (0 for a sample without a focal gain)."""
+    counted = report.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_reported"))
+    return samples.select("sample_id").distinct().join(counted, "sample_id", "left").select(
+        "sample_id", F.coalesce("n_reported", F.lit(0)).cast("bigint").alias("n_reported")
+    )
 
 
 def cohort_recurrent_gains(report: DataFrame, gene_catalog: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
 from ploidy.operators import focal as fc
@@ -86,8 +85,9 @@ def focal_amplification_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def focal_report_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Reported focal rows per sample."""
-    return fc.report_counts(focal_amplification_report(spark, base))
+    """Reported focal rows per sample, 0 for a sample without a focal gain."""
+    samples = Tables(spark, base).alignments.select("sample_id")
+    return fc.report_counts(focal_amplification_report(spark, base), samples)
 
 
 def cohort_recurrent_gains(spark: SparkSession, base: str) -> DataFrame:
@@ -110,11 +110,7 @@ def write_focal_run(spark: SparkSession, base: str, out: str) -> None:
     counts = cut_lineage(_counts_50k(t))
     report = cut_lineage(fc.focal_report(counts, t.control_profile, t.gene_catalog))
     report.repartition("sample_id").write.partitionBy("sample_id").parquet(f"{out}/report")
-    samples = counts.select("sample_id").distinct()
-    per_sample = samples.join(fc.report_counts(report), "sample_id", "left").select(
-        "sample_id", F.coalesce("n_reported", F.lit(0)).cast("bigint").alias("n_reported")
-    )
-    per_sample.write.parquet(f"{out}/report_counts")
+    fc.report_counts(report, counts).write.parquet(f"{out}/report_counts")
     fc.lost_important_bins(t.control_profile, t.gene_catalog).write.parquet(f"{out}/lost_important_bins")
     numbered = fc.number_kept_bins(fc.control_ratio(counts, t.control_profile))
     flanks = fc.focal_flanks(numbered, fc.focal_runs(numbered), fc.flag_genes(t.control_profile, t.gene_catalog))
