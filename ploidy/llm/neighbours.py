@@ -25,7 +25,7 @@ SHARD_VECTORS, QUERY_BLOCK = 8_192, 2_048
 # Links of a vector in an upper layer; the lowest has twice as many.
 LINKS = 16
 # Near vectors that links are chosen from, and candidates kept by a search.
-CHOICES, BEAM = 48, 96
+CHOICES, BEAM = 48, 128
 
 
 def _nearest(x: np.ndarray, count: int) -> np.ndarray:
