@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ploidy.llm.batches import is_held_out, map_rows, with_columns
+from ploidy.sources.tables import cut_lineage
 
 # Names of groups, each line interchangeable with one another in a sentence.
 IDENTITY_TERMS = (
@@ -63,70 +64,77 @@ def swapped_texts(text: str, terms: tuple[tuple[str, ...], ...]) -> list[str]:
     return out
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[int, np.ndarray]], features: int, ridge: float, swap: float) -> tuple[float, dict[int, float]]:
-    """Intercept and weight by feature. ``pairs``: row of a text and the features of a swapped version."""
-    if not len(toxic) or toxic.all() or not toxic.any():
-        rate = (toxic.sum() + 1) / (len(toxic) + 2)
-        return float(np.log(rate / (1 - rate))), {}
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    names, column = np.unique(np.concatenate(texts), return_inverse=True)
-    total = np.bincount(column, minlength=len(names))
-    bad = np.bincount(column, weights=toxic[owner], minlength=len(names))
-    share = toxic.mean()
-    # Chi-squared of the feature against the label; single texts prove nothing.
-    gain = (bad - total * share) ** 2 / (total * share * (1 - share)) * (total >= 3)
-    chosen = np.sort(np.lexsort((names, -gain))[:features])
-    chosen = chosen[gain[chosen] > 0]
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(texts), len(chosen) + 1), np.float32)
-    x[:, -1] = 1
-    used = place[column] >= 0
-    x[owner[used], place[column][used]] = 1
-    moved = np.zeros((len(pairs), x.shape[1]), np.float32)
-    for i, (row, new) in enumerate(pairs):
-        moved[i] = -x[row]
-        at = np.searchsorted(names, new)
-        at = at[(at < len(names)) & (names[np.minimum(at, len(names) - 1)] == new)]
-        moved[i, place[at][place[at] >= 0]] += 1
-        moved[i, -1] = 0
-    fixed = 2 * swap * (moved.T @ moved).astype(np.float64) + np.diag([ridge] * len(chosen) + [1e-6])
+def fit(x: np.ndarray, toxic: np.ndarray, moved: np.ndarray, ridge: float, swap: float) -> np.ndarray:
+    """Weights of the columns of ``x``, the last of which is the intercept.
+
+    ``moved`` holds, for every swapped text, the changes of its features against the original.
+    """
+    fixed = 2 * swap * (moved.T @ moved).astype(np.float64) + np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
     w = np.zeros(x.shape[1])
     for _ in range(25):  # Newton's method
-        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30)))
-        slope = x.T @ (p - toxic).astype(np.float32) + fixed @ w
-        curve = (x.T * (p * (1 - p)).astype(np.float32)) @ x + fixed
+        slope, curve = fixed @ w, fixed.copy()
+        for start in range(0, len(x), 1024):
+            part, is_toxic = x[start : start + 1024], toxic[start : start + 1024]
+            p = 1 / (1 + np.exp(-np.clip(part @ w.astype(np.float32), -30, 30)))
+            slope += part.T @ (p - is_toxic)
+            curve += (part.T * (p * (1 - p)).astype(np.float32)) @ part
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
-    return float(w[-1]), dict(zip(names[chosen].tolist(), w[:-1].tolist()))
+    return w
 
 
 def train(
     df: DataFrame, labels: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, rows: int = TRAINING_ROWS,
     features: int = FEATURES, ridge: float = 0.3, swap: float = 10.0, key: str = "doc_id", text: str = "text",
 ) -> tuple[float, dict[int, float]]:
-    """Fit on at most ``rows`` labelled texts outside the held-out fold, chosen by a hash of their key.
+    """Intercept and weight by feature, from at most ``rows`` labelled texts outside the held-out fold.
 
-    A key with several labels counts as toxic if one says so; rows without key or label are left out.
+    The texts are chosen by a hash of their key, the features by how well they tell the labels apart
+    (chi-squared). A key with several labels counts as toxic if one says so; rows without key or
+    label are left out. Labels all of one kind give an intercept only.
     """
     known = labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull() & ~is_held_out(F.col(key)))
-    known = known.groupBy(key).agg(F.max("toxic").alias("_toxic"))
+    known = known.groupBy(key).agg(F.max("toxic").cast("double").alias("_toxic"))
     # A semi join first, so that labels of documents that are no longer there take no place.
     known = known.join(df.select(key).distinct(), key, "left_semi").orderBy(F.xxhash64(key), key).limit(rows)
     sample = df.select(key, F.coalesce(text, F.lit("")).alias("_text")).join(F.broadcast(known), key)
+    lists = pa.list_(pa.list_(pa.int64()))
 
     def featured(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("_text").to_pylist()
+        own = pa.array([features_of(t).astype(np.int64) for t in texts], pa.list_(pa.int64()))
         swaps = [[features_of(s).tolist() for s in swapped_texts(t, identity_terms)] for t in texts]
-        return with_columns(batch, (key, "_text"), own=pa.array([features_of(t) for t in texts], pa.list_(pa.uint32())).cast(pa.list_(pa.int64())), swaps=pa.array(swaps, pa.list_(pa.list_(pa.int64()))))
+        return with_columns(batch, (key, "_text"), own=own, swaps=pa.array(swaps, lists))
 
-    kind = sample.schema["_toxic"].dataType.simpleString()
-    found = map_rows(sample, featured, f"_toxic {kind}, own array<long>, swaps array<array<long>>").toArrow()
-    own = [np.array(x.values.to_numpy(), np.uint32) for x in found.column("own")]
-    pairs = [(i, np.array(s, np.uint32)) for i, x in enumerate(found.column("swaps").to_pylist()) for s in x]
-    return fit(own, found.column("_toxic").to_numpy().astype(np.float64), pairs, features, ridge, swap)
+    found = cut_lineage(map_rows(sample, featured, "_toxic double, own array<long>, swaps array<array<long>>"))
+    total, share = found.agg(F.count(F.lit(1)), F.avg("_toxic")).first()
+    if not total or share in (0, 1):
+        rate = ((share or 0) * total + 1) / (total + 2)
+        return float(np.log(rate / (1 - rate))), {}
+    counts = found.select("_toxic", F.explode("own").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("_toxic").alias("bad"))
+    gain = F.pow(F.col("bad") - F.col("n") * share, 2) / F.col("n")
+    best = counts.where("n >= 3").orderBy(gain.desc(), "feature").limit(features)  # single texts prove nothing
+    chosen = sorted(r["feature"] for r in best.collect())
+    at = {f: i for i, f in enumerate(chosen)}
+
+    def placed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = [[at[f] for f in x if f in at] for x in batch.column("own").to_pylist()]
+        swaps = [[[at[f] for f in s if f in at] for s in x] for x in batch.column("swaps").to_pylist()]
+        return with_columns(batch, ("own", "swaps"), own=pa.array(own, pa.list_(pa.int64())), swaps=pa.array(swaps, lists))
+
+    used = map_rows(found, placed, "_toxic double, own array<long>, swaps array<array<long>>").toArrow().to_pydict()
+    x = np.zeros((total, len(chosen) + 1), np.float32)
+    moved = []
+    for row, own, swaps in zip(x, used["own"], used["swaps"]):
+        row[own] = 1
+        for swapped in swaps:
+            moved.append(-row)
+            moved[-1][swapped] += 1
+        row[-1] = 1
+    w = fit(x, np.array(used["_toxic"]), np.array(moved, np.float32).reshape(-1, x.shape[1]), ridge, swap)
+    return float(w[-1]), dict(zip(chosen, w[:-1].tolist()))
 
 
 def score_texts(df: DataFrame, model: tuple[float, dict[int, float]], text: str = "text", name: str = "score") -> DataFrame:
