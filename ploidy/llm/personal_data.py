@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -108,11 +110,14 @@ def revealing_terms(
     for wanted in parts_of(terms, "term", terms_at_once):
         sent = df.sparkSession.sparkContext.broadcast(wanted)
 
-        def texts_with(batch: pa.RecordBatch, sent=sent) -> pa.RecordBatch:
-            found = [w for t in batch.column(0).to_pylist() if t for w in sent.value.intersection(WORD.findall(t.lower()))]
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["term"])
+        def texts_with(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            found: Counter[str] = Counter()  # at most a number for every wanted term
+            for batch in batches:
+                for value in batch.column(0):
+                    found.update(sent.value.intersection(WORD.findall((value.as_py() or "").lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "texts"])
 
-        part = map_rows(df.select(text), texts_with, "term string").groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+        part = df.select(text).mapInArrow(texts_with, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
         counted = part if counted is None else counted.unionByName(part)
     if counted is None:
         return pairs.select("term", F.lit("").alias("kind"), F.lit(0.0).alias("bits"))
