@@ -13,7 +13,7 @@ from collections.abc import Callable
 import numpy as np
 
 # Units remembered in one worker process, about 250 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 # New units encoded in one call, separated by tabs, which are always a piece of their own.
 JOINED = 32
 
