@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ploidy.functions.exprs import FLAG_SECONDARY, FLAG_SUPPLEMENTARY, FLAG_UNMAPPED, has_flag, second_field
 from ploidy.operators.bins import assign_bins, bins_of_set
 from ploidy.operators.joins import broadcast_checked, exact_median, memo_scalar
+from ploidy.sources.tables import cut_lineage
 
 MIN_SCORE = 120
 MIN_MAPQ = 1
@@ -197,7 +198,8 @@ def coordinate_sorted(alignments: DataFrame, n_partitions: int | None = None) ->
     larger than any one task, so ranks are not computed with a window per sample:
     each range partition is sorted locally, rows get their offset inside the partition,
     and the per-(partition, sample) row counts (a tiny table) give each partition's
-    starting rank for the sample.
+    starting rank for the sample. The sorted rows are checkpointed, so that counts and
+    offsets come from the same partitions and the sort runs once.
     """
     base = alignments.select("sample_id", "rname", "pos", "flag", "qname", (F.col("rname") == "*").alias("_unmapped"))
     sort_cols = ["sample_id", "_unmapped", "rname", "pos", "flag", "qname"]
@@ -205,10 +207,12 @@ def coordinate_sorted(alignments: DataFrame, n_partitions: int | None = None) ->
     ordered = ranged.sortWithinPartitions(*sort_cols).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
+    ordered = cut_lineage(ordered)
     starts = ordered.groupBy("_pid", "sample_id").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("sample_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    ranked = ordered.join(broadcast_checked(starts.select("_pid", "sample_id", "_first", "_before")), ["_pid", "sample_id"])
+    # At most one row for every partition and sample border.
+    ranked = ordered.join(F.broadcast(starts.select("_pid", "sample_id", "_first", "_before")), ["_pid", "sample_id"])
     return ranked.select(
         "sample_id",
         "rname",
@@ -222,11 +226,12 @@ def coordinate_sorted(alignments: DataFrame, n_partitions: int | None = None) ->
 def write_sorted_export(sorted_df: DataFrame, path: str) -> None:
     """Coordinate-sorted files, one folder per sample, rows in rank order inside each file.
 
+    ``sorted_df`` comes from :func:`coordinate_sorted`, whose partitions already follow the ranks.
+
     ``path`` must not exist yet: an export never replaces files it did not write.
     """
     (
-        sorted_df.repartitionByRange("sample_id", "rank")
-        .sortWithinPartitions("sample_id", "rank")
+        sorted_df.sortWithinPartitions("sample_id", "rank")
         .write.partitionBy("sample_id")
         .parquet(path)
     )
@@ -260,6 +265,7 @@ def ingest_alignments(alignments: DataFrame, valid_path: str, quarantine_path: s
     (
         checked.where(F.col("reason").isNull())
         .drop("reason")
+        .hint("rebalance", "sample_id")  # a few files per sample; large samples are split
         .write.partitionBy("sample_id")
         .parquet(valid_path)
     )

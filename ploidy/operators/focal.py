@@ -9,6 +9,8 @@ chromosome's bins of one sample, however large the cohort.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +90,15 @@ def match_catalogue(df: DataFrame, text_col: str, gene_catalog: DataFrame, key_c
     names = catalogue_names(gene_catalog)
     max_words = memo_scalar(names, "max_words", lambda d: d.agg(F.max("_n_words")).first()[0]) or 1
     words = df.select(*key_cols, F.explode(_word_windows(text_col, int(max_words))).alias("name"))
-    return words.join(broadcast_checked(names.select("name")), "name").select(*key_cols, "name")
+    found = words.join(broadcast_checked(names.select("name")), "name").select(*key_cols, "name")
+    # Names such as HLA-A* are no run of whole words. The catalogue has few; each text is tried for all of them.
+    plain = f"^{WORD_CLASS}(.*{WORD_CLASS})?$"
+    others = memo_scalar(names, "others", lambda d: [r["name"] for r in d.where(~F.col("name").rlike(plain)).select("name").collect()])
+    if not others:
+        return found
+    bounded = [F.when(F.col(text_col).rlike(f"(?<!{WORD_CLASS}){re.escape(n)}(?!{WORD_CLASS})"), F.lit(n)) for n in others]
+    hits = df.select(*key_cols, F.explode(F.array_compact(F.array(*bounded))).alias("name"))
+    return found.unionByName(hits)
 
 
 def flag_genes(control_profile: DataFrame, gene_catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ shuffle otherwise.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from typing import Any
 
@@ -26,15 +25,13 @@ _MEMO: dict[tuple, Any] = {}
 
 
 def _input_key(df: DataFrame) -> tuple:
-    """Identity of the files a plan reads: names, and for local files their size and mtime."""
+    """Identity of the files a plan reads, in any store: names, sizes and times of the last change."""
+    sc = df.sparkSession.sparkContext
     out = []
     for f in sorted(df.inputFiles()):
-        path = f[len("file:"):] if f.startswith("file:") else f
-        try:
-            st = os.stat(path)
-            out.append((f, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((f,))
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(f))
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        out.append((f, status.getLen(), status.getModificationTime()))
     return tuple(out)
 
 

@@ -23,19 +23,16 @@ THRESHOLD = 0.5
 def collapse_mods(mod_calls: DataFrame, partition_by_site: bool = False) -> DataFrame:
     """One row per (read, site): 5hmC folded into 5mC, probabilities of distinct calls summed and capped at 1.
 
-    Repeated rows count once: within a (read, site) key a call is identified by its code,
-    probability and primary mark, so a set of those tuples de-duplicates in the same
-    aggregation that sums them.
+    Repeated rows count once. The calls are dealt out once, by site or by read and site; the
+    three aggregations (repeats, codes, reads) all run on that partitioning.
     """
-    calls = mod_calls.repartition(*SITE) if partition_by_site else mod_calls
-    agg = calls.groupBy(*READ_SITE).agg(
-        F.collect_set(F.struct("mod_code", "call_prob", "is_primary")).alias("_calls")
-    )
-    return agg.select(
-        *READ_SITE,
-        F.least(F.aggregate("_calls", F.lit(0.0), lambda acc, c: acc + c["call_prob"]), F.lit(1.0)).alias("prob"),
-        F.size(F.array_distinct(F.transform("_calls", lambda c: c["mod_code"]))).alias("n_codes"),
-        F.exists("_calls", lambda c: c["is_primary"]).alias("is_primary"),
+    calls = mod_calls.select(*READ_SITE, "mod_code", "call_prob", "is_primary")
+    calls = calls.repartition(*(SITE if partition_by_site else READ_SITE)).distinct()
+    codes = calls.groupBy(*READ_SITE, "mod_code").agg(F.sum("call_prob").alias("_prob"), F.max("is_primary").alias("_primary"))
+    return codes.groupBy(*READ_SITE).agg(
+        F.least(F.sum("_prob"), F.lit(1.0)).alias("prob"),
+        F.count(F.lit(1)).cast("int").alias("n_codes"),
+        F.max("_primary").alias("is_primary"),
     )
 
 

@@ -145,15 +145,24 @@ def segment_merge_short(spark: SparkSession, base: str) -> DataFrame:
 
 
 def copy_number_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Whole copy-number chain; one row per sample and good bin with its segment value."""
+    """Whole copy-number chain; one row per sample and good bin with its segment value.
+
+    A bin without a GC value has no corrected ratio and takes part in no segment; it gets the
+    segment before it on its chromosome arm, or else the one after it.
+    """
     c = _Chain(spark, base)
     prof, values, noise, segs = _segmented(c)
     merged = cut_lineage(cn.segment_merge_short(segs, values, noise))
     rows = merged.withColumn("value_row", F.explode(F.sequence(F.col("seg_start"), F.col("seg_end"))))
     rows = rows.withColumn("value_row", F.col("value_row").cast("int"))
-    return prof.join(
-        rows.select("sample_id", "value_row", "segnum", F.col("seg_mean").alias("seg_mean_log2")), ["sample_id", "value_row"], "left"
-    ).select(
+    valued = prof.select("sample_id", "bin_id", "value_row").join(
+        rows.select("sample_id", "value_row", F.struct("segnum", "seg_mean").alias("_seg")), ["sample_id", "value_row"]
+    )
+    arm = Window.partitionBy("sample_id", "chrom_arm").orderBy("bin_no")
+    before = F.last("_seg", ignorenulls=True).over(arm.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("_seg", ignorenulls=True).over(arm.rowsBetween(0, Window.unboundedFollowing))
+    full = c.profile().join(valued.drop("value_row"), ["sample_id", "bin_id"], "left").withColumn("_seg", F.coalesce(before, after))
+    return full.withColumn("segnum", F.col("_seg.segnum")).withColumn("seg_mean_log2", F.col("_seg.seg_mean")).select(
         "sample_id",
         "bin_id",
         "chrom",

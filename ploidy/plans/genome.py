@@ -73,13 +73,18 @@ def arm_order(spark: SparkSession, base: str) -> DataFrame:
     return bn.arm_order(Tables(spark, base).bin_gc)
 
 
+def read_by_sample(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table partitioned by sample with the types of ``like``, so that an id such as 001 stays text."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def coordinate_sort(spark: SparkSession, base: str) -> DataFrame:
     """Coordinate-sorted alignment records with their rank inside the sample; writes the sorted export."""
     t = Tables(spark, base)
     ranked = al.coordinate_sorted(t.alignments)
     path = f"{fresh_work_path(spark, 'coordinate_sorted')}/export"
     al.write_sorted_export(ranked, path)
-    return spark.read.parquet(path).select("sample_id", "rname", "pos", "flag", "qname", "rank")
+    return read_by_sample(spark, path, ranked).select("sample_id", "rname", "pos", "flag", "qname", "rank")
 
 
 def filter_alignments(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +143,7 @@ def ingest_alignments(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_work_path(spark, "ingest")
     al.ingest_alignments(t.alignments, f"{run}/valid", f"{run}/quarantine")
     cols = ["qname", "sample_id", "time_slice", "flag", "rname", "pos", "mapq", "cigar", "aln_score", "pos0", "is_primary"]
-    return spark.read.parquet(f"{run}/valid").select(*cols)
+    return read_by_sample(spark, f"{run}/valid", al.validate_alignments(t.alignments).drop("reason")).select(*cols)
 
 
 def merge_cohort_counts(counts: DataFrame, table: str) -> None:
@@ -150,6 +155,7 @@ def merge_cohort_counts(counts: DataFrame, table: str) -> None:
     """
     (
         counts.select("sample_id", "bin_set", "bin_id", "bincount", "ratio")
+        .hint("rebalance", "sample_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sample_id")
@@ -166,4 +172,4 @@ def cohort_bin_counts_upsert(spark: SparkSession, base: str, table: str | None =
         stacked = counts if stacked is None else stacked.unionByName(counts)
     table = table or fresh_work_path(spark, "cohort_bin_counts")
     merge_cohort_counts(stacked, table)
-    return spark.read.parquet(table).select("sample_id", "bin_set", "bin_id", "bincount", "ratio")
+    return read_by_sample(spark, table, stacked).select("sample_id", "bin_set", "bin_id", "bincount", "ratio")

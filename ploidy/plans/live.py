@@ -37,7 +37,7 @@ def _live_counts(spark: SparkSession, base: str, root: str, bin_set: str, after_
     dsink = lv.LiveSink.under(root, "duplex")
     csink = lv.LiveSink.under(root, f"bins_{bin_set}")
     lv.stream_duplex_list(spark, base, dsink)
-    lv.live_bin_counts(spark, base, t.genome_bins, csink, bin_set=bin_set, after_batch=after_batch)
+    lv.live_bin_counts(spark, base, lambda: t.genome_bins, csink, bin_set=bin_set, after_batch=after_batch)
     excl = lv.exclusion_list_from(lv.read_partials(spark, dsink, lv.DUPLEX_PARTIAL))
     return lv.bin_counts_from(lv.read_partials(spark, csink, lv.BIN_PARTIAL), excl, t.genome_bins, bin_set)
 
@@ -64,12 +64,11 @@ def live_focal_report(spark: SparkSession, base: str, root: str | None = None) -
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         finished = lv.last_slice_reached(batch, t.sample_runs)
         if finished:
-            current_report().where(F.col("sample_id").isin(finished)).write.mode("overwrite").partitionBy("sample_id").option(
-                "partitionOverwriteMode", "dynamic"
-            ).parquet(report_path)
+            lv.stream_duplex_list(spark, base, dsink)  # pair lines that came since the last look
+            lv.write_report(current_report().where(F.col("sample_id").isin(finished)), finished, report_path)
 
     lv.stream_duplex_list(spark, base, dsink)
-    lv.live_bin_counts(spark, base, t.genome_bins, csink, bin_set="50k", after_batch=refresh)
+    lv.live_bin_counts(spark, base, lambda: t.genome_bins, csink, bin_set="50k", after_batch=refresh)
     return current_report()
 
 

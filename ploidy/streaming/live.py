@@ -179,22 +179,29 @@ BIN_PARTIAL = T.StructType(
         T.StructField("sample_id", T.StringType()),
         T.StructField("qname", T.StringType()),
         T.StructField("bin_id", T.LongType()),
+        T.StructField("rname", T.StringType()),
+        T.StructField("pos0", T.LongType()),
         T.StructField("n", T.LongType()),
     ]
 )
 
 
-def bin_partial(genome_bins: DataFrame, bin_set: str) -> Callable[[DataFrame], DataFrame]:
+def bin_partial(genome_bins: Callable[[], DataFrame], bin_set: str) -> Callable[[DataFrame], DataFrame]:
     """Per batch: used records (before duplex exclusion) counted per (sample, read, bin),
-    plus one marker row per sample seen (null read and bin) so empty samples still appear."""
+    plus one marker row per sample seen (null read and bin) so empty samples still appear.
+
+    Bins are read afresh for every batch. Records in none of them keep their position and
+    are looked up again whenever the counts are read, as their bin may be added later."""
 
     def partial(batch: DataFrame) -> DataFrame:
         used = al.filter_alignments(batch).select("sample_id", "qname", "rname", (F.col("pos") - 1).alias("pos0"))
-        binned = bn.assign_bins(used, genome_bins, bin_set, how="inner")
-        counts = binned.groupBy("sample_id", "qname", "bin_id").agg(F.count(F.lit(1)).alias("n"))
-        markers = batch.select("sample_id").distinct().select(
-            "sample_id", F.lit(None).cast("string").alias("qname"), F.lit(None).cast("bigint").alias("bin_id"), F.lit(0).cast("bigint").alias("n")
-        )
+        binned = bn.assign_bins(used, genome_bins(), bin_set, how="left")
+        waiting = F.col("bin_id").isNull()
+        counts = binned.groupBy(
+            "sample_id", "qname", "bin_id", F.when(waiting, F.col("rname")).alias("rname"), F.when(waiting, F.col("pos0")).alias("pos0")
+        ).agg(F.count(F.lit(1)).alias("n"))
+        empty = [F.lit(None).cast(t).alias(c) for c, t in (("qname", "string"), ("bin_id", "bigint"), ("rname", "string"), ("pos0", "bigint"))]
+        markers = batch.select("sample_id").distinct().select("sample_id", *empty, F.lit(0).cast("bigint").alias("n"))
         return counts.unionByName(markers)
 
     return partial
@@ -203,7 +210,10 @@ def bin_partial(genome_bins: DataFrame, bin_set: str) -> Callable[[DataFrame], D
 def bin_counts_from(partials: DataFrame, exclusions: DataFrame, genome_bins: DataFrame, bin_set: str) -> DataFrame:
     """Current per (sample, bin) counts: partials minus duplex complements known now, zero-filled."""
     excl = exclusions.select("sample_id", F.col("read_id").alias("qname"))
-    counted = partials.where(F.col("bin_id").isNotNull()).join(broadcast_checked(excl), ["sample_id", "qname"], "left_anti")
+    waiting = partials.where(F.col("bin_id").isNull() & F.col("rname").isNotNull()).drop("bin_id")
+    late = bn.assign_bins(waiting, genome_bins, bin_set, how="inner").select("sample_id", "qname", "bin_id", "n")
+    found = partials.where(F.col("bin_id").isNotNull()).select("sample_id", "qname", "bin_id", "n").unionByName(late)
+    counted = found.join(broadcast_checked(excl), ["sample_id", "qname"], "left_anti")
     counts = counted.groupBy("sample_id", "bin_id").agg(F.sum("n").cast("bigint").alias("bincount"))
     samples = partials.select("sample_id").distinct()
     totals = counts.groupBy("sample_id").agg(F.sum("bincount").alias("total_reads"))
@@ -226,7 +236,7 @@ def bin_counts_from(partials: DataFrame, exclusions: DataFrame, genome_bins: Dat
 def live_bin_counts(
     spark: SparkSession,
     base: str,
-    genome_bins: DataFrame,
+    genome_bins: Callable[[], DataFrame],
     sink: LiveSink,
     bin_set: str = "5k",
     live: bool = False,
@@ -244,8 +254,19 @@ def last_slice_reached(batch: DataFrame, sample_runs: DataFrame) -> list[str]:
     return [r["sample_id"] for r in done.select("sample_id").distinct().collect()]
 
 
-def focal_report_from(counts_50k: DataFrame, control_profile: DataFrame, gene_catalog: DataFrame) -> DataFrame:
-    return fc.focal_report(counts_50k, control_profile, gene_catalog)
+def write_report(report: DataFrame, samples: list[str], path: str) -> None:
+    """Replace the written report of ``samples``. A sample without rows gets one of nulls, so that
+    rows from an earlier report never stay behind."""
+    spark = report.sparkSession
+    finished = spark.createDataFrame([(s,) for s in samples], "sample_id string")
+    rows = F.broadcast(finished).join(report.withColumn("_reported", F.lit(True)), "sample_id", "left")
+    rows.write.mode("overwrite").partitionBy("sample_id").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The written report of all finished samples."""
+    written = spark.read.schema(T.StructType([*schema.fields, T.StructField("_reported", T.BooleanType())])).parquet(path)
+    return written.where("_reported").select(*schema.names)
 
 
 # --- modification calls: site frequency -----------------------------------------------

@@ -132,3 +132,45 @@ def test_written_runs_equal_the_jobs(spark, small_dir):
     want = methylation.methylation_probe_states(spark, small_dir)
     got = spark.read.parquet(f"{out}/probe_states")
     assert diff_frames(got.select(*want.columns).toPandas(), want.toPandas()) is None
+
+
+def test_sample_ids_that_look_like_numbers_stay_apart(spark, small_dir):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    base = tempfile.mkdtemp(prefix="ploidy-ids-")
+    for name in os.listdir(small_dir):
+        if name != "alignments.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(base, name))
+    ids = F.when(F.col("sample_id") == "PN-0000", "001").otherwise("1")
+    records = spark.read.parquet(os.path.join(small_dir, "alignments.parquet")).withColumn("sample_id", ids)
+    records.write.parquet(os.path.join(base, "alignments.parquet"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = genome.coordinate_sort(spark, base).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for df in (ranked, genome.ingest_alignments(spark, base).toPandas(), genome.cohort_bin_counts_upsert(spark, base).toPandas()):
+        assert set(df["sample_id"]) == {"001", "1"}
+    for _, rows in ranked.groupby("sample_id"):
+        assert sorted(rows["rank"]) == list(range(1, len(rows) + 1))
+        mapped = rows[rows["rname"] != "*"].sort_values("rank")
+        assert mapped[["rname", "pos", "flag", "qname"]].apply(tuple, axis=1).is_monotonic_increasing
+
+
+def test_profile_has_every_good_bin(spark, small_dir):
+    from ploidy.plans import copynumber
+
+    got = copynumber.copy_number_profile(spark, small_dir).toPandas()
+    good = genome.anti_bad_bins(spark, small_dir).count()
+    assert (got.groupby("sample_id")["bin_id"].nunique() == good).all() and got["seg_value"].notna().all()
+
+
+def test_gene_names_may_end_in_a_sign(spark):
+    from ploidy.operators import focal as fc
+
+    control = spark.createDataFrame([(1, "[HLA-A*,XYZ]"), (2, "HLA-A"), (3, "HLA-A*1")], "bin_id long, gene string")
+    names = spark.createDataFrame([("HLA-A*",)], "gene string")
+    assert {r.bin_id for r in fc.flag_genes(control, names).where("is_important").collect()} == {1}

@@ -39,9 +39,9 @@ def test_bin_counts_restart_and_late_pairs(spark, small_dir):
     csink = lv.LiveSink.under(root, "bins")
     dsink = lv.LiveSink.under(root, "duplex")
     src = lv.stream_table(spark, base, "alignments", max_files_per_trigger=1)
-    lv.run_stream(src, lv.bin_partial(t.genome_bins, "5k"), csink)
+    lv.run_stream(src, lv.bin_partial(lambda: t.genome_bins, "5k"), csink)
     # a restart with nothing new must not count anything twice
-    lv.run_stream(lv.stream_table(spark, base, "alignments", max_files_per_trigger=1), lv.bin_partial(t.genome_bins, "5k"), csink)
+    lv.run_stream(lv.stream_table(spark, base, "alignments", max_files_per_trigger=1), lv.bin_partial(lambda: t.genome_bins, "5k"), csink)
     assert len([d for d in os.listdir(csink.path) if d.startswith("batch_id=")]) == 4
     # pair lines arrive only after all records
     _split(os.path.join(small_dir, "duplex_pairs.parquet"), os.path.join(base, "duplex_pairs.parquet"), 2)
@@ -74,3 +74,22 @@ def test_slice_counts_stream_equals_batch(spark, small_dir):
     got = live.live_slice_counts(spark, base, root=tempfile.mkdtemp(prefix="ploidy-live-run-"))
     want = reads.slice_read_counts(spark, small_dir)
     assert diff_frames(got.toPandas(), want.toPandas()) is None
+
+
+def test_records_are_counted_when_their_bins_are_added_later(spark, small_dir):
+    base = _live_base(small_dir, ["alignments", "duplex_pairs"], parts=2)
+    t = Tables(spark, base)
+    few = t.genome_bins.where("bin_set = '5k' and bin_no <= 200")
+    sink = lv.LiveSink.under(tempfile.mkdtemp(prefix="ploidy-live-run-"), "bins")
+    lv.live_bin_counts(spark, base, lambda: few, sink)
+    excluded = lv.exclusion_list_from(lv.duplex_partial(t.duplex_pairs))
+    got = lv.bin_counts_from(lv.read_partials(spark, sink, lv.BIN_PARTIAL), excluded, t.genome_bins, "5k")
+    assert diff_frames(got.toPandas(), genome.cnv_bin_counts(spark, small_dir).toPandas()) is None
+
+
+def test_withdrawn_gain_leaves_the_written_report(spark):
+    path = tempfile.mkdtemp(prefix="ploidy-report-") + "/report"
+    report = spark.createDataFrame([("001", 5, 9.5), ("1", 6, 8.0)], "sample_id string, bin_id long, ratio double")
+    lv.write_report(report, ["001", "1"], path)
+    lv.write_report(report.where("sample_id = 'none'"), ["001"], path)
+    assert [tuple(r) for r in lv.read_report(spark, path, report.schema).collect()] == [("1", 6, 8.0)]
