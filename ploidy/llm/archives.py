@@ -12,6 +12,7 @@ the separator, so they appear only when a task has been committed.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ploidy.session import ship_package
+from ploidy.sources.tables import fresh_work_path
 
 # Fields of a record's header line, by version of the archive.
 ARC_FIELDS = {
@@ -108,15 +110,19 @@ def _timestamp(date: Column) -> Column:
 
 
 def write_warc(records: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
-    """Write ``records`` as WARC 1.1 files at ``path``, which must not exist yet.
+    """Write ``records`` as gzipped WARC 1.1 files at ``path``, which must not exist yet.
 
     Of records with equal payloads of at least ``revisit_bytes``, the one with the largest key is a
     response and the others revisit it. Records without key are always responses.
     """
     long = F.octet_length("payload") >= revisit_bytes
     copies = records.where(long & F.col("key").isNotNull()).groupBy("sha1").agg(F.max(F.struct("key", "url", "date")).alias("_kept"), F.count(F.lit(1)).alias("_n"))
-    # Only digests that occur again: few rows, with no payloads. Spark broadcasts them if they are small.
+    # Only digests that occur again: few rows, with no payloads.
     copies = copies.where(F.col("_n") > 1).select(F.col("sha1").alias("_sha1"), F.col("_kept.key").alias("_key"), F.col("_kept.url").alias("_url"), F.col("_kept.date").alias("_date"))
+    # Written first, so that Spark knows their size before it decides whether payloads must be shuffled.
+    known = fresh_work_path(records.sparkSession, "copies") + "/table"
+    copies.write.parquet(known)
+    copies = records.sparkSession.read.parquet(known)
     rows = records.join(copies, long & (F.col("sha1") == F.col("_sha1")), "left")
     revisit = F.coalesce(F.col("_key") != F.col("key"), F.lit(False))
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
@@ -141,7 +147,7 @@ def write_warc(records: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES
     ]
     lines = F.concat_ws("\r\n", F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields))
     record = F.concat(F.concat(lines, F.lit(RECORD_END)).cast("binary"), block)
-    rows.select(record.cast("string").alias("value")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_IN_FILE).text(path)
+    rows.select(record.cast("string").alias("value")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_IN_FILE).option("compression", "gzip").text(path)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -172,7 +178,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file in batch.column(0):
                 rows = []
-                for fields, block in warc_records(file.as_py()):
+                for fields, block in warc_records(gzip.decompress(file.as_py())):
                     digest, length = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["Payload-Length"])
                     if fields["WARC-Type"] == "response":
                         payload = http_parts(block)[2]
