@@ -86,6 +86,19 @@ def smooth_outliers(spark: SparkSession, base: str) -> DataFrame:
     return sm.select("sample_id", "bin_id", "chrom_arm", "good_row", "log2", "smoothed")
 
 
+def arm_gain_loss_calls(spark: SparkSession, base: str, undo: float = 0.5) -> DataFrame:
+    """Every chromosome arm called gain, loss or neutral by its median level.
+
+    Levels closer to 0 than ``undo`` times the sample's noise are neutral. Samples with next to no
+    noise have too few records for a call.
+    """
+    prof = _Chain(spark, base).profile()
+    arms = cn.arm_level_summary(prof).join(cn.noise_mad(prof).select("sample_id", "noise"), "sample_id")
+    level = F.col("median_log2")
+    call = F.when(F.col("noise") >= 1e-6, F.when((level == 0) | (F.abs(level) < undo * F.col("noise")), "neutral").when(level > 0, "gain").when(level < 0, "loss"))
+    return arms.select("sample_id", "chrom_arm", "median_log2", "noise", call.alias("call"))
+
+
 def segment_index(spark: SparkSession, base: str) -> DataFrame:
     """Stand-in segments (blocks of ten good bins per arm) with running indices in natural arm order."""
     return _Chain(spark, base).standin()
