@@ -228,3 +228,21 @@ def merge_short(segs: list[dict], values: np.ndarray, noise: float, min_width: i
                 merged["seg_mean"] = _mean_over(values, merged["seg_start"], merged["seg_end"])
                 segs[first:second + 1] = [merged]
     return segs
+
+
+def join_alike(x: np.ndarray, pieces: list[tuple[int, int]], limit: float) -> list[tuple[int, int]]:
+    """Join neighbouring index ranges whose medians of ``x`` are less than ``limit`` apart.
+
+    The pair with the smallest gap goes first, the earliest one among gaps within 1e-9 of it. A
+    missing ``limit`` joins nothing.
+    """
+    pieces = list(pieces)
+    levels = [float(np.median(x[a:b])) for a, b in pieces]
+    while len(pieces) > 1:
+        gaps = np.abs(np.diff(levels))
+        if not gaps.min() < limit:
+            break
+        k = int(np.argmax(gaps <= gaps.min() + 1e-9))
+        pieces[k : k + 2] = [(pieces[k][0], pieces[k + 1][1])]
+        levels[k : k + 2] = [float(np.median(x[slice(*pieces[k])]))]
+    return pieces

@@ -41,7 +41,7 @@ def used_records(
 ) -> DataFrame:
     """Records that count: filtered by score and quality, duplex complements removed."""
     recs = filter_alignments(alignments, min_score, min_mapq).select(
-        "sample_id", "qname", "rname", (F.col("pos") - 1).alias("pos0")
+        "sample_id", "time_slice", "qname", "rname", (F.col("pos") - 1).alias("pos0")
     )
     return anti_duplex(recs, duplex_pairs)
 
@@ -50,14 +50,14 @@ def used_records(
 UNBINNED_KEY = -(2**63)
 
 
-def sample_bin_grid(samples: DataFrame, bins: DataFrame) -> DataFrame:
+def sample_bin_grid(samples: DataFrame, bins: DataFrame, order: str = "bin_no") -> DataFrame:
     """Every (sample, bin) pair without a cross join.
 
     Bins are numbered 1..n; each sample row expands to ``sequence(1, n)`` and meets its
     bin through an equi-join on that number, so the output is built row by row and the
     bins side is a broadcast dimension.
     """
-    numbered = bins.withColumn("_bin_idx", F.row_number().over(Window.orderBy("bin_no")))
+    numbered = bins.withColumn("_bin_idx", F.row_number().over(Window.orderBy(order)))
     n = memo_scalar(bins, "count", lambda d: d.count())
     grid = samples.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_bin_idx"))
     return grid.join(broadcast_checked(numbered), "_bin_idx").drop("_bin_idx")
@@ -88,12 +88,34 @@ def bin_count_grid(
     counts = assigned.groupBy("sample_id", F.coalesce("bin_id", F.lit(UNBINNED_KEY)).alias("bin_id")).agg(
         F.count(F.lit(1)).alias("bincount")
     )
+    return fill_grid(alignments.select("sample_id").distinct(), counts, genome_bins, bin_set)
+
+
+def slice_count_grid(used: DataFrame, slices: DataFrame, genome_bins: DataFrame, bin_set: str = "5k") -> DataFrame:
+    """The grid of ``bin_count_grid`` as it stood after each time slice of a sample.
+
+    ``used`` holds the records that count, ``slices`` the distinct (sample_id, time_slice) pairs. In
+    the result ``sample_id`` is a struct of both and stands for all records up to that slice, so the
+    count, statistics and focal operators take it as if every state of a run were a sample. Records
+    are counted by slice first; only these counts are repeated for later slices.
+    """
+    assigned = assign_bins(used, genome_bins, bin_set, how="left")
+    counts = assigned.groupBy("sample_id", "time_slice", F.coalesce("bin_id", F.lit(UNBINNED_KEY)).alias("bin_id")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    later = slices.select("sample_id", F.col("time_slice").alias("_until"))
+    state = F.struct("sample_id", F.col("_until").alias("time_slice")).alias("sample_id")
+    summed = counts.join(later, "sample_id").where(F.col("time_slice") <= F.col("_until")).groupBy(state, "bin_id").agg(F.sum("n").alias("bincount"))
+    return fill_grid(slices.select(F.struct("sample_id", "time_slice").alias("sample_id")), summed, genome_bins, bin_set)
+
+
+def fill_grid(samples: DataFrame, counts: DataFrame, genome_bins: DataFrame, bin_set: str) -> DataFrame:
+    """Every bin of every sample with its count (0 if it has none) and the sample's totals."""
     binned = F.col("bin_id") != UNBINNED_KEY
     per_sample = counts.groupBy("sample_id").agg(
         F.sum(F.when(binned, F.col("bincount")).otherwise(0)).cast("bigint").alias("total_reads"),
         F.sum(F.when(~binned, F.col("bincount")).otherwise(0)).cast("bigint").alias("n_unbinned"),
     )
-    samples = alignments.select("sample_id").distinct()
     samples = samples.join(per_sample, "sample_id", "left").select(
         "sample_id",
         F.coalesce("total_reads", F.lit(0)).cast("bigint").alias("total_reads"),

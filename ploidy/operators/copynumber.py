@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ploidy.functions.lowess import lowess_at
-from ploidy.functions.segmentation import MAD_SCALE, cbs, group_seed, merge_short, sd_undo
+from ploidy.functions.segmentation import MAD_SCALE, cbs, group_seed, join_alike, merge_short, sd_undo
 from ploidy.operators.bins import arm_order, bins_of_set, good_bins
 from ploidy.operators.joins import broadcast_checked
 from ploidy.session import ship_package
@@ -33,6 +33,10 @@ OUTLIER_SD = 4.0
 SMOOTH_SD = 2.0
 STANDIN_BLOCK = 10
 
+# Share of the smallest differences between neighbouring bins that the trimmed deviation uses, and
+# the factor that makes up for the rest under normal noise.
+TRIM_SHARE, TRIM_FACTOR = 0.95, 1.3178
+
 SEGMENT_COLUMNS = ["chrom_arm", "loc_start", "loc_end", "num_mark", "seg_mean", "seg_start", "seg_end"]
 SEGMENT_SCHEMA = T.StructType(
     [
@@ -169,11 +173,52 @@ def index_segments(segments: DataFrame, arms: DataFrame) -> DataFrame:
     )
 
 
-def standin_segments(laplace: DataFrame, genome_bins: DataFrame, bad_bins: DataFrame, bin_gc: DataFrame, block: int = STANDIN_BLOCK) -> DataFrame:
-    """Deterministic segments: blocks of ``block`` good bins per (sample, arm), mean log2 Laplace ratio."""
+def standin_bins(laplace: DataFrame, genome_bins: DataFrame, bad_bins: DataFrame, bin_gc: DataFrame, block: int = STANDIN_BLOCK) -> DataFrame:
+    """Good bins with their log2 Laplace ratio and the number ``_blk`` of their block on the arm."""
     prof = good_profile(laplace.select("sample_id", "bin_id", F.col("ratio").alias("lowratio")), genome_bins, bad_bins, bin_gc)
     w = Window.partitionBy("sample_id", "chrom_arm").orderBy("bin_no")
-    prof = prof.withColumn("_blk", F.floor((F.row_number().over(w) - 1) / block))
+    return prof.withColumn("_blk", F.floor((F.row_number().over(w) - 1) / block))
+
+
+def trimmed_sd(bins: DataFrame, value: str) -> DataFrame:
+    """Noise ``sd`` per sample from the smaller differences of neighbouring bins; null for a single bin."""
+    d = F.abs(F.col(value) - F.lag(value).over(Window.partitionBy("sample_id").orderBy("bin_no")))
+    diffs = bins.select("sample_id", d.alias("_d")).where(F.col("_d").isNotNull())
+    ranked = diffs.withColumn("_rank", F.row_number().over(Window.partitionBy("sample_id").orderBy("_d")))
+    # rint rounds halves to even
+    ranked = ranked.withColumn("_m", F.rint(F.lit(TRIM_SHARE) * F.count(F.lit(1)).over(Window.partitionBy("sample_id"))))
+    squares = ranked.where(F.col("_rank") <= F.col("_m")).groupBy("sample_id", "_m").agg(F.sum(F.col("_d") * F.col("_d")).alias("_s"))
+    return squares.select("sample_id", F.sqrt(F.lit(TRIM_FACTOR) * F.col("_s") / (2 * F.col("_m"))).alias("sd"))
+
+
+def undo_weak_splits(bins: DataFrame, undo: float = UNDO_SD) -> DataFrame:
+    """Segments left after joining neighbouring blocks of ``standin_bins`` with levels under ``undo`` deviations apart."""
+    rows = bins.select("sample_id", "chrom_arm", "bin_no", "start", "_blk", "log2").join(trimmed_sd(bins, "log2"), "sample_id", "left")
+    schema = "sample_id string, chrom_arm string, loc_start bigint, loc_end bigint, num_mark bigint, level double"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bin_no")
+        x, starts = pdf["log2"].to_numpy(), pdf["start"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(pdf["_blk"].to_numpy())) + 1).tolist(), len(pdf)]
+        pieces = join_alike(x, list(zip(cuts, cuts[1:])), undo * float(pdf["sd"].iloc[0]))
+        return pd.DataFrame(
+            {
+                "sample_id": pdf["sample_id"].iloc[0],
+                "chrom_arm": pdf["chrom_arm"].iloc[0],
+                "loc_start": [int(starts[a]) for a, _ in pieces],
+                "loc_end": [int(starts[b - 1]) for _, b in pieces],
+                "num_mark": [b - a for a, b in pieces],
+                "level": [float(np.median(x[a:b])) for a, b in pieces],
+            }
+        )
+
+    ship_package(bins.sparkSession)
+    return rows.groupBy("sample_id", "chrom_arm").applyInPandas(run, schema)
+
+
+def standin_segments(laplace: DataFrame, genome_bins: DataFrame, bad_bins: DataFrame, bin_gc: DataFrame, block: int = STANDIN_BLOCK) -> DataFrame:
+    """Deterministic segments: blocks of ``block`` good bins per (sample, arm), mean log2 Laplace ratio."""
+    prof = standin_bins(laplace, genome_bins, bad_bins, bin_gc, block)
     segs = prof.groupBy("sample_id", "chrom_arm", "_blk").agg(
         F.count(F.lit(1)).alias("num_mark"),
         F.min_by("start", "bin_no").alias("loc_start"),
@@ -271,14 +316,15 @@ def segment_merge_short(segments: DataFrame, values: DataFrame, noise: DataFrame
     return _merge_job(segments, values, noise, "short", min_width, undo)
 
 
-def cbs_segments(smoothed: DataFrame, arms: DataFrame, alpha: float = ALPHA, nperm: int = NPERM, seed: int = SEED) -> DataFrame:
+def cbs_segments(smoothed: DataFrame, arms: DataFrame, alpha: float = ALPHA, nperm: int = NPERM, seed: int = SEED, undo: float = UNDO_SD) -> DataFrame:
     """Circular binary segmentation of the smoothed log2 ratio per (sample, arm).
 
     Segment ends are the start coordinate of their last bin; means are of the smoothed
-    values. Each group draws its permutations from a seed derived from (seed, sample,
+    values. Splits between levels less than ``undo`` trimmed deviations of the sample apart are taken
+    back. Each group draws its permutations from a seed derived from (seed, sample,
     arm), so results do not depend on partitioning or task retries.
     """
-    rows = smoothed.select("sample_id", "chrom_arm", "bin_no", "start", "smoothed")
+    rows = smoothed.select("sample_id", "chrom_arm", "bin_no", "start", "smoothed").join(trimmed_sd(smoothed, "smoothed"), "sample_id", "left")
     schema = "sample_id string, chrom_arm string, loc_start bigint, loc_end bigint, num_mark bigint, seg_mean double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -287,6 +333,7 @@ def cbs_segments(smoothed: DataFrame, arms: DataFrame, alpha: float = ALPHA, npe
         x = pdf["smoothed"].to_numpy(dtype=float)
         starts = pdf["start"].to_numpy()
         pieces = cbs(x, alpha=alpha, nperm=nperm, min_width=2, seed=group_seed(seed, str(sid), str(arm)))
+        pieces = join_alike(x, pieces, undo * float(pdf["sd"].iloc[0]))
         return pd.DataFrame(
             {
                 "sample_id": sid,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.functions.exprs import AUTOSOMES, NON_WORD_CLASS, WORD_CLASS, half_round, strip_ws
+from ploidy.operators.alignments import sample_bin_grid
+from ploidy.operators.bins import assign_bins, bins_of_set
 from ploidy.operators.joins import broadcast_checked, memo_scalar
 
 FLOOR_QUANTILE = 0.002  # the 0.2th percentile
@@ -271,3 +273,60 @@ def cohort_recurrent_gains(report: DataFrame, gene_catalog: DataFrame) -> DataFr
         F.coalesce("n_samples", F.lit(0)).cast("bigint").alias("n_samples"),
         F.coalesce("n_bins", F.lit(0)).cast("bigint").alias("n_bins"),
     )
+
+
+def build_control_profile(used: DataFrame, genome_bins: DataFrame, control_profile: DataFrame, bin_set: str = "50k") -> DataFrame:
+    """A control profile from the pooled used records of control samples; genes as in ``control_profile``.
+
+    Without a single record in a bin every proportion is null.
+    """
+    counts = assign_bins(used, genome_bins, bin_set, how="inner").groupBy("bin_id").agg(F.count(F.lit(1)).cast("double").alias("reads"))
+    bins = bins_of_set(genome_bins, bin_set).select("bin_id", F.col("chrom").alias("chromosome"), "start", F.col("end").alias("stop"))
+    full = bins.join(counts, "bin_id", "left").join(control_profile.select("bin_id", "gene"), "bin_id", "left").fillna(0.0, "reads")
+    mean = F.avg("reads").over(Window.partitionBy())  # a bin set has the same size for any number of records
+    return full.select("bin_id", "chromosome", "start", "stop", "reads", F.when(mean > 0, F.col("reads") / mean).alias("proportion"), "gene")
+
+
+def gene_copy_table(counts: DataFrame, control_profile: DataFrame, gene_catalog: DataFrame) -> DataFrame:
+    """Depth against the control over the bins of every catalogue gene, for every sample of ``counts``."""
+    genes = catalogue_names(gene_catalog).select("name").join(
+        gene_catalog.groupBy(strip_ws("gene").alias("name")).agg(F.sort_array(F.collect_set("direction")).alias("directions")), "name"
+    )
+    texts = control_profile.select("bin_id", gene_text("gene").alias("gene_text"))
+    members = match_catalogue(texts, "gene_text", gene_catalog, ["bin_id"]).distinct()
+    lost = autosomal_control(control_profile).join(control_floor(control_profile).select("bin_id"), "bin_id", "left_anti")
+    lost = lost.join(members, "bin_id").groupBy("name").agg(F.count(F.lit(1)).alias("n_lost"))
+    depth = control_ratio(counts, control_profile).join(broadcast_checked(members), "bin_id").groupBy("sample_id", "name").agg(
+        F.count(F.lit(1)).alias("n_bins"), F.median("ratio").alias("median_ratio"), F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio")
+    )
+    grid = sample_bin_grid(counts.select("sample_id").distinct(), genes.join(lost, "name", "left"), order="name")
+    return grid.join(depth, ["sample_id", "name"], "left").fillna(0, ["n_bins", "n_lost"]).select(
+        "sample_id", F.col("name").alias("gene"), "directions", "n_bins", "n_lost", "median_ratio", "min_ratio", "max_ratio"
+    )
+
+
+def gain_slices(reports: DataFrame, slices: DataFrame) -> DataFrame:
+    """For every gain in a sample's last report, the slice that first showed it and the one since which it stayed.
+
+    ``reports`` holds the report after each slice, with a struct of sample and slice as ``sample_id``.
+    """
+    run = Window.partitionBy("sample_id")
+    numbered = slices.withColumn("_left", F.row_number().over(run.orderBy(F.col("time_slice").desc())) - 1).withColumn(
+        "total_slices", F.count(F.lit(1)).over(run).cast("int")
+    )
+    gain = ["sample_id", "chromosome", "start"]
+    seen = reports.select("sample_id.*", "chromosome", "start", "gene", "is_important").join(numbered, ["sample_id", "time_slice"])
+    # Counted from the end, a gain stayed as long as no slice is missing.
+    later = F.row_number().over(Window.partitionBy(*gain).orderBy("_left")) - 1
+    return (
+        seen.withColumn("_stayed", later == F.col("_left"))
+        .groupBy(*gain, "total_slices")
+        .agg(
+            F.min_by("gene", "_left").alias("gene"),
+            F.min_by("is_important", "_left").alias("is_important"),
+            F.min("time_slice").alias("first_slice"),
+            F.min(F.when(F.col("_stayed"), F.col("time_slice"))).alias("stable_slice"),
+        )
+        .where(F.col("stable_slice").isNotNull())
+        .select(*gain, "gene", "is_important", "first_slice", "stable_slice", "total_slices")
+    )

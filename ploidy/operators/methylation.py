@@ -8,16 +8,23 @@ site and both aggregations run on that partitioning without a second shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.operators.alignments import filter_alignments
-from ploidy.operators.joins import interval_join
+from ploidy.operators.joins import broadcast_checked, interval_join
+from ploidy.session import ship_package
+from ploidy.sources.tables import cut_lineage
 
 READ_SITE = ["sample_id", "read_id", "ref_build", "chrom", "ref_pos", "strand"]
 SITE = ["sample_id", "ref_build", "chrom", "ref_pos", "strand"]
 MARGIN = 25
 THRESHOLD = 0.5
+# Samples compared with as many others in one task, and probes unpacked at once.
+SAMPLE_BLOCK, PROBE_BLOCK = 256, 1 << 16
 
 
 def collapse_mods(mod_calls: DataFrame, partition_by_site: bool = False) -> DataFrame:
@@ -163,3 +170,70 @@ def classify(states: DataFrame, centroids: DataFrame, own_labels: DataFrame | No
         F.col("_b.n_probes").alias("n_probes"),
         "n_classes",
     )
+
+
+def _packed_states(states: DataFrame, probes: DataFrame) -> DataFrame:
+    """One row per (sample, build): a bit for every probe with a state and one for every methylated probe."""
+    numbered = probes.select("ref_build", "probe_id").distinct().withColumn(
+        "_no", F.row_number().over(Window.partitionBy("ref_build").orderBy("probe_id")) - 1
+    )
+    rows = states.join(broadcast_checked(numbered), ["ref_build", "probe_id"]).select("sample_id", "ref_build", "_no", "methylated")
+
+    def pack(group: pa.Table) -> pa.Table:
+        at, high = group["_no"].to_numpy(), group["methylated"].to_numpy()
+        bits = np.zeros((2, int(at.max()) + 1), np.uint8)
+        bits[0, at], bits[1, at[high]] = 1, 1
+        known, methylated = np.packbits(bits, axis=1)
+        return group.select(["sample_id", "ref_build"]).slice(0, 1).append_column("known", pa.array([known.tobytes()])).append_column(
+            "methylated", pa.array([methylated.tobytes()])
+        )
+
+    return rows.groupBy("sample_id", "ref_build").applyInArrow(pack, "sample_id string, ref_build string, known binary, methylated binary")
+
+
+def _unpacked(rows: list[bytes], start: int) -> np.ndarray:
+    """Bits of the probes from ``start`` on, one row per sample, at most ``PROBE_BLOCK`` columns."""
+    part = [np.frombuffer(r, np.uint8)[start // 8 : (start + PROBE_BLOCK) // 8] for r in rows]
+    out = np.zeros((len(part), max(map(len, part))), np.uint8)
+    for row, found in zip(out, part):
+        row[: len(found)] = found
+    return np.unpackbits(np.pad(out, ((0, 0), (0, PROBE_BLOCK // 8 - out.shape[1]))), axis=1).astype(np.float32)
+
+
+def methylation_neighbours(states: DataFrame, probes: DataFrame, k: int = 5, min_common: int = 20) -> DataFrame:
+    """For every (sample, build) the ``k`` others that agree on most of the probes both have a state for.
+
+    A sample's states fit into two bits a probe. Samples are dealt to blocks, every task compares two
+    blocks by matrix products and keeps the ``k`` best of each sample, so no pair of samples is shuffled.
+    """
+    packed = cut_lineage(_packed_states(states, probes))
+    blocks = -(-packed.count() // SAMPLE_BLOCK) or 1
+    own = F.pmod(F.xxhash64("sample_id"), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    asked = packed.select("*", own.alias("_asked"), every.alias("_other"), F.lit(True).alias("_asks"))
+    others = packed.select("*", own.alias("_other"), every.alias("_asked"), F.lit(False).alias("_asks"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        sides = [group.filter(pc.equal(group["_asks"], side)).to_pydict() for side in (True, False)]
+        ids, other_ids = (s["sample_id"] for s in sides)
+        common = np.zeros((len(ids), len(other_ids)))
+        equal = common.copy()
+        for start in range(0, 8 * max(map(len, group["known"].to_pylist())), PROBE_BLOCK) if ids and other_ids else ():
+            (known, high), (other_known, other_high) = ((_unpacked(s["known"], start), _unpacked(s["methylated"], start)) for s in sides)
+            common += known @ other_known.T
+            equal += high @ other_high.T + (known - high) @ (other_known - other_high).T
+        out = []
+        for i, sample in enumerate(ids):
+            near = [(-equal[i, j] / common[i, j], -common[i, j], other_ids[j]) for j in np.flatnonzero(common[i] >= max(min_common, 1)) if other_ids[j] != sample]
+            out += [(sample, group["ref_build"][0].as_py(), other, int(-n), -s) for s, n, other in sorted(near)[:k]]
+        names = ["sample_id", "ref_build", "neighbour_id", "n_common", "similarity"]
+        types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.float64()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)], names=names)
+
+    ship_package(states.sparkSession)
+    best = asked.unionByName(others).groupBy("ref_build", "_asked", "_other").applyInArrow(
+        compare, "sample_id string, ref_build string, neighbour_id string, n_common long, similarity double"
+    )
+    order = Window.partitionBy("sample_id", "ref_build").orderBy(F.desc("similarity"), F.desc("n_common"), "neighbour_id")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("sample_id", "ref_build", "rank", "neighbour_id", "n_common", "similarity")

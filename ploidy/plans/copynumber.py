@@ -118,6 +118,12 @@ def segment_sd_undo(spark: SparkSession, base: str) -> DataFrame:
     return out.select("sample_id", "segnum", "chrom_arm", "loc_start", "loc_end", "num_mark", "seg_mean", "seg_start", "seg_end")
 
 
+def undo_weak_splits(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in segments after taking back splits between levels that are too alike for the sample's noise."""
+    c = _Chain(spark, base)
+    return cn.undo_weak_splits(cn.standin_bins(c.laplace, c.t.genome_bins, c.t.bad_bins, c.t.bin_gc))
+
+
 def smallest_segment(spark: SparkSession, base: str) -> DataFrame:
     """Per sample, the stand-in segment a short-segment pass would remove first."""
     return cn.smallest_segment(_Chain(spark, base).standin())

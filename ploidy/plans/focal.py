@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
 from ploidy.operators import focal as fc
-from ploidy.sources.tables import Tables, cut_lineage
+from ploidy.sources.tables import Tables, cut_lineage, fresh_work_path
 
 FOCAL_BIN_SET = "50k"
 
@@ -97,6 +98,35 @@ def cohort_recurrent_gains(spark: SparkSession, base: str) -> DataFrame:
     return fc.cohort_recurrent_gains(report, t.gene_catalog)
 
 
+def control_profile_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """A control profile pooled from the cohort's own control runs, written to ``out`` (which must not exist).
+
+    The table has the form of ``control_profile`` and can take its place in every focal job.
+    """
+    t = Tables(spark, base)
+    controls = t.sample_runs.where("is_control").select("sample_id")
+    used = al.used_records(t.alignments.join(controls, "sample_id", "left_semi"), t.duplex_pairs)
+    out = out or f"{fresh_work_path(spark, 'control_profile')}/profile"
+    fc.build_control_profile(used, t.genome_bins, t.control_profile, FOCAL_BIN_SET).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def gene_copy_table(spark: SparkSession, base: str) -> DataFrame:
+    """Depth of every catalogue gene in every sample against the control, also below the focal threshold."""
+    t = Tables(spark, base)
+    return fc.gene_copy_table(cut_lineage(_counts_50k(t)), t.control_profile, t.gene_catalog)
+
+
+def gain_first_slice(spark: SparkSession, base: str) -> DataFrame:
+    """For every reported gain, after which time slice of the run it was first seen and since when it stayed."""
+    t = Tables(spark, base)
+    slices = cut_lineage(t.alignments.select("sample_id", "time_slice").where(F.col("time_slice").isNotNull()).distinct())
+    used = al.used_records(t.alignments, t.duplex_pairs)
+    grid = al.slice_count_grid(used, slices, t.genome_bins, FOCAL_BIN_SET)
+    reports = fc.focal_report(al.counts_from_grid(grid, t.genome_bins, FOCAL_BIN_SET), t.control_profile, t.gene_catalog)
+    return fc.gain_slices(reports, slices)
+
+
 def write_focal_run(spark: SparkSession, base: str, out: str) -> None:
     """Write every focal output of a cohort under ``out`` (which must not exist).
 

@@ -51,6 +51,11 @@ def write_probe_states(spark: SparkSession, base: str, out: str) -> None:
     states.repartition("sample_id", "ref_build").write.partitionBy("sample_id", "ref_build").parquet(out)
 
 
+def methylation_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """For every sample the samples with the most alike methylation, to group tumours without a trained classifier."""
+    return me.methylation_neighbours(methylation_probe_states(spark, base), Tables(spark, base).probes)
+
+
 def methylation_classify(spark: SparkSession, base: str) -> DataFrame:
     """Nearest-centroid class per sample and build from probe states.
 
