@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.functions.exprs import FLAG_SECONDARY, FLAG_SUPPLEMENTARY, FLAG_UNMAPPED, has_flag, second_field
 from ploidy.operators.bins import assign_bins, bins_of_set
-from ploidy.operators.joins import broadcast_checked, exact_median, memo_scalar
+from ploidy.operators.joins import broadcast_checked, exact_median, interval_join, memo_scalar
 from ploidy.sources.tables import cut_lineage
 
 MIN_SCORE = 120
 MIN_MAPQ = 1
 
 
+def passes_filter(min_score: int = MIN_SCORE, min_mapq: int = MIN_MAPQ) -> Column:
+    """``mapq >= min_mapq`` and an alignment score ``>= min_score`` (a missing score fails)."""
+    return (F.col("mapq") >= min_mapq) & (F.col("aln_score") >= min_score)
+
+
 def filter_alignments(alignments: DataFrame, min_score: int = MIN_SCORE, min_mapq: int = MIN_MAPQ) -> DataFrame:
-    """Records with ``mapq >= min_mapq`` and an alignment score ``>= min_score`` (a missing score fails)."""
-    return alignments.where((F.col("mapq") >= min_mapq) & (F.col("aln_score") >= min_score))
+    """Records good enough in mapping quality and alignment score."""
+    return alignments.where(passes_filter(min_score, min_mapq))
 
 
 def excluded_pair_ids(duplex_pairs: DataFrame) -> DataFrame:
@@ -32,17 +37,15 @@ def excluded_pair_ids(duplex_pairs: DataFrame) -> DataFrame:
 def anti_duplex(records: DataFrame, duplex_pairs: DataFrame) -> DataFrame:
     """Drop records whose read is the complement of a duplex pair of the same sample."""
     ids = excluded_pair_ids(duplex_pairs).select("sample_id", F.col("read_id").alias("qname"))
-    kept = records.join(broadcast_checked(ids), ["sample_id", "qname"], "left_anti")
+    kept = records.join(broadcast_checked(ids, grows=True), ["sample_id", "qname"], "left_anti")
     return kept.select(*records.columns)
 
 
 def used_records(
     alignments: DataFrame, duplex_pairs: DataFrame, min_score: int = MIN_SCORE, min_mapq: int = MIN_MAPQ
 ) -> DataFrame:
-    """Records that count: filtered by score and quality, duplex complements removed."""
-    recs = filter_alignments(alignments, min_score, min_mapq).select(
-        "sample_id", "time_slice", "qname", "rname", (F.col("pos") - 1).alias("pos0")
-    )
+    """Records that count: filtered by score and quality, duplex complements removed. Adds the 0-based ``pos0``."""
+    recs = filter_alignments(alignments, min_score, min_mapq).withColumn("pos0", F.col("pos") - 1)
     return anti_duplex(recs, duplex_pairs)
 
 
@@ -91,17 +94,18 @@ def bin_count_grid(
     return fill_grid(alignments.select("sample_id").distinct(), counts, genome_bins, bin_set)
 
 
-def slice_count_grid(used: DataFrame, slices: DataFrame, genome_bins: DataFrame, bin_set: str = "5k") -> DataFrame:
+def slice_count_grid(used: DataFrame, slices: DataFrame, genome_bins: DataFrame, bin_set: str = "5k", times: str | None = None) -> DataFrame:
     """The grid of ``bin_count_grid`` as it stood after each time slice of a sample.
 
-    ``used`` holds the records that count, ``slices`` the distinct (sample_id, time_slice) pairs. In
+    ``used`` holds the records that count, each as often as its column ``times`` says (without one:
+    once), ``slices`` the distinct (sample_id, time_slice) pairs. In
     the result ``sample_id`` is a struct of both and stands for all records up to that slice, so the
     count, statistics and focal operators take it as if every state of a run were a sample. Records
     are counted by slice first; only these counts are repeated for later slices.
     """
     assigned = assign_bins(used, genome_bins, bin_set, how="left")
     counts = assigned.groupBy("sample_id", "time_slice", F.coalesce("bin_id", F.lit(UNBINNED_KEY)).alias("bin_id")).agg(
-        F.count(F.lit(1)).alias("n")
+        (F.sum(times) if times else F.count(F.lit(1))).alias("n")
     )
     later = slices.select("sample_id", F.col("time_slice").alias("_until"))
     state = F.struct("sample_id", F.col("_until").alias("time_slice")).alias("sample_id")
@@ -180,6 +184,26 @@ def cnv_bin_counts(
     return counts_from_grid(grid, genome_bins, bin_set)
 
 
+def bin_counts_of_sets(alignments: DataFrame, duplex_pairs: DataFrame, genome_bins: DataFrame, bin_sets: tuple[str, ...]) -> DataFrame:
+    """The counts of ``cnv_bin_counts`` for several bin sets, told apart by ``bin_set``.
+
+    A record finds its bins of all sets in one lookup, so the records are read once. The counts by
+    sample and bin are checkpointed, as every set fills its own grid from them.
+    """
+    wanted = genome_bins.where(F.col("bin_set").isin(*bin_sets)).select(
+        F.col("chrom").alias("_b_chrom"), F.col("start").alias("_b_start"), F.col("end").alias("_b_end"), "bin_id", "bin_set"
+    )
+    binned = interval_join(used_records(alignments, duplex_pairs), wanted, ["rname"], ["_b_chrom"], "pos0", "_b_start", "_b_end")
+    counts = cut_lineage(binned.groupBy("sample_id", "bin_set", "bin_id").agg(F.count(F.lit(1)).alias("bincount")))
+    samples = cut_lineage(alignments.select("sample_id").distinct())
+    stacked = None
+    for bin_set in bin_sets:
+        grid = fill_grid(samples, counts.where(F.col("bin_set") == bin_set).drop("bin_set"), genome_bins, bin_set)
+        own = counts_from_grid(grid, genome_bins, bin_set).withColumn("bin_set", F.lit(bin_set))
+        stacked = own if stacked is None else stacked.unionByName(own)
+    return stacked
+
+
 def cnv_bin_stats(
     alignments: DataFrame,
     duplex_pairs: DataFrame,
@@ -207,7 +231,7 @@ def mapping_summary(alignments: DataFrame, min_score: int = MIN_SCORE, min_mapq:
         n(sec).alias("n_secondary"),
         n(sup).alias("n_supplementary"),
         n(unm).alias("n_unmapped"),
-        n((F.col("mapq") >= min_mapq) & (F.col("aln_score") >= min_score)).alias("n_used"),
+        n(passes_filter(min_score, min_mapq)).alias("n_used"),
         F.countDistinct("qname").alias("n_reads"),
         n(F.col("aln_score").isNull()).alias("n_no_score"),
     )

@@ -54,9 +54,14 @@ def bounded_count(df: DataFrame, limit: int) -> int:
     return memo_scalar(df, f"count<={limit}", lambda d: d.limit(limit + 1).count())
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``; else leave it to a shuffle join."""
-    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, grows: bool = False) -> DataFrame:
+    """Broadcast ``df`` only after counting it below ``max_rows``; else leave it to a shuffle join.
+
+    The count of a fixed table is remembered. Data that grows is counted each time, as asking for the
+    state of all its files would take longer than the count.
+    """
+    count = df.limit(max_rows + 1).count() if grows else bounded_count(df, max_rows)
+    return F.broadcast(df) if count <= max_rows else df
 
 
 def pick_tile(intervals: DataFrame, start: str, end: str) -> int:

@@ -235,11 +235,11 @@ def duplex_candidate_pairs(
 def reads_in_list(reads: DataFrame, ids: DataFrame, keys: tuple[str, ...] = ("read_id",)) -> DataFrame:
     """Rows of ``reads`` whose id (and any other ``keys``) appears in the id list ``ids``.
 
-    A semi join: a read listed several times is kept once per row of ``reads``. The list is
-    broadcast only when its row count is checked to be small, else both sides shuffle by id.
+    A semi join: a read listed several times is kept once per row of ``reads``. Both sides grow with
+    the cohort, so there is no hint: Spark broadcasts the list where its files are small and else
+    shuffles both sides by id.
     """
-    listed = ids.select(*keys).distinct()
-    return reads.join(broadcast_checked(listed), list(keys), "left_semi")
+    return reads.join(ids.select(*keys), list(keys), "left_semi")
 
 
 def aligned_read_list(seq_reads: DataFrame, alignments: DataFrame) -> DataFrame:

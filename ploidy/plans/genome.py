@@ -166,10 +166,7 @@ def merge_cohort_counts(counts: DataFrame, table: str) -> None:
 def cohort_bin_counts_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Both bin sets' counts of every sample merged into one cohort table; returns the table."""
     t = Tables(spark, base)
-    stacked = None
-    for bin_set in ("5k", "50k"):
-        counts = al.cnv_bin_counts(t.alignments, t.duplex_pairs, t.genome_bins, bin_set).withColumn("bin_set", F.lit(bin_set))
-        stacked = counts if stacked is None else stacked.unionByName(counts)
+    stacked = al.bin_counts_of_sets(t.alignments, t.duplex_pairs, t.genome_bins, ("5k", "50k"))
     table = table or fresh_work_path(spark, "cohort_bin_counts")
     merge_cohort_counts(stacked, table)
     return read_by_sample(spark, table, stacked).select("sample_id", "bin_set", "bin_id", "bincount", "ratio")
