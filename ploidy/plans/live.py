@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ploidy.operators import focal as fc
 from ploidy.sources.tables import Tables, fresh_work_path
 from ploidy.streaming import live as lv
+from ploidy.streaming import monitor
 
 
 def live_slice_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -72,6 +73,16 @@ def live_focal_report(spark: SparkSession, base: str, root: str | None = None) -
     return current_report()
 
 
+def live_run_monitor(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Counted records, median bin count and focal gains of every run after each of its time slices.
+
+    ``monitor.watch_runs`` does the same for as long as runs last.
+    """
+    root = root or fresh_work_path(spark, "live_run_monitor")
+    monitor.watch_runs(spark, base, root, live=False)
+    return monitor.read_states(spark, root)
+
+
 def stream_site_frequency(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Per-site methylation frequency kept current from streamed modification calls."""
     root = root or fresh_work_path(spark, "stream_site_frequency")

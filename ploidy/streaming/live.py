@@ -8,7 +8,9 @@ Pattern shared by every job here:
 3. ``foreachBatch`` writes the batch's partial aggregate to ``<sink>/batch_id=<n>`` with
    overwrite, so a batch replayed after a failure replaces its own output instead of
    adding to it (exactly-once without a transactional table format).
-4. The current answer is a batch aggregation over the sink that finishes what the
+4. Every sixteenth batch merges the partials of the sixteen before it into one table, every
+   256th those of 256, and so on. An answer reads a few tables, however long a job has run.
+5. The current answer is a batch aggregation over the sink that finishes what the
    partials started (distinct ids, sums). Late information such as a pair line that
    arrives after its record is therefore applied when the answer is read, and the final
    answer equals the batch job over the same rows.
@@ -36,6 +38,7 @@ from ploidy.operators.joins import broadcast_checked, memo_scalar
 from ploidy.sources.tables import STREAM_SCHEMAS, table_path
 
 LIVE_TRIGGER = "30 seconds"
+MERGE_EVERY = 16
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,26 +68,70 @@ def _write_batch(path: str, batch: DataFrame, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def partial_folders(spark: SparkSession, path: str, first: int = 0) -> list[str]:
+    """Completely written folders that together hold every batch from ``first`` on once, merged ones preferred."""
+    sc = spark.sparkContext
+    new_path = sc._jvm.org.apache.hadoop.fs.Path
+    files = new_path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(new_path(path)):
+        return []
+    found = []
+    for status in files.listStatus(new_path(path)):
+        name = status.getPath().getName()
+        start, _, end = name.partition("=")[2].partition("-")
+        if start.isdigit():
+            found.append((int(start), -int(end or start), name))
+    out = []
+    for start, end, name in sorted(found):
+        if start >= first and files.exists(new_path(f"{path}/{name}/_SUCCESS")):
+            out.append(f"{path}/{name}")
+            first = 1 - end
+    return out
+
+
+def merge_partials(spark: SparkSession, path: str, batch_id: int, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], every: int) -> None:
+    """After each ``every``-th batch, write what the latest batches hold as one table, sorted by sample.
+
+    Their own folders stay and are no longer read. A merged table that is there already, as when a
+    batch is replayed, holds the same rows.
+    """
+    size = 1
+    while (batch_id + 1) % (size * every) == 0:
+        size *= every
+    first = batch_id + 1 - size
+    merged = f"{path}/merged={first}-{batch_id}"
+    parts = partial_folders(spark, path, first)
+    if size > 1 and merged not in parts:
+        merge(spark.read.schema(schema).parquet(*parts)).sortWithinPartitions("sample_id").write.mode("overwrite").parquet(merged)
+
+
 def run_stream(
     source: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
     sink: LiveSink,
     live: bool = False,
     after_batch: Callable[[DataFrame, int], None] | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    every: str = LIVE_TRIGGER,
+    merge_every: int = MERGE_EVERY,
 ):
     """Start a stream that writes ``partial(batch)`` per micro-batch; waits for it unless ``live``.
 
-    ``live`` uses a 30-second processing-time trigger and returns the running query;
-    otherwise the stream processes everything available now and stops.
+    ``live`` looks for new data at the interval ``every`` and returns the running query;
+    otherwise the stream processes everything available now and stops. ``merge`` makes one
+    partial out of the rows of several.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(sink.path, partial(batch), batch_id)
+        made = partial(batch)
+        _write_batch(sink.path, made, batch_id)
+        if merge is not None:
+            merge_partials(source.sparkSession, sink.path, batch_id, made.schema, merge, merge_every)
         if after_batch is not None:
             after_batch(batch, batch_id)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", sink.checkpoint)
-    writer = writer.trigger(processingTime=LIVE_TRIGGER) if live else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if live else writer.trigger(availableNow=True)
     query = writer.start()
     if not live:
         query.awaitTermination()
@@ -93,12 +140,8 @@ def run_stream(
 
 def read_partials(spark: SparkSession, sink: LiveSink, schema: T.StructType) -> DataFrame:
     """All batch partials written so far (empty with the right schema before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(sink.path)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    folders = partial_folders(spark, sink.path)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 # --- read listing: slice counts -------------------------------------------------------
@@ -143,7 +186,7 @@ def passing_read_ids(partials: DataFrame, path: str) -> None:
 
 def live_slice_counts(spark: SparkSession, base: str, sample_runs: DataFrame, sink: LiveSink, live: bool = False):
     source = stream_table(spark, base, "seq_reads")
-    return run_stream(source, slice_partial(sample_runs), sink, live=live)
+    return run_stream(source, slice_partial(sample_runs), sink, live=live, merge=lambda p: p.dropDuplicates(["read_id"]))
 
 
 # --- duplex pair lines: exclusion list --------------------------------------------------
@@ -169,7 +212,7 @@ def exclusion_list_from(partials: DataFrame) -> DataFrame:
 
 
 def stream_duplex_list(spark: SparkSession, base: str, sink: LiveSink, live: bool = False):
-    return run_stream(stream_table(spark, base, "duplex_pairs"), duplex_partial, sink, live=live)
+    return run_stream(stream_table(spark, base, "duplex_pairs"), duplex_partial, sink, live=live, merge=exclusion_list_from)
 
 
 # --- alignment records: bin counts -----------------------------------------------------
@@ -207,13 +250,18 @@ def bin_partial(genome_bins: Callable[[], DataFrame], bin_set: str) -> Callable[
     return partial
 
 
+def summed(partials: DataFrame) -> DataFrame:
+    """Rows that differ only in their count ``n`` as one."""
+    return partials.groupBy(*(c for c in partials.columns if c != "n")).agg(F.sum("n").alias("n"))
+
+
 def bin_counts_from(partials: DataFrame, exclusions: DataFrame, genome_bins: DataFrame, bin_set: str) -> DataFrame:
     """Current per (sample, bin) counts: partials minus duplex complements known now, zero-filled."""
     excl = exclusions.select("sample_id", F.col("read_id").alias("qname"))
     waiting = partials.where(F.col("bin_id").isNull() & F.col("rname").isNotNull()).drop("bin_id")
     late = bn.assign_bins(waiting, genome_bins, bin_set, how="inner").select("sample_id", "qname", "bin_id", "n")
     found = partials.where(F.col("bin_id").isNotNull()).select("sample_id", "qname", "bin_id", "n").unionByName(late)
-    counted = found.join(broadcast_checked(excl), ["sample_id", "qname"], "left_anti")
+    counted = found.join(broadcast_checked(excl, grows=True), ["sample_id", "qname"], "left_anti")
     counts = counted.groupBy("sample_id", "bin_id").agg(F.sum("n").cast("bigint").alias("bincount"))
     samples = partials.select("sample_id").distinct()
     totals = counts.groupBy("sample_id").agg(F.sum("bincount").alias("total_reads"))
@@ -243,7 +291,7 @@ def live_bin_counts(
     after_batch: Callable[[DataFrame, int], None] | None = None,
 ):
     source = stream_table(spark, base, "alignments")
-    return run_stream(source, bin_partial(genome_bins, bin_set), sink, live=live, after_batch=after_batch)
+    return run_stream(source, bin_partial(genome_bins, bin_set), sink, live=live, after_batch=after_batch, merge=summed)
 
 
 def last_slice_reached(batch: DataFrame, sample_runs: DataFrame) -> list[str]:
@@ -291,5 +339,5 @@ def site_frequency_from(partials: DataFrame) -> DataFrame:
 
 
 def stream_site_frequency(spark: SparkSession, base: str, sink: LiveSink, live: bool = False):
-    return run_stream(stream_table(spark, base, "mod_calls"), call_partial, sink, live=live)
+    return run_stream(stream_table(spark, base, "mod_calls"), call_partial, sink, live=live, merge=lambda p: p.distinct())
 

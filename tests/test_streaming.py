@@ -2,13 +2,18 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
+import ploidy.plans
 from ploidy.plans import genome
 from ploidy.sources.tables import Tables
 from ploidy.streaming import live as lv
-from ploidy.testing import diff_frames
+from ploidy.streaming import monitor
+from ploidy.testing import diff_frames, duckdb_frame
+
+SQL = Path(ploidy.plans.__file__).parent / "sql"
 
 
 def _split(src: str, dst_dir: str, parts: int, start: int = 0) -> None:
@@ -93,3 +98,50 @@ def test_withdrawn_gain_leaves_the_written_report(spark):
     lv.write_report(report, ["001", "1"], path)
     lv.write_report(report.where("sample_id = 'none'"), ["001"], path)
     assert [tuple(r) for r in lv.read_report(spark, path, report.schema).collect()] == [("1", 6, 8.0)]
+
+
+def _expected_states(small_dir: str) -> list[tuple]:
+    """The last slice of every run, by the batch jobs."""
+    stats = duckdb_frame((SQL / "cnv_bin_stats.sql").read_text(), small_dir).set_index("sample_id")
+    gains = duckdb_frame((SQL / "focal_report_counts.sql").read_text(), small_dir).set_index("sample_id")
+    return sorted((s, r.total_reads, r.median_bincount, gains.loc[s].n_reported) for s, r in stats.iterrows())
+
+
+def _last_states(spark, root: str) -> list[tuple]:
+    rows = monitor.read_states(spark, root).toPandas().sort_values("time_slice").groupby("sample_id").tail(1)
+    return sorted(rows[["sample_id", "total_reads", "median_bincount", "n_gains"]].itertuples(index=False, name=None))
+
+
+def test_monitor_runs_until_stopped_and_takes_up_late_pair_lines(spark, small_dir):
+    base = _live_base(small_dir, ["alignments"], parts=3)
+    os.makedirs(os.path.join(base, "duplex_pairs.parquet"))
+    root = tempfile.mkdtemp(prefix="ploidy-live-run-")
+    query = monitor.watch_runs(spark, base, root, every="1 second", max_files_per_trigger=1, merge_every=2)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert _last_states(spark, root) != _expected_states(small_dir)
+        _split(os.path.join(small_dir, "duplex_pairs.parquet"), os.path.join(base, "duplex_pairs.parquet"), 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _last_states(spark, root) == _expected_states(small_dir)
+    # the four batches are read as one merged table; a restart finds nothing new
+    assert [os.path.basename(p) for p in lv.partial_folders(spark, f"{root}/events/data")] == ["merged=0-3"]
+    monitor.watch_runs(spark, base, root, live=False)
+    assert _last_states(spark, root) == _expected_states(small_dir)
+
+
+def test_merged_partials_replace_their_batches(spark):
+    path = tempfile.mkdtemp(prefix="ploidy-partials-")
+    schema = "sample_id string, n long"
+    for batch in range(5):
+        rows = spark.createDataFrame([("001", 1), ("1", batch)], schema)
+        for _ in range(2):  # written again, as after a failure
+            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch}")
+            lv.merge_partials(spark, path, batch, rows.schema, lv.summed, every=2)
+    os.makedirs(f"{path}/merged=0-7")  # left by a failed write
+    folders = lv.partial_folders(spark, path)
+    assert [os.path.basename(f) for f in folders] == ["merged=0-3", "batch_id=4"]
+    got = lv.summed(spark.read.schema(schema).parquet(*folders))
+    assert sorted(map(tuple, got.collect())) == [("001", 5), ("1", 10)]
