@@ -81,7 +81,8 @@ def lowess_sorted(x: np.ndarray, y: np.ndarray, f: float = 2.0 / 3.0, iters: int
         sc = np.abs(res).mean()
         ar = np.abs(res)
         cmad = 6.0 * np.median(ar)
-        if cmad < 1e-7 * sc:
+        # Residuals of a perfect fit are rounding noise and say nothing about outliers.
+        if cmad < max(1e-7 * sc, 1e-12 * np.abs(y).max()):
             break
         c9, c1 = 0.999 * cmad, 0.001 * cmad
         rw = np.where(ar <= c1, 1.0, np.where(ar <= c9, (1.0 - (ar / cmad) ** 2) ** 2, 0.0))
