@@ -3,7 +3,8 @@
 Texts are dealt by hash to a fixed number of bins, so equal texts share one, and the bins are the
 atomic groups, in a fixed order. A binary search finds the smallest capacity at which filling the
 shards greedily, one after the other, takes no more shards than asked for. The cuts are then made
-within that capacity, each as near as possible to an equal share of what is left.
+within that capacity, each as near as possible to an equal share of what is left. No shard stays
+empty while there are bins for all.
 
 Everything runs in DataFrame functions. Whatever the number of rows, the search sees one number for
 every bin.
@@ -55,8 +56,8 @@ def assign(df: DataFrame, shards: int, key: str = "doc_id", text: str = "text")
     """``key``, ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot`` (from 0 within the shard) of every row.
 
     ``size`` is the text's length in UTF-8 plus 16 bytes; null texts count as empty. A bin that is
-    larger than an equal share, such as one with very many copies of a text, comes first in the order
-    and gets a shard of its own.
+    larger than an equal share of what the larger ones leave, such as one with very many copies of a
+    text, comes first in the order and gets a shard of its own.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(
@@ -79,8 +80,10 @@ def assign(df: DataFrame, shards: int, key: str = "doc_id", text: str = "text")
 
 def _cut(bins: DataFrame, shards: int) -> DataFrame:
     """``_bin``, its ``_place`` in the order and its ``shard``, for at most BINS rows of ``_bin`` and ``size``."""
-    share = F.sum("size").over(Window.partitionBy()) / shards
-    ordered = bins.withColumn("_first", F.when(F.col("size") > share, -F.col("size")).otherwise(0))
+    by_size = Window.orderBy(F.desc("size"), "_bin")
+    rest = F.sum("size").over(Window.partitionBy()) - F.sum("size").over(by_size.rowsBetween(Window.unboundedPreceding, 0)) + F.col("size")
+    ordered = bins.withColumn("_large", F.col("size") * (shards + 1 - F.row_number().over(by_size)) > rest)
+    ordered = ordered.withColumn("_first", F.when(F.col("_large"), -F.col("size")).otherwise(0))
     upto = F.sum("size").over(Window.orderBy("_first", "_bin").rowsBetween(Window.unboundedPreceding, 0))
     table = ordered.withColumn("upto", upto).agg(F.array_sort(F.collect_list(F.struct("upto", "size", "_bin"))).alias("bins"), F.sum("size").alias("total"))
     table = table.withColumn("sizes", F.col("bins.size")).withColumn("upto", F.col("bins.upto"))
@@ -95,7 +98,7 @@ def _cut(bins: DataFrame, shards: int) -> DataFrame:
         even = F.size(F.filter("middles", lambda m: m <= done + (F.col("total") - done) / (left + 1)))
         most = F.size(F.filter("upto", lambda u: u <= done + F.col("capacity")))
         least = F.size("sizes") - F.coalesce(F.try_element_at("from_right", left), F.size("sizes"))
-        return F.array_append(cuts, F.least(most, F.greatest(least, even, start)))
+        return F.array_append(cuts, F.least(most, F.greatest(least, F.least(even, F.size("sizes") - left), start + 1)))
 
     cuts = F.aggregate(F.sequence(F.lit(shards - 1), F.lit(1), F.lit(-1)), F.expr("cast(array() as array<int>)"), cut) if shards > 1 else F.expr("cast(array() as array<int>)")
     table = table.withColumn("cuts", cuts).select("cuts", F.posexplode("bins").alias("_place", "b"))

@@ -241,3 +241,12 @@ def test_pipeline_takes_odd_tables(spark, odd_dir):
 
     rows = corpus_pipeline.run(spark, odd_dir)
     assert 0 < rows.count() < spark.read.parquet(f"{odd_dir}/documents.parquet").count()
+def test_copies_with_a_third_of_all_bytes_leave_no_shard_empty(spark):
+    texts = [text_of(i, 40) for i in range(2_000)]
+    texts += [text_of(5_000, 40)] * 1_000
+    rows = shards.assign(documents(spark, texts), 12).toPandas()
+    loads = rows.groupby("shard")["size"].sum().sort_values()
+    assert len(loads) == 12 and rows[rows["doc_id"] >= 2_000]["shard"].nunique() == 1
+    assert loads.iloc[:-1].max() < 1.1 * loads.iloc[:-1].mean()
+
+
