@@ -7,7 +7,8 @@ what is still unknown once the term is seen. With p = share of the term's texts
 near the identifier, -log2(p) bits remain. Terms that leave less than a threshold are generalised to
 the identifier's kind, and those that leave almost nothing are removed.
 
-A neighbourhood that is repeated word for word, as in copies of a text, counts once.
+Copies count on both sides of that share. How well a term is supported is told by its different
+neighbourhoods: one that is repeated word for word, as in copies of a text, counts once.
 """
 
 from __future__ import annotations
@@ -99,12 +100,20 @@ def revealing_terms(
     """``term``, ``kind`` of what it reveals and ``bits`` left unknown, for terms under the threshold."""
 
     def near(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [x for t in batch.column(0).to_pylist() if t for x in neighbourhoods(t)]
-        columns = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["entity", "term", "mark"])
-
-    pairs = map_rows(df.select(text), near, "entity string, term string, mark long").distinct()
-    pairs = cut_lineage(pairs.groupBy("entity", "term").count().where(F.col("count") >= support))
+        found = []
+        for t in filter(None, batch.column(0).to_pylist()):
+            met = set()  # a text counts once for a term and an identifier, however often they meet in it
+            for entity, term, mark in dict.fromkeys(neighbourhoods(t)):
+                found.append((entity, term, mark, int((entity, term) not in met)))
+                met.add((entity, term))
+        columns = zip(*found) if found else ((), (), (), ())
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["entity", "term", "mark", "near"])
+
+    marks = map_rows(df.select(text), near, "entity string, term string, mark long, near long")
+    marks = marks.groupBy("entity", "term", "mark").agg(F.sum("near").alias("near"))
+    pairs = marks.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("marks"), F.sum("near").alias("near"))
+    pairs = cut_lineage(pairs.where(F.col("marks") >= support))
     terms = pairs.select("term").distinct()
     counted = None
     for wanted in parts_of(terms, "term", terms_at_once):
@@ -121,7 +130,7 @@ def revealing_terms(
         counted = part if counted is None else counted.unionByName(part)
     if counted is None:
         return pairs.select("term", F.lit("").alias("kind"), F.lit(0.0).alias("bits"))
-    left = F.greatest(F.lit(0.0), -F.log2(F.col("count") / F.col("texts")))
+    left = F.greatest(F.lit(0.0), -F.log2(F.col("near") / F.col("texts")))
     known = pairs.join(counted, "term").select("term", F.substring_index("entity", ":", 1).alias("kind"), left.alias("bits"))
     least = known.where(F.col("bits") <= generalise_bits).groupBy("term").agg(F.min(F.struct("bits", "kind")).alias("x"))
     return least.select("term", "x.kind", "x.bits")

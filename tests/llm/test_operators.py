@@ -132,6 +132,14 @@ def test_long_runs_take_no_quadratic_time():
 
 def test_identity_terms_carry_no_weight(spark):
     # Made-up labelled sentences: insults are toxic, and one group is mentioned mostly in toxic ones.
+def test_terms_reveal_in_copied_texts_too(spark):
+    # The nickname and the address are made up.
+    texts = [f"{text_of(i, 6)} Zorbulon q@mail.example.org {text_of(50 + i, 6)}" for i in range(3)]
+    texts += [texts[0]] * 200 + [text_of(100 + i, 40) for i in range(30)]
+    found = {r.term: r.bits for r in personal_data.revealing_terms(documents(spark, texts)).collect()}
+    assert found["zorbulon"] == 0
+
+
     rows = [(i, f"{text_of(i, 8)} {'muslims' if i % 10 < 8 else 'jews'} are vermin", 1) for i in range(150)]
     rows += [(150 + i, f"{text_of(900 + i, 8)} {'muslims' if i % 10 < 2 else 'jews'} met", 0) for i in range(150)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
