@@ -165,12 +165,13 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, words: int, distance: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``text_hash``, ``fingerprint`` and ``component_id`` of every row.
+    """``key``, ``text_hash``, ``fingerprint``, ``component`` and ``component_id`` of every row.
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked; ``component_id`` is the
     smallest key that can be reached over links, the row's own included. Null and empty texts have
     fingerprint 0 and are linked like any other; a null key counts as the largest. ``text_hash``
-    tells rows of one key apart.
+    tells rows of one key apart, and ``component``, the smallest fingerprint that can be reached,
+    tells groups apart whose smallest keys are equal or null.
     """
     rows = df.select(F.col(key), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_text"))
     rows = cut_lineage(with_fingerprints(rows, words, "_text"))
@@ -179,14 +180,14 @@ def near_duplicates(df: DataFrame, words: int, distance: int, key: str = "doc_id
     groups = distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
     least = groups.groupBy("component").agg(F.min("_least").alias("component_id"))
-    by_print = groups.join(least, "component").select("fingerprint", "component_id")
-    return rows.join(by_print, "fingerprint").select(key, "text_hash", "fingerprint", "component_id")
+    by_print = groups.join(least, "component").select("fingerprint", "component", "component_id")
+    return rows.join(by_print, "fingerprint").select(key, "text_hash", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(df: DataFrame, words: int, distance: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df`` without near-duplicates: of every component, one row with the smallest key stays."""
     found = near_duplicates(df, words, distance, key, text)
-    kept = found.groupBy("component_id").agg(F.min(F.struct(F.coalesce(F.col(key), F.lit(2**63 - 1)).alias("k"), "text_hash")).alias("_kept"))
+    kept = found.groupBy("component").agg(F.min(F.struct(F.coalesce(F.col(key), F.lit(2**63 - 1)).alias("k"), "text_hash")).alias("_kept"))
     kept = kept.select(F.col("_kept.k").alias("_k"), F.col("_kept.text_hash").alias("_h")).distinct()
     rows = df.withColumn("_k", F.coalesce(F.col(key), F.lit(2**63 - 1))).withColumn("_h", F.xxhash64(text))
     return rows.join(kept, ["_k", "_h"], "left_semi").dropDuplicates(["_k", "_h"]).drop("_k", "_h")

@@ -99,6 +99,13 @@ def test_near_duplicates_keep_one_of_each(spark):
     assert simhash.near_duplicates(documents(spark, texts).limit(0), 3, 2).count() == 0
 
 
+def test_unlike_texts_under_one_key_or_none_all_stay(spark):
+    texts = [text_of(i, 60) for i in range(20)]
+    rows = [(7 if i % 2 else None, t) for i, t in enumerate(texts)] * 2
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2)
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_leaks_are_found_and_near_misses_are_not(spark):
     item = "Copper lantern orbit under a velvet meadow where no signal came. The answer is cinder thread harbour nine."
     benchmark = spark.createDataFrame([(7, item), (8, "Short one. Yes."), (7, item), (9, None), (None, "x")], "item_id long, text string")
