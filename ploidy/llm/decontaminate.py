@@ -7,7 +7,8 @@ add up to the threshold for a passage is skipped, and the items of all others ar
 Scores are shares of the score that an item reaches against its own text.
 
 A retrieved item counts only if its question and its answer, compared as word shingles, both occur
-at the place. An item without an answer of its own has its last sentence as the answer.
+at the place. An item without an answer of its own has its last sentence as the answer, and counts
+too if it occurs as a whole: in a short sentence, one changed word leaves few shingles.
 """
 
 from __future__ import annotations
@@ -61,6 +62,7 @@ class ItemIndex:
     keys: list[int]
     questions: list[list[str]]
     answers: list[list[str]]
+    answered: list[bool]  # whether the item has an answer of its own
     numbers: dict[str, int] = field(init=False)
     weights: list[dict[int, float]] = field(init=False)
     largest: np.ndarray = field(init=False)
@@ -110,15 +112,18 @@ class ItemIndex:
         """Key, share of the question and share of the answer, for every item that ``text`` holds."""
         words, out = WORD.findall(text.lower()), []
         for item, passages in self.retrieve(words).items():
-            reach = len(self.questions[item]) + len(self.answers[item])
-            best = (0.0, 0.0)
+            question, answer = self.questions[item], self.answers[item]
+            reach = len(question) + len(answer)
+            most, best = 0.0, (0.0, 0.0)
             for passage in passages:
                 around = words[max(0, passage * CELL_WORDS - reach) : (passage + 2) * CELL_WORDS + reach]
-                shares = share_found(self.questions[item], around), share_found(self.answers[item], around)
-                best = max(best, shares, key=min)
-                if min(best) == 1:
+                shares = share_found(question, around), share_found(answer, around)
+                found = min(shares) if self.answered[item] else max(min(shares), share_found(question + answer, around))
+                if found > most:
+                    most, best = found, shares
+                if most == 1:
                     break
-            if min(best) >= SIMILARITY:
+            if most >= SIMILARITY:
                 out.append((self.keys[item], *best))
         return sorted(out)
 
@@ -138,7 +143,7 @@ def contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", item:
     for part in range(parts):
         rows = known.where(F.pmod(F.xxhash64(item, "text"), F.lit(parts)) == part).orderBy(item, "text").collect()
         split = [(WORD.findall(r["text"].lower()), WORD.findall(r["answer"].lower())) if r["answer"] else question_and_answer(r["text"]) for r in rows]
-        sent = df.sparkSession.sparkContext.broadcast(ItemIndex([r[item] for r in rows], [s[0] for s in split], [s[1] for s in split]))
+        sent = df.sparkSession.sparkContext.broadcast(ItemIndex([r[item] for r in rows], [s[0] for s in split], [s[1] for s in split], [bool(r["answer"]) for r in rows]))
 
         def search(batch: pa.RecordBatch, sent=sent) -> pa.RecordBatch:
             found = [

@@ -118,6 +118,16 @@ def test_leaks_are_found_and_near_misses_are_not(spark):
     assert none.where("size(items) > 0").count() == 0
 
 
+def test_leaks_with_a_changed_word_are_found(spark):
+    question, answer = "Copper lantern orbit under a velvet meadow where no signal came.", "The answer is cinder thread harbour nine."
+    ends = [answer.replace("nine", "ten"), f"{text_of(6, 9)}. {answer}", ""]
+    df = documents(spark, [f"{text_of(4, 300)} {question} {end} {text_of(5, 90)}" for end in ends])
+    whole = spark.createDataFrame([(7, f"{question} {answer}")], "item_id long, text string")
+    assert {r.doc_id: len(r["items"]) for r in decontaminate.contaminated(df, whole).collect()} == {0: 1, 1: 1, 2: 0}
+    parts = spark.createDataFrame([(7, question, answer)], "item_id long, text string, answer string")
+    assert {r.doc_id: len(r["items"]) for r in decontaminate.contaminated(df, parts, answer="answer").collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_identifiers_and_terms_that_reveal_them(spark):
     # All addresses and numbers are made up; 4111 1111 1111 1111 is a well-known test number.
     line = "ask a.b@mail.example.org or 192.0.2.7, 999.1.1.1, card 4111 1111 1111 1111 or 4111 1111 1111 1112, call +44 20 7946 0000"
