@@ -91,8 +91,8 @@ def train(
 ) -> tuple[float, dict[int, float]]:
     """Intercept and weight by feature, from at most ``rows`` labelled texts outside the held-out fold.
 
-    The texts are chosen by a hash of their key, the features by how well they tell the labels apart
-    (chi-squared). A key with several labels counts as toxic if one says so; rows without key or
+    The texts are chosen by a hash of their key, one for each key, the features by how well they tell
+    the labels apart (chi-squared). A key with several labels counts as toxic if one says so; rows without key or
     label are left out. Labels all of one kind give an intercept only.
     """
     known = labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull() & ~is_held_out(F.col(key)))
@@ -100,6 +100,8 @@ def train(
     # A semi join first, so that labels of documents that are no longer there take no place.
     known = known.join(df.select(key).distinct(), key, "left_semi").orderBy(F.xxhash64(key), key).limit(rows)
     sample = df.select(key, F.coalesce(text, F.lit("")).alias("_text")).join(F.broadcast(known), key)
+    # However many rows share a key, the driver gets one of them.
+    sample = sample.groupBy(key).agg(F.min(F.struct(F.xxhash64("_text"), "_text", "_toxic")).alias("_one")).select(key, "_one._text", "_one._toxic")
     lists = pa.list_(pa.list_(pa.int64()))
 
     def featured(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -170,6 +170,17 @@ def test_terms_reveal_in_copied_texts_too(spark):
     assert toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic").limit(0))[1] == {}
 
 
+def test_model_is_fitted_on_one_text_for_each_key(spark, monkeypatch):
+    # Made-up labelled sentences; many of them share a key.
+    rows = [(i if i < 100 else 1, f"{text_of(i, 8)} {'vermin' if i % 2 else 'met'}") for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    sizes, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda x, *rest: sizes.append(len(x)) or fit(x, *rest))
+    toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), labels, rows=50)
+    toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), labels.where("doc_id < 40"))
+    assert sizes[0] == 50 and sizes[1] <= 40
+
+
 def test_phrases_equal_a_plain_parse():
     samples = {"a": "abracadabra arcade", "b": "banana bandana cabana"}
     parser = language.Parser(samples)
