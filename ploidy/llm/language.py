@@ -119,12 +119,14 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 
 
 def sample_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", texts: int = SAMPLE_TEXTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, str]:
-    """Sample text of every language: the starts of ``texts`` labelled texts, chosen by a hash of their key.
+    """Sample text of every language: a passage from each of ``texts`` labelled texts, chosen by a hash of their key.
 
-    Only rows outside the held-out fold, with a language and a letter in the text, are used.
+    Another hash of the key sets where the passage of at most ``characters`` begins, so that headers
+    which many texts share don't stand for the language. Only rows outside the held-out fold, with a language and a letter in the text, are used.
     """
     rows = df.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}") & ~is_held_out(F.col(key)))
-    rows = rows.select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_order"), F.substring(text, 1, characters).alias("_text"))
+    begin = F.pmod(F.hash(key), F.greatest(F.char_length(text) - characters, F.lit(0)) + 1) + 1
+    rows = rows.select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_order"), F.substring(F.col(text), begin, F.lit(characters)).alias("_text"))
     rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_order", "_text"))
     found = rows.withColumn("_rank", rank).where(F.col("_rank") <= texts).orderBy("_lang", "_rank").collect()
     return {language: "\n".join(normalised(r["_text"]) for r in found if r["_lang"] == language) for language in {r["_lang"] for r in found}}

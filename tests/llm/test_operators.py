@@ -142,13 +142,6 @@ def test_identifiers_and_terms_that_reveal_them(spark):
     assert all(rows[i].text == t and not rows[i].spans for i, t in enumerate(ODD))
 
 
-def test_long_runs_take_no_quadratic_time():
-    for run in ("a" * 300_000, "@" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000):
-        personal_data.identifiers(run)
-
-
-def test_identity_terms_carry_no_weight(spark):
-    # Made-up labelled sentences: insults are toxic, and one group is mentioned mostly in toxic ones.
 def test_terms_reveal_in_copied_texts_too(spark):
     # The nickname and the address are made up.
     texts = [f"{text_of(i, 6)} Zorbulon q@mail.example.org {text_of(50 + i, 6)}" for i in range(3)]
@@ -157,6 +150,13 @@ def test_terms_reveal_in_copied_texts_too(spark):
     assert found["zorbulon"] == 0
 
 
+def test_long_runs_take_no_quadratic_time():
+    for run in ("a" * 300_000, "@" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000):
+        personal_data.identifiers(run)
+
+
+def test_identity_terms_carry_no_weight(spark):
+    # Made-up labelled sentences: insults are toxic, and one group is mentioned mostly in toxic ones.
     rows = [(i, f"{text_of(i, 8)} {'muslims' if i % 10 < 8 else 'jews'} are vermin", 1) for i in range(150)]
     rows += [(150 + i, f"{text_of(900 + i, 8)} {'muslims' if i % 10 < 2 else 'jews'} met", 0) for i in range(150)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -204,6 +204,12 @@ def test_languages_of_odd_texts(spark):
     assert rows == ["und", "und", "und", "en", "fr"]
 
 
+def test_samples_reach_past_a_common_header(spark):
+    rows = [(i, "notice " * 100 + "fleuve pierre " * 200, "fr") for i in range(20)]
+    sample = language.sample_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["fr"]
+    assert sample.count("fleuve") > sample.count("notice")
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(1_500, 16)) * rng.uniform(0.5, 2, (1_500, 1))
@@ -272,11 +278,6 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert shards.assign(documents(spark, texts).limit(0), 6).count() == 0
 
 
-def test_pipeline_takes_odd_tables(spark, odd_dir):
-    import corpus_pipeline
-
-    rows = corpus_pipeline.run(spark, odd_dir)
-    assert 0 < rows.count() < spark.read.parquet(f"{odd_dir}/documents.parquet").count()
 def test_copies_with_a_third_of_all_bytes_leave_no_shard_empty(spark):
     texts = [text_of(i, 40) for i in range(2_000)]
     texts += [text_of(5_000, 40)] * 1_000
@@ -286,3 +287,8 @@ def test_copies_with_a_third_of_all_bytes_leave_no_shard_empty(spark):
     assert loads.iloc[:-1].max() < 1.1 * loads.iloc[:-1].mean()
 
 
+def test_pipeline_takes_odd_tables(spark, odd_dir):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.run(spark, odd_dir)
+    assert 0 < rows.count() < spark.read.parquet(f"{odd_dir}/documents.parquet").count()
