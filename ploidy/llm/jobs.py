@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ploidy.llm import byte_bpe, decontaminate, language, neighbours, personal_data, shards, simhash, token_files, toxicity
+from ploidy.llm import byte_bpe, decontaminate, language, neighbours, personal_data, quality, shards, simhash, token_files, toxicity
 from ploidy.llm.batches import is_held_out
 from ploidy.sources.tables import fresh_work_path, read_table
 
@@ -18,6 +18,8 @@ from ploidy.sources.tables import fresh_work_path, read_table
 SHINGLE_WORDS, DISTANCE = 3, 2
 NEIGHBOURS, QUERY_EVERY = 20, 20
 SHARDS = 40
+# Score from which a text counts as good.
+GOOD_SCORE = 0.3
 RANKS, TOKENIZER, END_ID = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", 2
 
 
@@ -88,3 +90,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     found = language.identify(documents.select("doc_id", "text"), language.sample_languages(documents))
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, by a model that has not seen the held-out fold."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = quality.score_texts(documents, quality.train(documents, read_table(spark, folder, "labels")))
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
