@@ -1,6 +1,7 @@
 """Quality scores on texts made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ploidy.llm import jobs, quality
 from ploidy.llm.batches import is_held_out
@@ -26,7 +27,7 @@ def test_bad_texts_are_told_without_bad_examples(spark):
     documents, labels = corpus(spark)
     model = quality.train(documents, labels)
     assert 0.7 < model.prior < 0.9  # 1,200 of 1,500 unlabelled texts are good: 0.8
-    found = quality.score_texts(documents, model).withColumn("held_out", is_held_out(documents.doc_id))
+    found = quality.score_texts(documents, model).withColumn("held_out", is_held_out(F.col("doc_id")))
     assert found.columns == ["doc_id", "text", "score", "held_out"]
     rows = found.collect()
     assert len(rows) == 3_005 and all(0 <= r.score <= 1 for r in rows)
