@@ -108,18 +108,19 @@ class IdFile:
 def _encoder(definition: str) -> UnitEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
 
     def whole(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return UnitEncoder(whole)
+    return UnitEncoder(whole, special)
 
 
 def write_ids(df: DataFrame, path: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode ``text`` and write files of ids at ``path``, in ascending order of ``key`` over all files.
 
-    Every document ends with ``end_id``; null texts are empty and null keys, written as the smallest
+    Texts are encoded as the tokenizer does by itself, so the name of a special token in a text gives that
+    token. Every document ends with ``end_id``; null texts are empty and null keys, written as the smallest
     number, come first; rows of equal keys follow their texts. ``path`` must not exist yet.
     """
     with open(tokenizer_path, encoding="utf-8") as file:

@@ -2,8 +2,9 @@
 
 The split pattern of the byte-level vocabularies begins a new piece at every single space between
 two visible characters, so a text's ids are those of its first unit followed by those of every
-further unit with its leading space. Each worker keeps the ids of the units it has met; only new
-ones go through the tokenizer. A text with a space next to other white space is encoded whole.
+further unit with its leading space. Marks behind a word are pieces of their own as well. Arrow finds
+the different units of a batch, each worker keeps the ids of the words it has met, and only new words
+go through the tokenizer. A text with a space next to other white space is encoded whole.
 """
 
 from __future__ import annotations
@@ -11,41 +12,86 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Units remembered in one worker process, about 250 bytes each.
-REMEMBERED = 600_000
-# New units encoded in one call, separated by tabs, which are always a piece of their own.
+# Memory for the words that one worker process remembers, and what a word takes beside its characters and ids.
+REMEMBERED_BYTES, WORD_BYTES = 160_000_000, 180
+# New words encoded in one call, separated by tabs, which are always a piece of their own.
 JOINED = 32
+# Marks that are never in one piece with the word before them. An apostrophe may be.
+MARKS = ".,;:!?%&*$#)]}>\""
 
 
 class UnitEncoder:
-    """``encode_whole`` turns texts into arrays of unsigned 32-bit ids."""
+    """``encode_whole`` turns texts into arrays of unsigned 32-bit ids.
 
-    def __init__(self, encode_whole: Callable[[list[str]], list[np.ndarray]], remembered: int = REMEMBERED):
-        self.encode_whole = encode_whole
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+    ``special`` are strings that the tokenizer takes out of a text before it splits it. Texts with one
+    of them are encoded whole.
+    """
+
+    def __init__(self, encode_whole: Callable[[list[str]], list[np.ndarray]], special: tuple[str, ...] = (), remembered: int = REMEMBERED_BYTES):
+        self.encode_whole, self.special, self.remembered = encode_whole, special, remembered
+        # Words used lately, and those before them; the latter go when the former fill half the memory.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
         (self.tab,) = encode_whole(["\t"])[0].tolist()
 
-    def _learn(self, units: list[str]) -> None:
-        groups = [units[i : i + JOINED] for i in range(0, len(units), JOINED)]
-        for group, ids in zip(groups, self.encode_whole(["\t".join([" " + u for u in g]) for g in groups])):
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that have no white space at their ends and no tab."""
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        texts = [" " + "\t ".join(g) for g in groups]
+        for group, text, ids in zip(groups, texts, self.encode_whole(texts)):
             cuts = (np.flatnonzero(ids == self.tab) * 4).tolist()
             raw = ids.tobytes()
-            self.known.update(zip(group, [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)])]))
+            self.recent.update(zip(group, [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)])]))
+            self.size += len(text) + len(raw) + WORD_BYTES * len(group)
+
+    def _unit_ids(self, units: list[str]) -> list[bytes | None]:
+        """Ids of every unit with a space before it; None if it depends on what follows."""
+        if 2 * self.size > self.remembered:
+            self.recent, self.older, self.size = {}, self.recent, 0
+        found = list(map(self.recent.get, units))
+        cut = []
+        for i, unit in enumerate(units):
+            if found[i] is None and unit and unit == unit.strip() and "\t" not in unit:
+                word = unit.rstrip(MARKS)
+                cut.append((i, word if word and word[-1].isalnum() else unit))
+        words = {word for _, word in cut}.difference(self.recent)
+        again = {w: self.older[w] for w in words.intersection(self.older)}
+        self.recent.update(again)
+        self.size += (WORD_BYTES + 24) * len(again)
+        self._learn(list(words.difference(again)))
+        ends = list({units[i][len(word) :] for i, word in cut})
+        end_ids = dict(zip(ends, [x.tobytes() for x in self.encode_whole(ends)]))
+        for i, word in cut:
+            found[i] = self.recent[word] + end_ids[units[i][len(word) :]]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        rests = [t.split(" ") for t in texts]
-        heads = self.encode_whole([r.pop(0) for r in rests])
-        new = set().union(*rests).difference(self.known)
-        self._learn([u for u in new if u and not u[0].isspace() and not u[-1].isspace() and "\t" not in u])
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        offsets = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy().copy()
+        ids = self._unit_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        odd = np.array([x is None for x in ids])
+        # First units have no space before them; they get codes of their own.
+        ids += [x.tobytes() for x in self.encode_whole([t.partition(" ")[0] for t in texts])]
+        codes[offsets[:-1]] = np.arange(len(odd), len(ids))
+        odd = np.concatenate([odd, np.zeros(len(texts), bool)])
+        ids = [x or b"" for x in ids]
+        pool, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.cumsum(lengths)
+        flat = memoryview(pool[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])].tobytes())
+        edges = (4 * np.concatenate([[0], ends])[offsets]).tolist()
+        whole = np.logical_or.reduceat(odd[codes], offsets[:-1]).tolist()
         out = []
-        for text, head, rest in zip(texts, heads, rests):
-            try:
-                out.append(head.tobytes() + b"".join(map(self.known.__getitem__, rest)))
-            except KeyError:
-                out.append(self.encode_whole([text])[0].tobytes())
+        for text, start, end, is_whole in zip(texts, edges, edges[1:], whole):
+            is_whole = is_whole or any(s in text for s in self.special)
+            out.append(self.encode_whole([text])[0].tobytes() if is_whole else bytes(flat[start:end]))
         return out

@@ -54,7 +54,6 @@ def test_token_files_hold_all_documents_in_order(spark):
     path, tokenizer = tempfile.mkdtemp() + "/ids", jobs.tokenizer_file(jobs.TOKENIZER)
     token_files.write_ids(documents(spark, ODD), path, tokenizer, 2)
     plain, before = Tokenizer.from_file(tokenizer), 0
-    plain.encode_special_tokens = True
     every = []
     for r in sorted(token_files.read_documents(spark, path).collect()):
         ids = [*plain.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids, 2]
