@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ploidy.functions.exprs import FLAG_SECONDARY, FLAG_SUPPLEMENTARY, FLAG_UNMAPPED, has_flag, second_field
 from ploidy.operators.bins import assign_bins, bins_of_set
-from ploidy.operators.joins import broadcast_checked, exact_median, interval_join, memo_scalar
+from ploidy.operators.joins import anti_join, broadcast_checked, exact_median, interval_join, memo_scalar
 from ploidy.sources.tables import cut_lineage
 
 MIN_SCORE = 120
@@ -37,8 +37,7 @@ def excluded_pair_ids(duplex_pairs: DataFrame) -> DataFrame:
 def anti_duplex(records: DataFrame, duplex_pairs: DataFrame) -> DataFrame:
     """Drop records whose read is the complement of a duplex pair of the same sample."""
     ids = excluded_pair_ids(duplex_pairs).select("sample_id", F.col("read_id").alias("qname"))
-    kept = records.join(broadcast_checked(ids, grows=True), ["sample_id", "qname"], "left_anti")
-    return kept.select(*records.columns)
+    return anti_join(records, ids, ["sample_id", "qname"])
 
 
 def used_records(

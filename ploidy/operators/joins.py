@@ -13,11 +13,15 @@ shuffle otherwise.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ploidy.sources.tables import cut_lineage
+
 # Row bound under which a dimension table is broadcast; above it the join shuffles.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -64,6 +68,56 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, grows:
     return F.broadcast(df) if count <= max_rows else df
 
 
+# A filter block has 2**15 bits, of which every key sets four. There are 16 bits for every key, up to the
+# most blocks, 128 MB. These clear nine of ten other rows for a hundred million keys.
+FILTER_BITS, BITS_PER_KEY, MAX_FILTER_BLOCKS = 1 << 15, 16, 1 << 14
+
+
+def _filter_block(keys: list[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
+
+
+def _filter_positions(keys: list[str]) -> list[Column]:
+    mixed = F.xxhash64(*keys, F.lit("position"))
+    return [F.shiftrightunsigned(mixed, 15 * i).bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int") for i in range(4)]
+
+
+def bloom_blocks(ids: DataFrame, keys: list[str], blocks: int) -> DataFrame:
+    """A Bloom filter of the keys in ``ids``: one row (``_block``, ``_words``) for each of at most ``blocks`` blocks.
+
+    ``_words`` holds a block's bits as 1,024 numbers of 32 bits.
+    """
+    bits = ids.select(_filter_block(keys, blocks).alias("_block"), F.explode(F.array(*_filter_positions(keys))).alias("_bit"))
+    maps = bits.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    words = F.transform(F.sequence(F.lit(1), F.lit(FILTER_BITS // 8), F.lit(4)), lambda at: F.conv(F.hex(F.substring("_map", at, F.lit(4))), 16, 10).cast("long"))
+    return maps.select("_block", words.alias("_words"))
+
+
+def _has_bit(position: Column) -> Column:
+    """Whether the bit is set. The bitmap's bytes lie in a word from the highest down, their bits from the lowest up."""
+    shift = 24 - 8 * F.floor(position % 32 / 8) + position % 8
+    return F.getbit(F.get("_words", F.floor(position / 32).cast("int")), shift.cast("int")) == 1
+
+
+def anti_join(rows: DataFrame, ids: DataFrame, keys: list[str], max_rows: int | None = None) -> DataFrame:
+    """``rows`` whose ``keys`` aren't in ``ids``, which grows with the data.
+
+    Up to ``max_rows`` ids are broadcast. Beyond that a Bloom filter of them is, and only rows that it
+    can't clear are shuffled to meet the ids. The rows are then read once for each of the two kinds.
+    """
+    ids = ids.select(*keys)
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if ids.limit(max_rows + 1).count() <= max_rows:
+        return rows.join(F.broadcast(ids), keys, "left_anti").select(*rows.columns)
+    blocks = min(MAX_FILTER_BLOCKS, ids.count() * BITS_PER_KEY // FILTER_BITS + 1)
+    bloom = cut_lineage(bloom_blocks(ids, keys, blocks))
+    looked_up = rows.withColumn("_block", _filter_block(keys, blocks)).join(F.broadcast(bloom), "_block", "left")
+    # A row without a block has no bits, so the condition is null: no id can be equal.
+    hit = F.coalesce(reduce(and_, map(_has_bit, _filter_positions(keys))), F.lit(False))
+    cleared = looked_up.where(~hit).select(*rows.columns)
+    return cleared.unionByName(looked_up.where(hit).select(*rows.columns).join(ids, keys, "left_anti").select(*rows.columns))
+
+
 def pick_tile(intervals: DataFrame, start: str, end: str) -> int:
     """Tile width: the power of two nearest the median interval width (at least 1 kb)."""
     row = memo_scalar(

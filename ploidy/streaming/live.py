@@ -34,7 +34,7 @@ from ploidy.operators import bins as bn
 from ploidy.operators import focal as fc
 from ploidy.operators import methylation as me
 from ploidy.operators import reads as rd
-from ploidy.operators.joins import broadcast_checked, memo_scalar
+from ploidy.operators.joins import anti_join, memo_scalar
 from ploidy.sources.tables import STREAM_SCHEMAS, table_path
 
 LIVE_TRIGGER = "30 seconds"
@@ -261,7 +261,7 @@ def bin_counts_from(partials: DataFrame, exclusions: DataFrame, genome_bins: Dat
     waiting = partials.where(F.col("bin_id").isNull() & F.col("rname").isNotNull()).drop("bin_id")
     late = bn.assign_bins(waiting, genome_bins, bin_set, how="inner").select("sample_id", "qname", "bin_id", "n")
     found = partials.where(F.col("bin_id").isNotNull()).select("sample_id", "qname", "bin_id", "n").unionByName(late)
-    counted = found.join(broadcast_checked(excl, grows=True), ["sample_id", "qname"], "left_anti")
+    counted = anti_join(found, excl, ["sample_id", "qname"])
     counts = counted.groupBy("sample_id", "bin_id").agg(F.sum("n").cast("bigint").alias("bincount"))
     samples = partials.select("sample_id").distinct()
     totals = counts.groupBy("sample_id").agg(F.sum("bincount").alias("total_reads"))
