@@ -1,8 +1,8 @@
 """Per-group NumPy helpers for copy-number segmentation.
 
 * ``smooth_outliers``: pull single-bin outliers back toward their neighbourhood.
-* ``cbs``: circular binary segmentation with a permutation test (Olshen et al. 2004),
-  permutations evaluated in blocks with early stopping once significance is out of reach.
+* ``cbs``: circular binary segmentation with a permutation test (Olshen et al. 2004), which for long
+  inputs is left to short arcs, so time and memory grow little faster than the number of bins.
 * ``merge_short`` and ``sd_undo``: the two iterative segment-merging passes.
 
 Each call sees one sample (or one arm of one sample), so inputs are bounded by the
@@ -12,10 +12,13 @@ size of the bin set, never by the number of reads.
 from __future__ import annotations
 
 import zlib
+from math import erf, pi, sqrt
 
 import numpy as np
 
 MAD_SCALE = 1.4826
+# From so many points on, arcs of more than SHORT_ARC points are judged by the tail approximation.
+LONG_INPUT, SHORT_ARC = 200, 25
 
 
 def robust_noise(values: np.ndarray) -> float:
@@ -74,33 +77,101 @@ def _max_arc_stat(c: np.ndarray, min_width: int) -> tuple[np.ndarray, np.ndarray
     return stat[np.arange(m), best], i_idx[best], j_idx[best]
 
 
+def _arc_scale(k: np.ndarray, n: int) -> np.ndarray:
+    """Turns the sum over an arc of ``k`` of ``n`` centred points into units of their standard deviation."""
+    return np.sqrt(n / (k * (n - k)).astype(float))
+
+
+def best_arc(c: np.ndarray, min_width: int) -> tuple[float, int, int]:
+    """What ``_max_arc_stat`` finds for one row of cumulative sums, without a list of all arcs.
+
+    Cut points are put into blocks of about the square root of their number. The lowest and highest sums
+    of two blocks bound every arc between them, so pairs of blocks are looked at from the highest bound
+    down, until no bound is above the best arc found.
+    """
+    n = len(c) - 1
+    size = max(16, int(np.sqrt(n)))
+    first = np.arange(0, n + 1, size)
+    last = np.minimum(first + size, n + 1) - 1
+    low, high = np.minimum.reduceat(c, first), np.maximum.reduceat(c, first)
+    a, b = np.triu_indices(len(first))
+    gap = np.maximum(high[b] - low[a], high[a] - low[b])
+    shortest, longest = np.maximum(first[b] - last[a], min_width), np.minimum(last[b] - first[a], n - min_width)
+    # The scale is largest at one of the ends.
+    possible = np.flatnonzero(shortest <= longest)
+    bound = gap[possible] * np.maximum(_arc_scale(shortest[possible], n), _arc_scale(longest[possible], n))
+    best = (0.0, 0, 0)
+    for at in np.argsort(-bound, kind="stable"):
+        if bound[at] <= best[0]:
+            break
+        i = np.arange(first[a[possible[at]]], last[a[possible[at]]] + 1)[:, None]
+        j = np.arange(first[b[possible[at]]], last[b[possible[at]]] + 1)[None]
+        k = j - i
+        fits = (k >= min_width) & (n - k >= min_width) & ((i == 0) | (i >= min_width)) & ((j == n) | (n - j >= min_width))
+        stat = np.where(fits, np.abs(c[j] - c[i]) * _arc_scale(np.where(fits, k, 1), n), 0.0)
+        top = int(stat.argmax())
+        if stat.flat[top] > best[0]:
+            best = float(stat.flat[top]), int(i[top // stat.shape[1], 0]), int(j[0, top % stat.shape[1]])
+    return best
+
+
+def long_arc_tail(stat: float, n: int, shortest: int, points: int = 200) -> float:
+    """Chance that noise alone gives a statistic of ``stat`` on any arc that is, like its complement, ``shortest`` or longer.
+
+    Siegmund's approximation for the maximum of a Brownian bridge's increments (Venkatraman and Olshen 2007).
+    """
+    edge = shortest / n
+    t = edge + (np.arange(points) + 0.5) * (1 - 2 * edge) / points
+    x = stat / np.sqrt(n * t * (1 - t)) / 2
+    below = np.array([0.5 * (1 + erf(v / sqrt(2))) for v in x])
+    density = lambda v: np.exp(-v * v / 2) / sqrt(2 * pi)
+    overshoot = (below - 0.5) / x / (x * below + density(x))
+    return float(0.5 * stat**3 * density(stat) * np.mean(overshoot**2 / (t * t * (1 - t))) * (1 - 2 * edge))
+
+
+def _short_arc_max(rows: np.ndarray, min_width: int) -> np.ndarray:
+    """Largest statistic per row of centred points over arcs on the circle of at most ``SHORT_ARC`` points."""
+    n = rows.shape[1]
+    c = np.cumsum(np.concatenate([np.zeros((len(rows), 1)), rows, rows[:, :SHORT_ARC]], axis=1), axis=1)
+    return np.max([np.abs(c[:, k : n + k] - c[:, :n]).max(axis=1) * _arc_scale(np.array(k), n) for k in range(min_width, SHORT_ARC + 1)], axis=0)
+
+
 def _find_change(x: np.ndarray, alpha: float, nperm: int, min_width: int, rng: np.random.Generator):
+    """The arc that differs most from the rest, if permutations say that noise alone hardly ever gives one like it.
+
+    For long inputs only short arcs are permuted; the tail approximation covers the others.
+    """
     n = len(x)
     if n < 2 * min_width:
         return None
     xc = x - x.mean()
     if np.allclose(xc, 0):
         return None
-    c = np.concatenate([[0.0], np.cumsum(xc)])[None, :]
-    obs, bi, bj = _max_arc_stat(c, min_width)
-    obs = obs[0]
+    c = np.concatenate([[0.0], np.cumsum(xc)])
+    long = n >= LONG_INPUT
+    obs, i, j = best_arc(c, min_width) if long else (v[0] for v in _max_arc_stat(c[None, :], min_width))
     if obs <= 0:
         return None
+    if long:
+        noise = max(float(xc @ xc) - obs * obs, 1e-300) / (n - 2)
+        alpha -= long_arc_tail(obs / sqrt(noise), n, SHORT_ARC + 1)
+        if alpha < 0:
+            return None
     limit = int(np.floor(alpha * nperm))
     exceed, done = 0, 0
-    block = max(1, min(nperm, max(10, 2_000_000 // max(1, (n + 1) ** 2))))
+    block = max(1, min(nperm, 2_000_000 // n if long else max(10, 2_000_000 // (n + 1) ** 2)))
     while done < nperm:
         m = min(block, nperm - done)
         perms = rng.permuted(np.broadcast_to(xc, (m, n)), axis=1)
-        cp = np.concatenate([np.zeros((m, 1)), np.cumsum(perms, axis=1)], axis=1)
-        stat, _, _ = _max_arc_stat(cp, min_width)
+        if long:
+            stat = _short_arc_max(perms, min_width)
+        else:
+            stat, _, _ = _max_arc_stat(np.concatenate([np.zeros((m, 1)), np.cumsum(perms, axis=1)], axis=1), min_width)
         exceed += int((stat >= obs - 1e-12).sum())
         done += m
         if exceed > limit:
             return None
-    if exceed / nperm <= alpha:
-        return int(bi[0]), int(bj[0])
-    return None
+    return int(i), int(j)
 
 
 def cbs(x: np.ndarray, alpha: float = 0.02, nperm: int = 1000, min_width: int = 2, seed: int = 25) -> list[tuple[int, int]]:

@@ -181,20 +181,10 @@ def focal_runs(numbered: DataFrame, threshold: float = FOCAL_THRESHOLD, min_run:
 
 
 def adjacency_veto(runs: DataFrame) -> DataFrame:
-    """Per (sample, chromosome) with hits: hit count and whether two hits touch (start = other stop)."""
-    a = runs.select("sample_id", "chromosome", "bin_id", "start")
-    b = runs.select("sample_id", "chromosome", F.col("stop").alias("start"), F.col("bin_id").alias("_other"))
-    touching = (
-        a.join(b, ["sample_id", "chromosome", "start"])
-        .where(F.col("bin_id") != F.col("_other"))
-        .select("sample_id", "chromosome")
-        .distinct()
-        .withColumn("kept", F.lit(True))
-    )
-    counts = runs.groupBy("sample_id", "chromosome").agg(F.count(F.lit(1)).alias("n_hits"))
-    return counts.join(touching, ["sample_id", "chromosome"], "left").select(
-        "sample_id", "chromosome", "n_hits", F.coalesce("kept", F.lit(False)).alias("kept")
-    )
+    """Per (sample, chromosome) with hits: hit count and whether two hits touch (start = stop of the one before)."""
+    before = F.lag("stop").over(Window.partitionBy("sample_id", "chromosome").orderBy("start", "stop"))
+    touching = runs.withColumn("_touches", F.coalesce(before == F.col("start"), F.lit(False)))
+    return touching.groupBy("sample_id", "chromosome").agg(F.count(F.lit(1)).alias("n_hits"), F.max("_touches").alias("kept"))
 
 
 def focal_flanks(
