@@ -93,25 +93,26 @@ def bin_count_grid(
     return fill_grid(alignments.select("sample_id").distinct(), counts, genome_bins, bin_set)
 
 
-def slice_count_grid(used: DataFrame, slices: DataFrame, genome_bins: DataFrame, bin_set: str = "5k", times: str | None = None) -> DataFrame:
+def slice_count_grid(counts: DataFrame, slices: DataFrame, genome_bins: DataFrame, bin_set: str = "5k") -> DataFrame:
     """The grid of ``bin_count_grid`` as it stood after each time slice of a sample.
 
-    ``used`` holds the records that count, each as often as its column ``times`` says (without one:
-    once), ``slices`` the distinct (sample_id, time_slice) pairs. In
-    the result ``sample_id`` is a struct of both and stands for all records up to that slice, so the
-    count, statistics and focal operators take it as if every state of a run were a sample. Records
-    are counted by slice first; only these counts are repeated for later slices.
+    ``counts`` says how many records ``n`` of a (sample_id, time_slice) lie in a ``bin_id``, see
+    :func:`slice_counts`; ``slices`` holds the distinct (sample_id, time_slice) pairs. In the result
+    ``sample_id`` is a struct of both and stands for all records up to that slice, so the count,
+    statistics and focal operators take it as if every state of a run were a sample.
     """
-    assigned = assign_bins(used, genome_bins, bin_set, how="left")
-    counts = assigned.groupBy("sample_id", "time_slice", F.coalesce("bin_id", F.lit(UNBINNED_KEY)).alias("bin_id")).agg(
-        (F.sum(times) if times else F.count(F.lit(1))).alias("n")
-    )
     later = slices.select("sample_id", F.col("time_slice").alias("_until"))
     state = F.struct("sample_id", F.col("_until").alias("time_slice")).alias("sample_id")
     summed = counts.join(later, "sample_id").where(F.col("time_slice") <= F.col("_until")).groupBy(state, "bin_id").agg(F.sum("n").alias("bincount"))
     return fill_grid(slices.select(F.struct("sample_id", "time_slice").alias("sample_id")), summed, genome_bins, bin_set)
 
 
+def slice_counts(used: DataFrame, genome_bins: DataFrame, bin_set: str) -> DataFrame:
+    """Records that count, by sample, time slice and bin."""
+    assigned = assign_bins(used, genome_bins, bin_set, how="left")
+    return assigned.groupBy("sample_id", "time_slice", F.coalesce("bin_id", F.lit(UNBINNED_KEY)).alias("bin_id")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def fill_grid(samples: DataFrame, counts: DataFrame, genome_bins: DataFrame, bin_set: str) -> DataFrame:
     """Every bin of every sample with its count (0 if it has none) and the sample's totals."""
     binned = F.col("bin_id") != UNBINNED_KEY

@@ -122,7 +122,7 @@ def gain_first_slice(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     slices = cut_lineage(t.alignments.select("sample_id", "time_slice").where(F.col("time_slice").isNotNull()).distinct())
     used = al.used_records(t.alignments, t.duplex_pairs)
-    grid = al.slice_count_grid(used, slices, t.genome_bins, FOCAL_BIN_SET)
+    grid = al.slice_count_grid(al.slice_counts(used, t.genome_bins, FOCAL_BIN_SET), slices, t.genome_bins, FOCAL_BIN_SET)
     reports = fc.focal_report(al.counts_from_grid(grid, t.genome_bins, FOCAL_BIN_SET), t.control_profile, t.gene_catalog)
     return fc.gain_slices(reports, slices)
 

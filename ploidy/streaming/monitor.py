@@ -1,35 +1,40 @@
 """Watching runs while they last: counted records, bin depth and focal gains after every time slice.
 
-Alignment records and duplex pair lines come in through one stream, so a pair line that arrives late
-refreshes its run just as new records do. A batch refreshes only the runs it has rows of, and what is
-written for a run is replaced as a whole, so gains that have vanished don't stay behind.
+Alignment records and duplex pair lines come in through one stream with two kinds of state, both in the
+state store that the stream's checkpoint keeps:
+
+* for every read, the bins of its records, so that a pair line can take back what was counted before
+  it came, and records that come after it are never counted;
+* for every run, the number of records by time slice and bin.
+
+A batch therefore does work for its new rows and for the bins of the runs they belong to, however long
+the runs have lasted. What is written for a run is replaced as a whole, so gains that have vanished
+don't stay behind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ploidy.functions.exprs import second_field
 from ploidy.operators import alignments as al
 from ploidy.operators import focal as fc
-from ploidy.operators.joins import broadcast_checked
-from ploidy.sources.tables import Tables
+from ploidy.operators.joins import interval_join
+from ploidy.session import ship_package
+from ploidy.sources.tables import Tables, cut_lineage
 from ploidy.streaming import live as lv
 
 DEPTH_BINS, GAIN_BINS = "5k", "50k"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-EVENT_PARTIAL = T.StructType(
-    [
-        T.StructField("sample_id", T.StringType()),
-        T.StructField("time_slice", T.IntegerType()),
-        T.StructField("qname", T.StringType()),
-        T.StructField("rname", T.StringType()),
-        T.StructField("pos0", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
 STATE = T.StructType(
     [
         T.StructField("sample_id", T.StringType()),
@@ -41,73 +46,145 @@ STATE = T.StructType(
 )
 
 
-def run_events(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alignment records and pair lines as one stream."""
+def run_events(spark: SparkSession, base: str, genome_bins: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records and pair lines as one stream of (sample_id, qname, time_slice, bin_id, is_pair).
+
+    A record that passes the filter has a row for its bin of either set; any other has one without a
+    bin, which still says that the time slice exists. Pair lines name the complement.
+    """
     records = lv.stream_table(spark, base, "alignments", max_files_per_trigger)
-    pairs = lv.stream_table(spark, base, "duplex_pairs", max_files_per_trigger).select("sample_id", "pair_line")
-    return records.select("sample_id", "time_slice", "qname", "rname", "pos", "mapq", "aln_score").unionByName(pairs, allowMissingColumns=True)
-
-
-def event_partial(batch: DataFrame) -> DataFrame:
-    """Records that pass the filter, by place; of others, that the slice exists; and of pair lines the
-    complement's id, without a slice."""
-    is_pair, passes = F.col("pair_line").isNotNull(), al.passes_filter()
-    rows = batch.select(
-        "sample_id",
-        "time_slice",
-        F.when(is_pair, second_field("pair_line")).when(passes, F.col("qname")).alias("qname"),
-        F.when(passes, F.col("rname")).alias("rname"),
-        F.when(passes, F.col("pos").cast("bigint") - 1).alias("pos0"),
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    return lv.summed(rows)
-
-
-def states_from(events: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    place = F.when(al.passes_filter(), F.col("pos") - 1)
+    records = records.select("sample_id", "qname", "time_slice", "rname", place.alias("pos0"))
+    bins = genome_bins.where(F.col("bin_set").isin(DEPTH_BINS, GAIN_BINS)).select("bin_id", F.col("chrom").alias("_chrom"), F.col("start").alias("_start"), F.col("end").alias("_end"))
+    binned = interval_join(records, bins, ["rname"], ["_chrom"], "pos0", "_start", "_end", how="left")
+    pairs = lv.stream_table(spark, base, "duplex_pairs", max_files_per_trigger).select("sample_id", second_field("pair_line").alias("qname"), F.lit(True).alias("is_pair"))
+    return binned.select("sample_id", "qname", "time_slice", "bin_id").unionByName(pairs.where(F.col("qname").isNotNull()), allowMissingColumns=True)
+
+
+class ReadBins(StatefulProcessor):
+    """Changes of the counts (time_slice, bin_id, n) that the new rows of one read make."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("read", "is_complement boolean, slices array<int>, bins array<long>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        sample, _ = key
+        new, slices, is_pair = [], set(), False
+        for r in rows:
+            if r.is_pair:
+                is_pair = True
+            else:
+                slices.add(r.time_slice)
+                if r.bin_id is not None:
+                    new.append((r.time_slice, r.bin_id))
+        for time_slice in slices:
+            yield Row(sample_id=sample, time_slice=time_slice, bin_id=None, n=0)
+        if not new and not is_pair:
+            return
+        was_complement, old_slices, old_bins = self.seen.get() or (False, [], [])
+        if was_complement:
+            return
+        if is_pair:
+            self.seen.update((True, [], []))
+            changes, sign = Counter(zip(old_slices, old_bins)), -1
+        else:
+            self.seen.update((False, [*old_slices, *(s for s, _ in new)], [*old_bins, *(b for _, b in new)]))
+            changes, sign = Counter(new), 1
+        for (time_slice, bin_id), n in changes.items():
+            yield Row(sample_id=sample, time_slice=time_slice, bin_id=bin_id, n=sign * n)
+
+    def close(self) -> None:
+        pass
+
+
+class RunCounts(StatefulProcessor):
+    """All counts of a run that has changed, one row for each of its time slices."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.slices = handle.getMapState("slices", "time_slice int", "bins binary, counts binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        changes: dict[int, Counter] = {}
+        for r in rows:
+            changed = changes.setdefault(r.time_slice, Counter())
+            if r.bin_id is not None:
+                changed[r.bin_id] += r.n
+        held = {k[0]: v for k, v in self.slices.iterator()}
+        for time_slice, changed in changes.items():
+            if any(changed.values()) or time_slice not in held:
+                bins, counts = held.get(time_slice, (b"", b""))
+                total = Counter(dict(zip(np.frombuffer(bins, "<i8").tolist(), np.frombuffer(counts, "<i8").tolist())))
+                total.update(changed)
+                left = {b: n for b, n in total.items() if n}
+                held[time_slice] = np.array(list(left), "<i8").tobytes(), np.array(list(left.values()), "<i8").tobytes()
+                self.slices.updateValue((time_slice,), held[time_slice])
+        for time_slice, (bins, counts) in held.items():
+            yield Row(sample_id=key[0], time_slice=time_slice, bins=np.frombuffer(bins, "<i8").tolist(), counts=np.frombuffer(counts, "<i8").tolist())
+
+    def close(self) -> None:
+        pass
+
+
+def run_counts(events: DataFrame) -> DataFrame:
+    """Stream of all counts (sample_id, time_slice, bins, counts) of the runs that a batch has rows of."""
+    changes = events.groupBy("sample_id", "qname").transformWithState(ReadBins(), "sample_id string, time_slice int, bin_id long, n long", "Append", "None")
+    return changes.groupBy("sample_id").transformWithState(RunCounts(), "sample_id string, time_slice int, bins array<long>, counts array<long>", "Append", "None")
+
+
+def states_from(found: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Total records and median bin count after each slice of a run, and the focal report after each.
 
     Both have a struct of sample and slice as ``sample_id``.
     """
-    sliced = F.col("time_slice").isNotNull()
-    slices = events.where(sliced).select("sample_id", "time_slice").distinct()
-    complements = events.where(~sliced & F.col("qname").isNotNull()).select("sample_id", "qname").distinct()
-    used = events.where(sliced & F.col("rname").isNotNull()).join(broadcast_checked(complements, grows=True), ["sample_id", "qname"], "left_anti")
+    slices = found.select("sample_id", "time_slice")
+    counts = found.select("sample_id", "time_slice", F.explode(F.arrays_zip("bins", "counts")).alias("_c")).select("sample_id", "time_slice", F.col("_c.bins").alias("bin_id"), F.col("_c.counts").alias("n"))
     bins = tables.genome_bins
-    depth = al.stats_from_grid(al.slice_count_grid(used, slices, bins, DEPTH_BINS, "n"), bins, DEPTH_BINS)
-    counts = al.counts_from_grid(al.slice_count_grid(used, slices, bins, GAIN_BINS, "n"), bins, GAIN_BINS)
-    return depth.select("sample_id", "total_reads", "median_bincount"), fc.focal_report(counts, tables.control_profile, tables.gene_catalog)
+
+    def grid(bin_set: str) -> DataFrame:
+        own = counts.join(F.broadcast(bins.where(F.col("bin_set") == bin_set).select("bin_id")), "bin_id", "left_semi")
+        return al.slice_count_grid(own, slices, bins, bin_set)
+
+    depth = al.stats_from_grid(grid(DEPTH_BINS), bins, DEPTH_BINS).select("sample_id", "total_reads", "median_bincount")
+    return depth, fc.focal_report(al.counts_from_grid(grid(GAIN_BINS), bins, GAIN_BINS), tables.control_profile, tables.gene_catalog)
 
 
-def watch_runs(
-    spark: SparkSession, base: str, root: str, live: bool = True, every: str = lv.LIVE_TRIGGER, max_files_per_trigger: int | None = None, merge_every: int = lv.MERGE_EVERY
-):
+def watch_runs(spark: SparkSession, base: str, root: str, live: bool = True, every: str = lv.LIVE_TRIGGER, max_files_per_trigger: int | None = None):
     """Keep ``root/states`` and ``root/report`` current for every run that has new records or pair lines.
 
     ``states`` has a row for every slice of a run, ``report`` its focal gains after the latest slice;
     read them with :func:`read_states` and ``live.read_report``. The query runs until it is stopped,
     or with ``live=False`` until all data are in. Started again with the same ``root``, it goes on
-    where it stopped.
+    where it stopped. Bins are taken as they are when the query starts.
     """
-    sink, tables = lv.LiveSink.under(root, "events"), Tables(spark, base)
+    ship_package(spark)
+    tables = Tables(spark, base)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        changed = [r["sample_id"] for r in batch.select("sample_id").distinct().collect()]  # runs, not reads
+        found = cut_lineage(batch)  # read several times, while the state changes once
+        changed = [r["sample_id"] for r in found.select("sample_id").distinct().collect()]  # runs, not reads
         if not changed:
             return
-        events = lv.read_partials(spark, sink, EVENT_PARTIAL).where(F.col("sample_id").isin(changed))
-        depth, reports = states_from(events, tables)
-        reports = reports.persist()  # a few rows for every gain; written twice
+        depth, reports = states_from(found, tables)
+        reports = cut_lineage(reports)
         gains = fc.report_counts(reports, depth).withColumnRenamed("n_reported", "n_gains")
         states = depth.join(gains, "sample_id").select("sample_id.*", "total_reads", "median_bincount", "n_gains")
         lv.write_report(states, changed, f"{root}/states")
-        latest = events.groupBy("sample_id").agg(F.max("time_slice").alias("time_slice"))
+        latest = found.groupBy("sample_id").agg(F.max("time_slice").alias("time_slice"))
         current = reports.withColumn("time_slice", F.col("sample_id.time_slice")).withColumn("sample_id", F.col("sample_id.sample_id"))
         lv.write_report(current.join(latest, ["sample_id", "time_slice"]), changed, f"{root}/report")
-        reports.unpersist()
 
-    return lv.run_stream(
-        run_events(spark, base, max_files_per_trigger), event_partial, sink, live, after_batch=refresh, merge=lv.summed, every=every, merge_every=merge_every
-    )
+    # Keyed state of this kind needs the RocksDB store; other streams of the session keep theirs.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        counts = run_counts(run_events(spark, base, tables.genome_bins, max_files_per_trigger))
+        writer = counts.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{root}/checkpoint")
+        query = (writer.trigger(processingTime=every) if live else writer.trigger(availableNow=True)).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    if not live:
+        query.awaitTermination()
+    return query
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:

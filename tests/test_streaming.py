@@ -116,7 +116,7 @@ def test_monitor_runs_until_stopped_and_takes_up_late_pair_lines(spark, small_di
     base = _live_base(small_dir, ["alignments"], parts=3)
     os.makedirs(os.path.join(base, "duplex_pairs.parquet"))
     root = tempfile.mkdtemp(prefix="ploidy-live-run-")
-    query = monitor.watch_runs(spark, base, root, every="1 second", max_files_per_trigger=1, merge_every=2)
+    query = monitor.watch_runs(spark, base, root, every="1 second", max_files_per_trigger=1)
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -126,10 +126,11 @@ def test_monitor_runs_until_stopped_and_takes_up_late_pair_lines(spark, small_di
     finally:
         query.stop()
     assert _last_states(spark, root) == _expected_states(small_dir)
-    # the four batches are read as one merged table; a restart finds nothing new
-    assert [os.path.basename(p) for p in lv.partial_folders(spark, f"{root}/events/data")] == ["merged=0-3"]
+    # records that arrive while nobody watches are taken up after a restart, those of known complements are not counted
+    _split(os.path.join(small_dir, "alignments.parquet"), os.path.join(base, "alignments.parquet"), 1, start=10)
     monitor.watch_runs(spark, base, root, live=False)
-    assert _last_states(spark, root) == _expected_states(small_dir)
+    twice = {s: total for s, total, *_ in _last_states(spark, root)}
+    assert twice == {s: 2 * total for s, total, *_ in _expected_states(small_dir)}
 
 
 def test_merged_partials_replace_their_batches(spark):
