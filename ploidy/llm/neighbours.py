@@ -2,16 +2,19 @@
 
 Vectors are dealt by hash to shards of bounded size. A shard's index is a hierarchy of graphs: all
 vectors form the lowest layer, and every layer above keeps about one in ``LINKS`` of them. A vector
-is linked to near ones that aren't nearer to one another than to it, so links lead in all
-directions. The links are kept as flat arrays, one row for each vector, and a search follows them
-from the top layer down for many queries at once. The best of every shard are merged at the end.
+has two kinds of links. One leads to vectors of near direction that aren't nearer to one another than
+to it, so a search can get everywhere. The other leads to the vectors with the largest inner product,
+which may be long ones of another direction. The links are kept as flat arrays, one row for each
+vector, and a search follows them from the top layer down for many queries at once. The best of every
+shard are merged at the end. Equal vectors share one place in the graph.
 
-For vectors of unequal length one more component makes all lengths in a shard the same, which turns
-the largest inner product into the smallest distance. Equal vectors share one place in the graph.
+Every shard is read by one task, which keeps it and lets the queries stream by.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +23,11 @@ from pyspark.sql import functions as F
 from ploidy.session import ship_package
 from ploidy.sources.tables import cut_lineage
 
-# Vectors in a shard, and queries searched together.
-SHARD_VECTORS, QUERY_BLOCK = 8_192, 2_048
-# Links of a vector in an upper layer; the lowest has twice as many.
+# Vectors in a shard.
+SHARD_VECTORS = 8_192
+# Links that a vector chooses by direction, and as many by inner product; links by direction lead both ways.
 LINKS = 16
+WIDTH = 3 * LINKS
 # Near vectors that links are chosen from, and candidates kept by a search.
 CHOICES, BEAM = 48, 128
 
@@ -40,8 +44,8 @@ def _nearest(x: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def layer_links(x: np.ndarray, links: int) -> np.ndarray:
-    """Links within one layer, ``2 * links`` for each row of ``x``, filled up with -1."""
+def direction_links(x: np.ndarray, links: int) -> np.ndarray:
+    """Links between rows of near direction, ``2 * links`` for each row of the unit vectors ``x``, filled up with -1."""
     out = np.full((len(x), 2 * links), -1, np.int32)
     if len(x) < 2:
         return out
@@ -67,13 +71,21 @@ def layer_links(x: np.ndarray, links: int) -> np.ndarray:
     return out
 
 
+def layer_links(x: np.ndarray) -> np.ndarray:
+    """Links of both kinds within one layer, ``WIDTH`` for each row of ``x``, filled up with -1."""
+    lengths = np.sqrt(np.einsum("nd,nd->n", x, x))
+    out = np.full((len(x), WIDTH), -1, np.int32)
+    out[:, : 2 * LINKS] = direction_links(x / np.maximum(lengths, 1e-30)[:, None], LINKS)
+    if len(x) > 1:
+        largest = _nearest(x, min(LINKS, len(x) - 1))
+        out[:, 2 * LINKS : 2 * LINKS + largest.shape[1]] = largest
+    return out
+
+
 def _prepared(vectors: np.ndarray) -> np.ndarray:
-    """Single precision, scaled to the longest vector, with the component that makes lengths equal."""
-    largest = np.abs(vectors).max()
-    scaled = vectors / largest
-    squares = np.einsum("nd,nd->n", scaled, scaled)
-    longest = squares.max()
-    return np.column_stack([scaled, np.sqrt(np.maximum(0, longest - squares))]).astype(np.float32) / np.float32(np.sqrt(longest))
+    """Single precision, scaled to the longest vector."""
+    scaled = vectors / np.abs(vectors).max()
+    return (scaled / np.sqrt(np.einsum("nd,nd->n", scaled, scaled).max())).astype(np.float32)
 
 
 def build_graph(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -82,7 +94,7 @@ def build_graph(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, list[tuple[
     heights = np.floor(-np.log(1 - np.random.default_rng(seed).random(len(x))) / np.log(LINKS)).astype(int)
     layers, members = [], np.arange(len(x))
     while len(members):
-        links = layer_links(x[members], LINKS)
+        links = layer_links(x[members])
         layers.append((members, np.where(links >= 0, members[links], -1).astype(np.int32)))
         members = np.flatnonzero(heights >= len(layers))
     return x, layers
@@ -121,7 +133,7 @@ def search_layer(x: np.ndarray, links: np.ndarray, queries: np.ndarray, found: n
 def search_graph(x: np.ndarray, layers: list[np.ndarray], entry: int, queries: np.ndarray, beam: int) -> np.ndarray:
     """Rows of ``x`` near each query. ``layers``: links by row, from the lowest layer up."""
     largest = np.abs(queries).max(axis=1, keepdims=True)
-    queries = np.column_stack([queries / largest, np.zeros(len(queries))]).astype(np.float32)
+    queries = (queries / largest).astype(np.float32)
     found = np.full((len(queries), 1), entry)
     for level in range(len(layers) - 1, -1, -1):
         found = search_layer(x, layers[level], queries, found, beam if level == 0 else 4)
@@ -137,7 +149,7 @@ def usable(vector: Column) -> Column:
 def build_index(df: DataFrame, key: str = "vec_id", vector: str = "embedding", shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """One row for each different vector of a shard: its keys, the vector and its links in every layer.
 
-    ``links`` is one flat array, ``2 * LINKS`` numbers for each layer that the vector is in. Vectors of
+    ``links`` is one flat array, ``WIDTH`` numbers for each layer that the vector is in. Vectors of
     different dimensions are in different shards. Rows without key or usable vector take no part; of
     several vectors with one key, the smallest counts.
     """
@@ -171,54 +183,62 @@ def build_index(df: DataFrame, key: str = "vec_id", vector: str = "embedding", s
     return rows.groupBy("dimension", "shard").applyInArrow(build, "dimension int, shard long, node int, keys array<long>, vector array<double>, links array<int>")
 
 
+class _Shard:
+    """The graph of one shard, read from its rows in the index."""
+
+    def __init__(self, rows: list[pa.RecordBatch]):
+        nodes = pa.Table.from_batches(rows)
+        self.members = nodes.column("keys").to_pylist()
+        self.vectors = nodes.column("vector").combine_chunks().flatten().to_numpy().reshape(len(self.members), -1)
+        self.x = _prepared(self.vectors)
+        links = nodes.column("links").combine_chunks()
+        flat, heights = links.flatten().to_numpy().reshape(-1, WIDTH), np.diff(links.offsets.to_numpy()) // WIDTH
+        first = np.cumsum(heights) - heights
+        self.layers = [np.where((heights > level)[:, None], flat[np.minimum(first + level, len(flat) - 1)], -1) for level in range(heights.max())]
+        self.entry = int(heights.argmax())
+
+    def nearest(self, ids: np.ndarray, queries: np.ndarray, count: int, beam: int) -> list[tuple[int, int, float]]:
+        """(query, key, score) of the ``count`` best found for each query, its own key left out."""
+        out = []
+        for own, q, near in zip(ids.tolist(), queries, search_graph(self.x, self.layers, self.entry, queries, beam)):
+            near = near[near >= 0]
+            # Of equal vectors, the smallest keys suffice: one may be the query's own.
+            found = [(-s, k) for n, s in zip(near.tolist(), (self.vectors[near] @ q).tolist()) for k in self.members[n][: count + 1] if k != own]
+            out += [(own, k, -s) for s, k in sorted(found)[:count]]
+        return out
+
+
 def search(index: DataFrame, queries: DataFrame, count: int, key: str = "vec_id", vector: str = "embedding", beam: int = BEAM) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``count`` nearest found for every query.
 
     A query's own key is no candidate. ``score`` is the inner product in double precision; ties go to
-    the smaller key. Queries are searched in blocks, each against every shard of its dimension.
+    the smaller key. Every query visits all shards of its dimension.
     """
     ship_package(index.sparkSession)
     queries = queries.where(F.col(key).isNotNull() & usable(F.col(vector)))
-    queries = queries.groupBy(F.col(key).cast("long").alias("query_id")).agg(F.min(F.col(vector).cast("array<double>")).alias("query"))
-    queries = cut_lineage(queries.withColumn("dimension", F.size("query")))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    # One row for every shard of the queries' dimension.
-    shards = index.select("dimension", F.col("shard").alias("asked_shard")).distinct()
-    queries = queries.join(shards, "dimension")
-    index = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-
-    def look_up(nodes: pa.Table, asked: pa.Table) -> pa.Table:
-        ids, others, scores = [np.array([], np.int64)], [np.array([], np.int64)], [np.array([])]
-        if nodes.num_rows and asked.num_rows:
-            nodes = nodes.sort_by("node")
-            dimension = nodes.column("dimension")[0].as_py()
-            vectors = np.array(nodes.column("vector").combine_chunks().flatten()).reshape(-1, dimension)
-            links = [np.array(x.as_py(), np.int32).reshape(-1, 2 * LINKS) for x in nodes.column("links")]
-            layers = []
-            for level in range(max(map(len, links))):
-                layers.append(np.full((len(links), 2 * LINKS), -1, np.int32))
-                for row, x in enumerate(links):
-                    if len(x) > level:
-                        layers[level][row] = x[level]
-            entry = max(range(len(links)), key=lambda row: len(links[row]))
-            x, members = _prepared(vectors), nodes.column("keys").to_pylist()
-            asked_ids = asked.column("query_id").to_numpy()
-            asked_vectors = np.array(asked.column("query").combine_chunks().flatten()).reshape(-1, dimension)
-            for start in range(0, len(asked_ids), 512):
-                part = asked_vectors[start : start + 512]
-                for own, q, near in zip(asked_ids[start : start + 512].tolist(), part, search_graph(x, layers, entry, part, max(beam, 2 * count))):
-                    near = near[near >= 0]
-                    score = vectors[near] @ q
-                    # Of equal vectors, the smallest keys suffice: one may be the query's own.
-                    found = sorted((-s, k) for n, s in zip(near.tolist(), score.tolist()) for k in members[n][: count + 1] if k != own)[:count]
-                    ids.append(np.full(len(found), own))
-                    others.append(np.array([k for _, k in found], np.int64))
-                    scores.append(np.array([-s for s, _ in found]))
-        return pa.table({"query_id": np.concatenate(ids), "vec_id": np.concatenate(others), "score": np.concatenate(scores)})
-
-    asked_of = queries.select(*(F.col(c).alias(f"asked_{c}") for c in ("dimension", "block")), "asked_shard", "query_id", "query")
-    by_shard = asked_of.groupBy("asked_dimension", "asked_shard", "asked_block")
-    found = index.groupBy("dimension", "shard", "block").cogroup(by_shard).applyInArrow(look_up, "query_id long, vec_id long, score double")
+    queries = queries.groupBy(F.col(key).cast("long").alias("query_id")).agg(F.min(F.col(vector).cast("array<double>")).alias("vector"))
+    # One row for every shard, numbered without gaps.
+    shards = index.select("dimension", "shard").distinct().withColumn("part", F.row_number().over(Window.orderBy("dimension", "shard")) - 1)
+    shards = cut_lineage(shards)
+    asked = queries.withColumn("dimension", F.size("vector")).join(F.broadcast(shards), "dimension").select("part", "query_id", "vector")
+    nodes = index.join(F.broadcast(shards), ["dimension", "shard"]).select("part", "node", "keys", "vector", "links")
+    both = nodes.unionByName(asked, allowMissingColumns=True)
+    both = both.repartitionById(max(1, shards.count()), "part").sortWithinPartitions("part", F.col("node").asc_nulls_last())
+    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, shard = [], None
+        for batch in batches:
+            nodes = len(batch) - batch.column("node").null_count
+            if nodes:
+                rows.append(batch.slice(0, nodes))
+            for start in range(nodes, len(batch), 512):
+                shard = shard or _Shard(rows)
+                part = batch.slice(start, 512)
+                asked = part.column("vector").flatten().to_numpy().reshape(len(part), -1)
+                found = shard.nearest(part.column("query_id").to_numpy(), asked, count, max(beam, 2 * count))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * 3, schema.types)], schema=schema)
+
+    found = both.mapInArrow(look_up, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

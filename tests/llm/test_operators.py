@@ -230,6 +230,20 @@ def test_neighbours_reach_nine_in_ten(spark):
     assert np.mean(hits) >= 0.9 and set(found) <= set(range(1_500))
 
 
+@pytest.mark.parametrize("sigma", [0, 0.5, 1])
+def test_neighbours_of_any_length_in_one_shard(spark, sigma):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(4_000, 32))
+    x *= (np.exp(sigma * rng.normal(size=len(x))) / np.linalg.norm(x, axis=1))[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.search(neighbours.build_index(df), df.where("vec_id % 40 = 0"), 20).collect()
+    near = x[::40] @ x.T
+    near[np.arange(100), np.arange(0, 4_000, 40)] = -np.inf
+    best = np.argsort(-near, axis=1)[:, :20]
+    assert len(found) == 2_000 and sum(r.vec_id in best[r.query_id // 40] for r in found) >= 0.95 * 2_000
+    assert neighbours.search(neighbours.build_index(df.where("vec_id < 0")), df, 20).count() == 0
+
+
 def test_arc_records_become_warc_records(spark):
     def arc(version, fields, bodies):
         head = f"{version} 0 test\nnames\n"
