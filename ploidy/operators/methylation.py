@@ -104,18 +104,20 @@ def probe_coverage(states: DataFrame, probes: DataFrame, mod_calls: DataFrame) -
     )
 
 
-def repair_join(mod_calls: DataFrame, alignments: DataFrame) -> DataFrame:
+def repair_join(mod_calls: DataFrame, alignments: DataFrame, by_read: bool = False) -> DataFrame:
     """Each read's distinct calls carried onto its distinct usable aligned records.
 
     Both sides are hash-partitioned by (sample, read) before they are de-duplicated: that
     partitioning already satisfies the de-duplication and the join, so each table is
-    shuffled once instead of once for ``distinct`` and again for the join.
+    shuffled once instead of once for ``distinct`` and again for the join. Tables that lie in buckets
+    by read (``by_read``, see ``sources.by_read``) aren't shuffled at all.
     """
+    deal = (lambda df: df) if by_read else (lambda df: df.repartition("sample_id", "read_id"))
     recs = filter_alignments(alignments).select(
         "sample_id", F.col("qname").alias("read_id"), "flag", "rname", "pos", "time_slice", "mapq", "cigar", "aln_score"
     )
-    recs = recs.repartition("sample_id", "read_id").distinct()
-    calls = mod_calls.repartition("sample_id", "read_id").distinct()
+    recs = deal(recs).distinct()
+    calls = deal(mod_calls).distinct()
     return calls.join(recs, ["sample_id", "read_id"]).select(
         "sample_id", "read_id", "flag", "rname", "pos", "ref_build", "ref_pos", "strand", "mod_code", "call_prob"
     )
