@@ -155,19 +155,29 @@ def incremental_read_ids(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFr
     )
 
 
-def unseen_late_reads(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame:
-    """Per run: reads first listed at or after the last snapshot, which no slice processes."""
+def _last_snapshots(sample_runs: DataFrame) -> DataFrame:
+    """Time of the last snapshot, ``_last``, of every run that has one."""
     runs = sample_runs.select(
         "sample_id", "run_start", "n_slices", slice_seconds("runtime_hours", "n_slices").alias("slice_s")
     ).where(F.col("slice_s").isNotNull())
-    runs = runs.withColumn(
-        "_last", F.timestamp_micros(F.unix_micros("run_start") + F.col("n_slices") * F.col("slice_s") * F.lit(1_000_000))
-    )
+    last = F.timestamp_micros(F.unix_micros("run_start") + F.col("n_slices") * F.col("slice_s") * F.lit(1_000_000))
+    return runs.select("sample_id", last.alias("_last"))
+
+
+def after_last_snapshot(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame:
+    """Listing rows from the last snapshot of their run on."""
+    runs = broadcast_checked(_last_snapshots(sample_runs))
+    return seq_reads.join(runs, "sample_id").where(F.col("listed_at") >= F.col("_last")).select(*seq_reads.columns)
+
+
+def unseen_late_reads(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame:
+    """Per run: reads first listed at or after the last snapshot, which no slice processes."""
+    runs = _last_snapshots(sample_runs)
     first = seq_reads.groupBy("sample_id", "read_id").agg(
         F.min("listed_at").alias("first_listed"), F.min("start_time").alias("start_time"),
         F.max(elapsed_seconds("listed_at", "start_time")).alias("_delay"),
     )
-    late = first.join(broadcast_checked(runs.select("sample_id", "_last")), "sample_id").where(F.col("first_listed") >= F.col("_last"))
+    late = first.join(broadcast_checked(runs), "sample_id").where(F.col("first_listed") >= F.col("_last"))
     agg = late.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_unseen"),
         F.sum(F.when(F.col("start_time") >= F.col("_last"), 1).otherwise(0)).alias("n_started_after_end"),

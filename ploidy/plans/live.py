@@ -14,15 +14,14 @@ from ploidy.streaming import monitor
 def live_slice_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Reads, passing reads and passing bases per sample and slice from the streamed read listing.
 
-    Passing read ids are also written per sample and slice next to the counts.
+    The passing read ids of every batch are written per sample and slice next to the counts, and so are
+    the reads that come too late for any slice.
     """
     t = Tables(spark, base)
     root = root or fresh_work_path(spark, "live_slice_counts")
     sink = lv.LiveSink.under(root, "slices")
-    lv.live_slice_counts(spark, base, t.sample_runs, sink)
-    partials = lv.read_partials(spark, sink, lv.SLICE_PARTIAL)
-    lv.passing_read_ids(partials, f"{root}/passing_ids")
-    return lv.slice_counts_from(partials)
+    lv.live_slice_counts(spark, base, t.sample_runs, sink, lists=root)
+    return lv.slice_counts_from(lv.read_partials(spark, sink, lv.SLICE_PARTIAL))
 
 
 def stream_duplex_list(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ Pattern shared by every job here:
    arrives after its record is therefore applied when the answer is read, and the final
    answer equals the batch job over the same rows.
 
-No stream keeps unbounded per-key state: de-duplication of reads and calls happens when
-the partials are combined, which is an ordinary shuffle aggregation.
+No stream keeps unbounded per-key state. The read listing remembers ids for a fixed span; whatever is
+repeated later, and repeated calls, go when the partials are combined, an ordinary shuffle aggregation.
 """
 
 from __future__ import annotations
@@ -35,10 +35,12 @@ from ploidy.operators import focal as fc
 from ploidy.operators import methylation as me
 from ploidy.operators import reads as rd
 from ploidy.operators.joins import anti_join, memo_scalar
-from ploidy.sources.tables import STREAM_SCHEMAS, table_path
+from ploidy.sources.tables import STREAM_SCHEMAS, cut_lineage, table_path
 
 LIVE_TRIGGER = "30 seconds"
 MERGE_EVERY = 16
+# For how long a stream remembers which reads have been listed.
+LISTED_AGAIN = "2 days"
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -114,15 +116,18 @@ def run_stream(
     merge: Callable[[DataFrame], DataFrame] | None = None,
     every: str = LIVE_TRIGGER,
     merge_every: int = MERGE_EVERY,
+    stateful: bool = False,
 ):
     """Start a stream that writes ``partial(batch)`` per micro-batch; waits for it unless ``live``.
 
     ``live`` looks for new data at the interval ``every`` and returns the running query;
     otherwise the stream processes everything available now and stops. ``merge`` makes one
-    partial out of the rows of several.
+    partial out of the rows of several. The batches of a ``stateful`` source are written down first, as
+    they are read more than once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch) if stateful else batch
         made = partial(batch)
         _write_batch(sink.path, made, batch_id)
         if merge is not None:
@@ -172,21 +177,38 @@ def slice_counts_from(partials: DataFrame) -> DataFrame:
     return rd.slice_counts(partials.dropDuplicates(["read_id"]))
 
 
-def passing_read_ids(partials: DataFrame, path: str) -> None:
-    """Passing read ids written per sample and slice (the basecaller's read lists)."""
-    (
-        partials.where("is_pass")
-        .select("sample_id", "slice", "read_id")
-        .dropDuplicates(["read_id"])
-        .write.mode("overwrite")
-        .partitionBy("sample_id", "slice")
-        .parquet(path)
-    )
+def write_read_lists(sample_runs: DataFrame, root: str) -> Callable[[DataFrame, int], None]:
+    """Per batch, the basecaller's read lists and the reads that come too late for any slice.
+
+    ``root/passing_ids`` has the passing reads by sample and slice, ``root/late_reads`` the listing rows
+    from the last snapshot of their run on.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        passing = slice_partial(sample_runs)(batch).where("is_pass").select("sample_id", "slice", "read_id")
+        passing.hint("rebalance", "sample_id", "slice").write.mode("overwrite").partitionBy("sample_id", "slice").parquet(f"{root}/passing_ids/batch_id={batch_id}")
+        _write_batch(f"{root}/late_reads", rd.after_last_snapshot(batch, sample_runs), batch_id)
+
+    return write
 
 
-def live_slice_counts(spark: SparkSession, base: str, sample_runs: DataFrame, sink: LiveSink, live: bool = False):
-    source = stream_table(spark, base, "seq_reads")
-    return run_stream(source, slice_partial(sample_runs), sink, live=live, merge=lambda p: p.dropDuplicates(["read_id"]))
+def late_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows of reads that no slice will process, as far as they have come in."""
+    return spark.read.schema(STREAM_SCHEMAS["seq_reads"]).parquet(f"{root}/late_reads")
+
+
+def live_slice_counts(
+    spark: SparkSession, base: str, sample_runs: DataFrame, sink: LiveSink, live: bool = False, lists: str | None = None, max_files_per_trigger: int | None = None
+):
+    """Stream of the read listing. A read that is listed again within ``LISTED_AGAIN`` is passed on once.
+
+    The time that counts is that of arrival, so nothing is ever too late, and what is known of a read is
+    forgotten after that span. ``lists`` is the folder for :func:`write_read_lists`.
+    """
+    source = stream_table(spark, base, "seq_reads", max_files_per_trigger).withColumn("_arrived", F.current_timestamp())
+    source = source.withWatermark("_arrived", LISTED_AGAIN).dropDuplicatesWithinWatermark(["sample_id", "read_id"]).drop("_arrived")
+    after = write_read_lists(sample_runs, lists) if lists else None
+    return run_stream(source, slice_partial(sample_runs), sink, live=live, after_batch=after, merge=lambda p: p.dropDuplicates(["read_id"]), stateful=True)
 
 
 # --- duplex pair lines: exclusion list --------------------------------------------------

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 import ploidy.plans
+from ploidy.operators import reads as rd
 from ploidy.plans import genome
 from ploidy.sources.tables import Tables
 from ploidy.streaming import live as lv
@@ -81,6 +82,23 @@ def test_slice_counts_stream_equals_batch(spark, small_dir):
     assert diff_frames(got.toPandas(), want.toPandas()) is None
 
 
+def test_reads_listed_again_are_written_once_and_late_ones_listed(spark, small_dir):
+    from ploidy.plans import reads
+
+    base = _live_base(small_dir, ["seq_reads"], parts=2)
+    root = tempfile.mkdtemp(prefix="ploidy-live-run-")
+    t = Tables(spark, base)
+    sink = lv.LiveSink.under(root, "slices")
+    for start in (10, 20):  # a restart, and then all reads once more
+        lv.live_slice_counts(spark, base, t.sample_runs, sink, lists=root, max_files_per_trigger=1)
+        _split(os.path.join(small_dir, "seq_reads.parquet"), os.path.join(base, "seq_reads.parquet"), 1, start=start)
+    ids = spark.read.parquet(f"{root}/passing_ids").groupBy("sample_id", "slice").count().toPandas()
+    counts = reads.slice_read_counts(spark, small_dir).where("n_pass > 0").select("sample_id", "slice", "n_pass").toPandas()
+    assert sorted(ids.itertuples(index=False, name=None)) == sorted(counts.itertuples(index=False, name=None))
+    late = rd.unseen_late_reads(lv.late_reads(spark, root), t.sample_runs)
+    assert diff_frames(late.toPandas(), reads.unseen_late_reads(spark, small_dir).toPandas()) is None
+
+
 def test_records_are_counted_when_their_bins_are_added_later(spark, small_dir):
     base = _live_base(small_dir, ["alignments", "duplex_pairs"], parts=2)
     t = Tables(spark, base)
