@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.operators.alignments import filter_alignments
@@ -23,6 +23,8 @@ READ_SITE = ["sample_id", "read_id", "ref_build", "chrom", "ref_pos", "strand"]
 SITE = ["sample_id", "ref_build", "chrom", "ref_pos", "strand"]
 MARGIN = 25
 THRESHOLD = 0.5
+# A sketch has two to this power of cells, for a standard error of 0.8 %.
+SKETCH_BITS = 14
 # Samples compared with as many others in one task, and probes unpacked at once.
 SAMPLE_BLOCK, PROBE_BLOCK = 256, 1 << 16
 
@@ -125,12 +127,29 @@ def repair_join(mod_calls: DataFrame, alignments: DataFrame, by_read: bool = Fal
 
 def mod_site_count_approx(mod_calls: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (sample, build): exact call count and HyperLogLog++ estimate of distinct sites."""
-    site = F.concat_ws("\u0000", "chrom", F.col("ref_pos").cast("string"), "strand")
     return mod_calls.groupBy("sample_id", "ref_build").agg(
-        F.count(F.lit(1)).alias("n_calls"), F.approx_count_distinct(site, rsd).alias("n_sites_approx")
+        F.count(F.lit(1)).alias("n_calls"), F.approx_count_distinct(_site_text(), rsd).alias("n_sites_approx")
     )
 
 
+def _site_text() -> Column:
+    return F.concat_ws("\u0000", "chrom", F.col("ref_pos").cast("string"), "strand")
+
+
+def site_sketches(mod_calls: DataFrame) -> DataFrame:
+    """Per (sample, build): calls and a HyperLogLog sketch of their sites, to be merged with those of other calls."""
+    return mod_calls.groupBy("sample_id", "ref_build").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.hll_sketch_agg(_site_text(), SKETCH_BITS).alias("sites")
+    )
+
+
+def coverage_by_step(sketches: DataFrame, step: str) -> DataFrame:
+    """Calls and approximate sites of each (sample, build) after every ``step``, from the sketches of the single steps."""
+    so_far = Window.partitionBy("sample_id", "ref_build").orderBy(step)
+    merged = F.hll_union_agg("sites").over(so_far)
+    return sketches.select("sample_id", "ref_build", step, F.sum("n_calls").over(so_far).alias("n_calls"), F.hll_sketch_estimate(merged).alias("n_sites_approx"))
+
+
 def train_centroids(states: DataFrame, labels: DataFrame) -> DataFrame:
     """Per (class, build, probe): sum and count of the methylated state over labelled samples."""
     return (

@@ -83,8 +83,11 @@ def live_run_monitor(spark: SparkSession, base: str, root: str | None = None) ->
 
 
 def stream_site_frequency(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Per-site methylation frequency kept current from streamed modification calls."""
+    """Per-site methylation frequency kept current from streamed modification calls.
+
+    How many sites are covered after each batch is kept beside it, see ``streaming.live.site_coverage``.
+    """
     root = root or fresh_work_path(spark, "stream_site_frequency")
     sink = lv.LiveSink.under(root, "calls")
-    lv.stream_site_frequency(spark, base, sink)
+    lv.stream_site_frequency(spark, base, sink, coverage=root)
     return lv.site_frequency_from(lv.read_partials(spark, sink, lv.CALL_PARTIAL))

@@ -360,6 +360,24 @@ def site_frequency_from(partials: DataFrame) -> DataFrame:
     return me.site_frequency(me.collapse_mods(partials, partition_by_site=True))
 
 
-def stream_site_frequency(spark: SparkSession, base: str, sink: LiveSink, live: bool = False):
-    return run_stream(stream_table(spark, base, "mod_calls"), call_partial, sink, live=live, merge=lambda p: p.distinct())
+SKETCHES = T.StructType(
+    [
+        T.StructField("sample_id", T.StringType()),
+        T.StructField("ref_build", T.StringType()),
+        T.StructField("n_calls", T.LongType()),
+        T.StructField("sites", T.BinaryType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def site_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and approximate sites per sample and build after each batch. Reads a few kilobytes a batch, no calls."""
+    return me.coverage_by_step(spark.read.schema(SKETCHES).parquet(f"{root}/coverage"), "batch_id")
+
 
+def stream_site_frequency(spark: SparkSession, base: str, sink: LiveSink, live: bool = False, coverage: str | None = None, max_files_per_trigger: int | None = None):
+    """Stream of modification calls. With ``coverage``, a folder, sketches for :func:`site_coverage` are kept there."""
+    write = (lambda batch, batch_id: _write_batch(f"{coverage}/coverage", me.site_sketches(batch), batch_id)) if coverage else None
+    source = stream_table(spark, base, "mod_calls", max_files_per_trigger)
+    return run_stream(source, call_partial, sink, live=live, after_batch=write, merge=lambda p: p.distinct())

@@ -99,6 +99,22 @@ def test_reads_listed_again_are_written_once_and_late_ones_listed(spark, small_d
     assert diff_frames(late.toPandas(), reads.unseen_late_reads(spark, small_dir).toPandas()) is None
 
 
+def test_site_coverage_after_every_batch(spark, small_dir):
+    base = _live_base(small_dir, ["mod_calls"], parts=3)
+    root = tempfile.mkdtemp(prefix="ploidy-live-run-")
+    lv.stream_site_frequency(spark, base, lv.LiveSink.under(root, "calls"), coverage=root, max_files_per_trigger=1)
+    parts = [pq.read_table(f"{base}/mod_calls.parquet/part-{i:04d}.parquet").to_pandas() for i in range(3)]
+    seen = {}
+    for batch, part in enumerate(parts):
+        for r in part.itertuples():
+            seen.setdefault((r.sample_id, r.ref_build), {}).setdefault(batch, []).append((r.chrom, r.ref_pos, r.strand))
+    rows = lv.site_coverage(spark, root).collect()
+    assert len(rows) == sum(map(len, seen.values()))
+    for r in rows:
+        so_far = [site for batch, sites in seen[r.sample_id, r.ref_build].items() if batch <= r.batch_id for site in sites]
+        assert r.n_calls == len(so_far) and abs(r.n_sites_approx / len(set(so_far)) - 1) < 0.04
+
+
 def test_records_are_counted_when_their_bins_are_added_later(spark, small_dir):
     base = _live_base(small_dir, ["alignments", "duplex_pairs"], parts=2)
     t = Tables(spark, base)
