@@ -1,9 +1,10 @@
 """Finding passages of benchmark items in training texts.
 
 The items form a BM25 inverted index. Every passage of a text (a window of words) is a query, and all
-items whose score passes a threshold are retrieved. As in block-max WAND, the index is cut into
-blocks of items with the largest weight of every term in each; a block whose largest weights can't
-add up to the threshold for a passage is skipped, and the items of all others are scored exactly.
+items whose score passes a threshold are retrieved. As in block-max WAND, a term's posting list names
+the blocks of items that have it, each with the term's largest weight there; a block whose largest
+weights can't add up to the threshold for a passage is skipped, and the items of all others are scored
+exactly.
 Scores are shares of the score that an item reaches against its own text.
 
 A retrieved item counts only if its question and its answer, compared as word shingles, both occur
@@ -14,7 +15,8 @@ too if it occurs as a whole: in a short sentence, one changed word leaves few sh
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import InitVar, dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -55,52 +57,69 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return [w for s in sentences[:-1] for w in s], sentences[-1] if sentences else []
 
 
+@dataclass
+class Rarity:
+    """How many items have a term, and how long items are, over the whole benchmark."""
+
+    items_with: Counter[str] = field(default_factory=Counter)
+    items: int = 0
+    words: int = 0
+
+    def add(self, words: list[str]) -> None:
+        self.items_with.update(set(words))
+        self.items += 1
+        self.words += len(words)
+
+    def weights(self, words: list[str]) -> dict[str, float]:
+        """BM25 weight of every term of an item, as a share of what one passage of the item reaches."""
+        own = {}
+        for w, often in Counter(words).items():
+            rare = np.log(1 + (self.items - self.items_with[w] + 0.5) / (self.items_with[w] + 0.5))
+            own[w] = rare * often * (K1 + 1) / (often + K1 * (1 - B + B * len(words) * self.items / self.words))
+        # A long item never lies in one passage as a whole; a cell's worth of it has to do.
+        whole = sum(own.values()) * min(1, CELL_WORDS / len(words))
+        return {w: x / whole for w, x in own.items()}
+
+
 @dataclass
 class ItemIndex:
-    """BM25 weights of the items' terms, with the largest weight by block of items."""
+    """Posting lists of the items' terms: blocks of items and the largest weight in each."""
 
     keys: list[int]
     questions: list[list[str]]
     answers: list[list[str]]
     answered: list[bool]  # whether the item has an answer of its own
+    rarity: InitVar[Rarity]
     numbers: dict[str, int] = field(init=False)
     weights: list[dict[int, float]] = field(init=False)
-    largest: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        texts = [q + a for q, a in zip(self.questions, self.answers)]
-        self.numbers = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
-        items_with = np.zeros(len(self.numbers))
-        for t in texts:
-            items_with[[self.numbers[w] for w in set(t)]] += 1
-        rarity = np.log(1 + (len(texts) - items_with + 0.5) / (items_with + 0.5))
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        self.weights = []
-        self.largest = np.zeros((len(self.numbers) + 1, -(-len(texts) // BLOCK_ITEMS)), np.float32)
-        for i, t in enumerate(texts):
-            own = {self.numbers[w]: 0.0 for w in t}
-            for n in own:
-                often = sum(self.numbers[w] == n for w in t)
-                own[n] = rarity[n] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(t) / mean))
-            # A long item never lies in one passage as a whole; a cell's worth of it has to do.
-            whole = sum(own.values()) * min(1, CELL_WORDS / max(1, len(t)))
-            self.weights.append({n: w / whole for n, w in own.items()})
-            for n, w in self.weights[-1].items():
-                self.largest[n, i // BLOCK_ITEMS] = max(self.largest[n, i // BLOCK_ITEMS], w)
+
+    def __post_init__(self, rarity: Rarity) -> None:
+        self.numbers, self.weights = {}, []
+        largest: dict[tuple[int, int], float] = {}
+        for i, words in enumerate(q + a for q, a in zip(self.questions, self.answers)):
+            own = {self.numbers.setdefault(w, len(self.numbers)): x for w, x in rarity.weights(words).items()}
+            self.weights.append(own)
+            for n, x in own.items():
+                largest[n, i // BLOCK_ITEMS] = max(largest.get((n, i // BLOCK_ITEMS), 0.0), x)
+        postings = sorted(largest)
+        terms = np.array([n for n, _ in postings], np.int64)
+        self.blocks, self.most = np.array([b for _, b in postings], np.int64), np.array([largest[p] for p in postings])
+        self.starts = np.searchsorted(terms, np.arange(len(self.numbers) + 1))
 
     def retrieve(self, words: list[str]) -> dict[int, list[int]]:
         """Passages (by number of their first cell) in which an item reaches the threshold, by item."""
-        none = len(self.numbers)
+        none, blocks = len(self.numbers), max(1, -(-len(self.keys) // BLOCK_ITEMS))
         terms = np.fromiter((self.numbers.get(w, none) for w in words), np.int64, len(words))
         cells = np.arange(len(terms)) // CELL_WORDS
         known = np.unique((cells * (none + 1) + terms)[terms < none])  # a term counts once in a cell
         cell, term = known // (none + 1), known % (none + 1)
-        bounds = np.zeros((len(words) // CELL_WORDS + 2, self.largest.shape[1]), np.float32)
-        if len(cell):
-            first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
-            bounds[cell[first]] = np.add.reduceat(self.largest[term], first, axis=0)
+        lengths = self.starts[term + 1] - self.starts[term]
+        ends = np.cumsum(lengths)
+        posting = np.repeat(self.starts[term] - ends + lengths, lengths) + np.arange(lengths.sum())
+        at = np.repeat(cell, lengths) * blocks + self.blocks[posting]
+        bounds = np.bincount(at, self.most[posting], (len(words) // CELL_WORDS + 2) * blocks).reshape(-1, blocks)
         found: dict[int, list[int]] = {}
-        for passage, block in zip(*np.nonzero(bounds[:-1] + bounds[1:] >= RETRIEVE)):
+        for passage, block in zip(*np.nonzero(bounds[:-1] + bounds[1:] >= RETRIEVE - 1e-9)):
             own = set(terms[passage * CELL_WORDS : (passage + 2) * CELL_WORDS].tolist())
             for item in range(block * BLOCK_ITEMS, min(len(self.keys), (block + 1) * BLOCK_ITEMS)):
                 weights = self.weights[item]
@@ -131,8 +150,9 @@ class ItemIndex:
 def contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", answer: str | None = None, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """Add ``items``: the benchmark items that ``text`` holds, with the shares of question and answer found.
 
-    ``benchmark`` has the columns ``item`` and ``text`` and, if named, ``answer``. Items without a
-    word or key are no items, repeated ones count once, and null or empty texts hold none.
+    ``benchmark`` has the columns ``item`` and ``text`` and, if named, ``answer``. Items without a key
+    or with fewer than ``SHINGLE_WORDS`` words are no items, as such short ones occur by chance. Repeated
+    items count once, and null or empty texts hold none.
     """
     known = benchmark.where(F.col(item).isNotNull() & F.col("text").rlike(r"\w")).select(item, "text", F.col(answer).alias("answer") if answer else F.lit(None).cast("string").alias("answer")).distinct()
     parts = max(1, -(-known.count() // items_at_once))
@@ -140,10 +160,20 @@ def contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", item:
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
     df = df.withColumn("items", F.expr("cast(array() as array<struct<item_id:bigint,question:double,answer:double>>)"))
     schema = ", ".join([*kept, "items array<struct<item_id:bigint,question:double,answer:double>>"])
-    for part in range(parts):
+
+    def items_of(part: int) -> list[tuple[int, list[str], list[str], bool]]:
+        """Key, question, answer and whether the answer is the item's own."""
         rows = known.where(F.pmod(F.xxhash64(item, "text"), F.lit(parts)) == part).orderBy(item, "text").collect()
         split = [(WORD.findall(r["text"].lower()), WORD.findall(r["answer"].lower())) if r["answer"] else question_and_answer(r["text"]) for r in rows]
-        sent = df.sparkSession.sparkContext.broadcast(ItemIndex([r[item] for r in rows], [s[0] for s in split], [s[1] for s in split], [bool(r["answer"]) for r in rows]))
+        return [(r[item], q, a, bool(r["answer"])) for r, (q, a) in zip(rows, split) if len(q) + len(a) >= SHINGLE_WORDS]
+
+    rarity = Rarity()
+    for part in range(parts):
+        for _, question, last, _ in items_of(part):
+            rarity.add(question + last)
+    for part in range(parts):
+        found = items_of(part)
+        sent = df.sparkSession.sparkContext.broadcast(ItemIndex(*([x[i] for x in found] for i in range(4)), rarity))
 
         def search(batch: pa.RecordBatch, sent=sent) -> pa.RecordBatch:
             found = [

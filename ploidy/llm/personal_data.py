@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,13 +83,29 @@ def identifiers(text: str) -> list[Span]:
     return out
 
 
+def lower_words(text: str) -> list[str]:
+    """The words of ``text`` in lower case. A few letters, such as İ, become two characters, which would split a word."""
+    lower = text.lower()
+    return WORD.findall(lower) if len(lower) == len(text) else [w.lower() for w in WORD.findall(text)]
+
+
+def words_before(text: str, end: int) -> list[str]:
+    """The last ``NEAR`` words before ``end``."""
+    reach = 100
+    while True:
+        # The first word found may be cut, so one more is asked for, unless the text begins there.
+        found = WORD.findall(text, max(0, end - reach), end)
+        if len(found) > NEAR or reach >= end:
+            return found[-NEAR:]
+        reach *= 4
+
+
 def neighbourhoods(text: str) -> list[tuple[str, str, int]]:
     """Identifier, term near it and a hash of the neighbourhood, for every identifier in ``text``."""
     out = []
     for kind, start, end in identifiers(text):
-        # Words are at most a few dozen letters long; a stretch of 400 characters holds enough of them.
-        before = [w.lower() for w in WORD.findall(text[max(0, start - 400) : start])][-NEAR:]
-        after = [w.lower() for w in WORD.findall(text[end : end + 400])][:NEAR]
+        before = [w.lower() for w in words_before(text, start)]
+        after = [m[0].lower() for m in islice(WORD.finditer(text, end), NEAR)]
         mark = zlib.crc32(" ".join([*before, "|", *after]).encode())
         out += [(f"{kind}:{text[start:end].lower()}", term, mark) for term in {*before, *after}]
     return out
@@ -123,7 +140,7 @@ def revealing_terms(
             found: Counter[str] = Counter()  # at most a number for every wanted term
             for batch in batches:
                 for value in batch.column(0):
-                    found.update(sent.value.intersection(WORD.findall((value.as_py() or "").lower())))
+                    found.update(sent.value.intersection(lower_words(value.as_py() or "")))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "texts"])
 
         part = df.select(text).mapInArrow(texts_with, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
@@ -145,7 +162,7 @@ def parts_of(terms: DataFrame, name: str, at_once: int):
 
 def term_spans(text: str, terms: dict[str, str]) -> list[tuple[str, int, int, str]]:
     """Spans of revealing terms and what takes their place. ``terms``: the latter by term."""
-    if terms.keys().isdisjoint(WORD.findall(text.lower())):
+    if terms.keys().isdisjoint(lower_words(text)):
         return []
     return [("term", *m.span(), terms[m[0].lower()]) for m in WORD.finditer(text) if m[0].lower() in terms]
 
@@ -188,6 +205,8 @@ def _add_spans(df: DataFrame, terms: dict[str, str], text: str, first: bool, cle
         else:
             spans = [[tuple(s.values()) for s in row] for row in batch.column("spans").to_pylist()]
         spans = [s + term_spans(t or "", sent.value) for s, t in zip(spans, texts)]
+        if not first:  # terms of several passes stand in one order
+            spans = [[x for x in s if x[0] != "term"] + sorted(x for x in s if x[0] == "term") for s in spans]
         more = {clean: pa.array([t and sanitised(t, s) for t, s in zip(texts, spans)], pa.string())} if clean else {}
         rows = [[dict(zip(("kind", "start", "end", "instead"), s)) for s in row] for row in spans]
         return with_columns(batch, ("spans", clean) if clean else ("spans",), spans=pa.array(rows, kind), **more)

@@ -244,6 +244,35 @@ def test_neighbours_of_any_length_in_one_shard(spark, sigma):
     assert neighbours.search(neighbours.build_index(df.where("vec_id < 0")), df, 20).count() == 0
 
 
+def test_short_items_are_no_items_and_dealing_changes_nothing(spark):
+    texts = [text_of(i, 400) for i in range(60)] + ["Yes, the answer is yes.", None]
+    items = [(i, " ".join(texts[i].split()[100:140])) for i in range(0, 60, 3)] + [(100, "Yes"), (101, "the answer is"), (102, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [
+        {r.doc_id: [i.item_id for i in r["items"]] for r in decontaminate.contaminated(documents(spark, texts), benchmark, items_at_once=n).collect()}
+        for n in (4_096, 5)
+    ]
+    want = {i: [i] if i < 60 and i % 3 == 0 else [] for i in range(62)}
+    assert found == [want, want]
+
+
+def test_neighbouring_words_are_found_at_any_distance():
+    far = "!" * 5_000
+    text = f"one{far}two three İstanbul{far}a@b.org{far}four{far}five"
+    terms = {term for _, term, _ in personal_data.neighbourhoods(text)}
+    assert terms == {"one", "two", "three", "i̇stanbul", "four", "five"}
+    assert personal_data.lower_words("Ab İstanbul") == ["i̇stanbul"]
+    assert personal_data.words_before("abcdefgh" * 50 + " x" * 10, 400) == ["abcdefgh" * 50]
+
+
+def test_spans_stand_in_order_after_several_passes(spark):
+    # made-up nicknames that stand beside one address only
+    names = ["zeta", "alpha", "mira", "boro"]
+    texts = [f"{' '.join(names)} a.b@mail.example {text_of(i, 12)}" for i in range(5)]
+    once, often = ([r.spans for r in personal_data.find(documents(spark, texts), terms_at_once=n).orderBy("doc_id").collect()] for n in (500_000, 1))
+    assert once == often and len(once[0]) >= 5
+
+
 def test_arc_records_become_warc_records(spark):
     def arc(version, fields, bodies):
         head = f"{version} 0 test\nnames\n"
