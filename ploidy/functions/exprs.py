@@ -84,8 +84,3 @@ def slice_seconds(runtime_hours: str | Column, n_slices: str | Column) -> Column
     """Whole seconds per time slice of a run; null when the run has no slices."""
     n = col_(n_slices)
     return F.when(n >= 1, F.floor(col_(runtime_hours) * 3600.0 / n).cast("bigint"))
-
-
-def natural_sort_key(chrom: str | Column) -> Column:
-    """Sort key that puts the unmapped name ``*`` after every chromosome name."""
-    return F.struct((col_(chrom) == "*").alias("unmapped"), col_(chrom).alias("name"))

@@ -263,19 +263,6 @@ def aligned_read_list(seq_reads: DataFrame, alignments: DataFrame) -> DataFrame:
     return reads.join(mapped, ["sample_id", "read_id"]).select("read_id", "sample_id", "read_length", "n_records")
 
 
-def n50(df: DataFrame, keys: list[str], length: str = "read_length") -> DataFrame:
-    """Largest L such that reads of length >= L hold at least half the bases, per group.
-
-    Lengths are first counted per distinct value, so the running sum runs over distinct
-    lengths, not over reads.
-    """
-    per_len = df.where(F.col(length).isNotNull()).groupBy(*keys, length).agg((F.sum(length)).alias("_bases"))
-    w = Window.partitionBy(*keys).orderBy(F.col(length).desc())
-    per_len = per_len.withColumn("_cum", F.sum("_bases").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_len = per_len.withColumn("_tot", F.sum("_bases").over(Window.partitionBy(*keys)))
-    return per_len.where(F.col("_cum") * 2 >= F.col("_tot")).groupBy(*keys).agg(F.max(length).alias("n50"))
-
-
 def read_yield_summary(seq_reads: DataFrame, sample_runs: DataFrame) -> DataFrame:
     """Per sample and slice: reads, bases, N50 and median quality."""
     reads = distinct_reads(

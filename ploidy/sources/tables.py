@@ -12,9 +12,6 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-GROWING = ("sample_runs", "seq_reads", "duplex_pairs", "alignments", "mod_calls")
-FIXED = ("chrom_sizes", "genome_bins", "bin_gc", "bad_bins", "control_profile", "gene_catalog", "probes")
-
 ALIGNMENT_SCHEMA = T.StructType(
     [
         T.StructField("qname", T.StringType()),
@@ -123,10 +120,6 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def work_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([work_root(spark), *parts])
-
-
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the work root for one run of a job."""
     root = work_root(spark)
