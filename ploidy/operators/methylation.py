@@ -77,6 +77,21 @@ def probe_states(collapsed: DataFrame, probes: DataFrame, margin: int = MARGIN,
     ).withColumn("methylated", F.col("mean_prob") >= threshold)
 
 
+def telling_states(states: DataFrame, top: int) -> DataFrame:
+    """The states of the ``top`` probes of each build that tell the most pairs of samples apart.
+
+    ``n_split`` is the number of those pairs. Ties go to the probe with more samples, then by name.
+    """
+    high = F.count_if("methylated")
+    probes = states.groupBy("ref_build", "probe_id").agg(F.count(F.lit(1)).alias("n_samples"), (high * (F.count(F.lit(1)) - high)).alias("n_split"))
+    # One row per probe of an array, however many samples there are.
+    order = Window.partitionBy("ref_build").orderBy(F.desc("n_split"), F.desc("n_samples"), "probe_id")
+    chosen = probes.withColumn("probe_rank", F.row_number().over(order)).where(F.col("probe_rank") <= top)
+    return states.join(broadcast_checked(chosen, grows=True), ["ref_build", "probe_id"]).select(
+        "sample_id", "ref_build", "probe_id", "probe_rank", "n_samples", "n_split", "methylated"
+    )
+
+
 def probe_coverage(states: DataFrame, probes: DataFrame, mod_calls: DataFrame) -> DataFrame:
     """Per (sample, build) of the calls: probes with a state, share of the build's probes
     covered, mean calls per covered probe and share of covered probes called methylated.

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ploidy.functions.segmentation import MAD_SCALE
 from ploidy.operators import alignments as al
 from ploidy.operators import bins as bn
 from ploidy.operators import copynumber as cn
-from ploidy.sources.tables import Tables, cut_lineage
+from ploidy.operators.joins import broadcast_checked
+from ploidy.sources.tables import Tables, cut_lineage, fresh_work_path
+
+# Samples with less noise have too few records for a call.
+MIN_NOISE = 1e-6
 
 
 class _Chain:
@@ -92,11 +97,23 @@ def arm_gain_loss_calls(spark: SparkSession, base: str, undo: float = 0.5) -> Da
     Levels closer to 0 than ``undo`` times the sample's noise are neutral. Samples with next to no
     noise have too few records for a call.
     """
-    prof = _Chain(spark, base).profile()
+    return _arm_calls(_Chain(spark, base).profile(), undo)
+
+
+def _level_call(level: Column, noise: Column, undo: float) -> Column:
+    """Gain, loss or neutral; null for a sample with next to no noise."""
+    return F.when(noise >= MIN_NOISE, F.when((level == 0) | (F.abs(level) < undo * noise), "neutral").when(level > 0, "gain").when(level < 0, "loss"))
+
+
+def arm_calls_from(counts: DataFrame, t: Tables) -> DataFrame:
+    """The calls of ``arm_gain_loss_calls`` from bin counts that are at hand."""
+    corrected = cut_lineage(cn.gc_lowess(cn.laplace_ratio(counts), t.bin_gc))
+    return _arm_calls(cn.good_profile(corrected, t.genome_bins, t.bad_bins, t.bin_gc))
+
+
+def _arm_calls(prof: DataFrame, undo: float = 0.5) -> DataFrame:
     arms = cn.arm_level_summary(prof).join(cn.noise_mad(prof).select("sample_id", "noise"), "sample_id")
-    level = F.col("median_log2")
-    call = F.when(F.col("noise") >= 1e-6, F.when((level == 0) | (F.abs(level) < undo * F.col("noise")), "neutral").when(level > 0, "gain").when(level < 0, "loss"))
-    return arms.select("sample_id", "chrom_arm", "median_log2", "noise", call.alias("call"))
+    return arms.select("sample_id", "chrom_arm", "median_log2", "noise", _level_call(F.col("median_log2"), F.col("noise"), undo).alias("call"))
 
 
 def segment_index(spark: SparkSession, base: str) -> DataFrame:
@@ -169,7 +186,10 @@ def copy_number_profile(spark: SparkSession, base: str) -> DataFrame:
     A bin without a GC value has no corrected ratio and takes part in no segment; it gets the
     segment before it on its chromosome arm, or else the one after it.
     """
-    c = _Chain(spark, base)
+    return _segment_values(_Chain(spark, base))
+
+
+def _segment_values(c: _Chain) -> DataFrame:
     prof, values, noise, segs = _segmented(c)
     merged = cut_lineage(cn.segment_merge_short(segs, values, noise))
     rows = merged.withColumn("value_row", F.explode(F.sequence(F.col("seg_start"), F.col("seg_end"))))
@@ -194,3 +214,48 @@ def copy_number_profile(spark: SparkSession, base: str) -> DataFrame:
         "seg_mean_log2",
         F.pow(F.lit(2.0), F.col("seg_mean_log2")).alias("seg_value"),
     )
+
+
+def cohort_gain_loss_frequency(spark: SparkSession, base: str, undo: float = 0.5) -> DataFrame:
+    """For every good bin, in how many tumours of the cohort it lies in a gained and in a lost segment.
+
+    Every tumour weighs the same. Tumours with too few records for a call don't count.
+    """
+    c = _Chain(spark, base)
+    t = c.t
+    noise = cn.noise_mad(c.profile()).where(F.col("noise") >= MIN_NOISE).select("sample_id", "noise")
+    tumours = cut_lineage(noise.join(t.sample_runs.where(~F.col("is_control")).select("sample_id"), "sample_id", "left_semi"))
+    called = _segment_values(c).join(broadcast_checked(tumours, grows=True), "sample_id")
+    called = called.withColumn("_call", _level_call(F.col("seg_mean_log2"), F.col("noise"), undo))
+    per_bin = called.groupBy("bin_id").agg(F.count_if(F.col("_call") == "gain").alias("n_gain"), F.count_if(F.col("_call") == "loss").alias("n_loss"))
+    good = bn.good_bins(t.genome_bins, t.bad_bins, cn.CNV_BIN_SET).select("bin_id", "chrom", "start", "end")
+    rows = good.join(per_bin, "bin_id", "left").fillna(0, ["n_gain", "n_loss"])
+    return rows.select("bin_id", "chrom", "start", "end", F.lit(tumours.count()).cast("bigint").alias("n_samples"), "n_gain", "n_loss")
+
+
+def bad_bins_build(spark: SparkSession, base: str, out: str | None = None, max_dev: float = 3.0) -> DataFrame:
+    """Judge every 5k bin by the pooled depth of the cohort's own control runs.
+
+    A bin is bad if its depth, corrected for GC content, lies further from its chromosome's median than
+    ``max_dev`` times the usual spread; so are bins of chrY and bins without a corrected depth. ``out``
+    (which must not exist) gets the bad bins in the form of the table ``bad_bins``. With too few
+    records to tell, ``is_bad`` is null.
+    """
+    t = Tables(spark, base)
+    controls = t.sample_runs.where("is_control").select("sample_id")
+    used = al.used_records(t.alignments.join(controls, "sample_id", "left_semi"), t.duplex_pairs)
+    counted = bn.assign_bins(used, t.genome_bins, cn.CNV_BIN_SET, how="inner").groupBy("bin_id").agg(F.count(F.lit(1)).alias("bincount"))
+    bins = bn.bins_of_set(t.genome_bins, cn.CNV_BIN_SET).select("bin_id", "bin_no", "chrom")
+    pooled = cut_lineage(bins.join(counted, "bin_id", "left").fillna(0, "bincount").withColumn("sample_id", F.lit("controls")))
+    low = cn.gc_lowess(cn.laplace_ratio(pooled), t.bin_gc).select("bin_id", F.log2("lowratio").alias("_log2"))
+    levels = pooled.join(low, "bin_id")
+    judged = levels.withColumn("deviation", F.col("_log2") - F.median("_log2").over(Window.partitionBy("chrom")))
+    # One row per bin of a set of fixed size.
+    spread = MAD_SCALE * F.median(F.when(F.col("chrom") != "chrY", F.abs("deviation"))).over(Window.partitionBy())
+    judged = judged.withColumn("_spread", spread)
+    beyond = F.when(F.col("_spread") >= MIN_NOISE, F.abs("deviation") > max_dev * F.col("_spread"))
+    is_bad = F.when((F.col("chrom") == "chrY") | F.col("deviation").isNull(), F.lit(True)).otherwise(beyond)
+    judged = cut_lineage(judged.select("bin_id", "bin_no", "bincount", "deviation", is_bad.alias("is_bad")))
+    out = out or f"{fresh_work_path(spark, 'bad_bins')}/bad_bins.parquet"
+    judged.where("is_bad").select(F.lit(cn.CNV_BIN_SET).alias("bin_set"), "bin_no").write.parquet(out)
+    return judged

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
 from ploidy.operators import focal as fc
+from ploidy.operators.amplicons import amplicon_groups as group_amplicons
+from ploidy.operators.losses import gene_loss_calls as call_gene_losses
 from ploidy.sources.tables import Tables, cut_lineage, fresh_work_path
 
 FOCAL_BIN_SET = "50k"
@@ -117,6 +119,21 @@ def gene_copy_table(spark: SparkSession, base: str) -> DataFrame:
     return fc.gene_copy_table(cut_lineage(_counts_50k(t)), t.control_profile, t.gene_catalog)
 
 
+def gene_loss_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Deletions of catalogue genes in every sample, which the focal report can't show."""
+    t = Tables(spark, base)
+    counts = cut_lineage(_counts_50k(t))
+    report = fc.focal_report(counts, t.control_profile, t.gene_catalog)
+    return call_gene_losses(counts, report, t.control_profile, t.gene_catalog, t.bin_gc)
+
+
+def amplicon_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Amplified regions of every sample, with those that single reads join under one number."""
+    t = Tables(spark, base)
+    report = cut_lineage(fc.focal_report(_counts_50k(t), t.control_profile, t.gene_catalog))
+    return group_amplicons(al.used_records(t.alignments, t.duplex_pairs), report, t.genome_bins, FOCAL_BIN_SET)
+
+
 def gain_first_slice(spark: SparkSession, base: str) -> DataFrame:
     """For every reported gain, after which time slice of the run it was first seen and since when it stayed."""
     t = Tables(spark, base)

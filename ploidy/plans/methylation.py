@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ploidy.operators import methylation as me
-from ploidy.sources.tables import Tables, cut_lineage
+from ploidy.sources.tables import Tables, cut_lineage, fresh_work_path
 
 
 def repair_join(spark: SparkSession, base: str) -> DataFrame:
@@ -72,3 +72,16 @@ def methylation_classify(spark: SparkSession, base: str) -> DataFrame:
     )
     centroids = me.train_centroids(states, labels)
     return me.classify(states, centroids, own_labels=labels)
+
+
+def classifier_training_table(spark: SparkSession, base: str, out: str | None = None, top: int = 100_000) -> DataFrame:
+    """States of the ``top`` probes of each build that tell most samples apart, to train a classifier on.
+
+    The table is written by build under ``out``, which must not exist yet, and read back.
+    """
+    out = out or f"{fresh_work_path(spark, 'classifier_training')}/table"
+    states = cut_lineage(methylation_probe_states(spark, base))
+    me.telling_states(states, top).repartition("ref_build", "probe_id").write.partitionBy("ref_build").parquet(out)
+    columns = ["sample_id", "ref_build", "probe_id", "probe_rank", "n_samples", "n_split", "methylated"]
+    schema = "sample_id string, probe_id string, probe_rank int, n_samples long, n_split long, methylated boolean, ref_build string"
+    return spark.read.schema(schema).parquet(out).select(columns)

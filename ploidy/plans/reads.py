@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ploidy.operators import alignments as al
+from ploidy.operators import pores
 from ploidy.operators import reads as rd
 from ploidy.sources.tables import Tables
 
@@ -111,3 +112,9 @@ def sample_qc_report(spark: SparkSession, base: str) -> DataFrame:
             "ok",
         )
     )
+
+
+def pore_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """How busy the channels are in each time slice of a run, to decide whether it is worth continuing."""
+    t = Tables(spark, base)
+    return pores.pore_occupancy(t.seq_reads, t.sample_runs)
