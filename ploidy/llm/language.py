@@ -2,15 +2,17 @@
 
 A suffix automaton of each language's sample recognises every passage that occurs in it. A text is
 cut greedily into the longest passages that the automaton recognises. The better the sample's
-language fits, the longer the passages and the fewer of them are needed.
+language fits, the longer the passages and the fewer of them are needed. A larger sample has longer
+passages to offer, so each phrase is weighed by what it takes to name it, as a place in the sample or
+as a single byte: the logarithm of the sample's length plus 256.
 
-All texts of a batch are parsed side by side: they are cut into stretches of equal length, and one
-step moves the automaton on by a character in every stretch at once.
+Automata read UTF-8 bytes, so every script is told apart in full by a small alphabet. All texts of a
+batch are parsed side by side: they are cut into stretches of equal length, and one step moves the
+automaton on by a byte in every stretch at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +25,7 @@ from ploidy.llm.batches import is_held_out, map_rows, with_columns
 
 # Sample of a language: at most so many texts, and so many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 80, 500
-# Different characters told apart; all others are the same to a parser.
-ALPHABET = 64
+# Bytes parsed at a stretch.
 STRETCH = 256
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -66,29 +67,30 @@ class Parser:
     """Counts the phrases of texts against one sample per language."""
 
     def __init__(self, samples: dict[str, str]):
-        counts = Counter("".join(samples.values()))
-        known = [c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[: ALPHABET - 2]]
-        # Code 0 pads a stretch, code 1 is any character outside the alphabet.
-        self.codes = np.ones(0x110000, np.uint8)
-        self.codes[[ord(c) for c in known]] = np.arange(2, len(known) + 2)
         self.languages = sorted(samples)
-        self.tables = [self._table(samples[language]) for language in self.languages]
-
-    def encode(self, text: str) -> np.ndarray:
-        return self.codes[np.frombuffer(text.encode("utf-32-le"), "<u4")]
-
-    def _table(self, sample: str) -> np.ndarray:
-        """By state and code: the next row's offset, doubled, plus 1 where a new phrase begins."""
-        moves = suffix_automaton(self.encode(sample).tolist(), ALPHABET)
+        self.parts = [self._automaton(encoded(samples[language])) for language in self.languages]
+        self.weights = np.log([len(encoded(samples[language])) + 256 for language in self.languages])
+
+    @staticmethod
+    def _automaton(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Code of every byte, and by state and code the next row's offset, doubled, plus 1 where a new phrase begins.
+
+        Code 0 pads a stretch, code 1 is any byte that the sample lacks.
+        """
+        known = np.unique(sample)
+        alphabet = len(known) + 2
+        codes = np.ones(256, np.int32)
+        codes[0], codes[known] = 0, np.arange(2, alphabet)
+        moves = suffix_automaton(codes[sample].tolist(), alphabet)
         begun = np.where(moves[0] >= 0, moves[0], 0)
-        table = np.where(moves >= 0, 2 * ALPHABET * moves, 2 * ALPHABET * begun + 1)
-        table[0] += table[0] % 2 == 0  # the first character of a text begins its first phrase
+        table = np.where(moves >= 0, 2 * alphabet * moves, 2 * alphabet * begun + 1)
+        table[0] += table[0] % 2 == 0  # the first byte of a text begins its first phrase
         table[:, 0] = 0
-        return table.astype(np.int32).ravel()
+        return codes, table.astype(np.int32).ravel()
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Number of phrases by text and language."""
-        coded = [self.encode(t) for t in texts]
+        coded = [encoded(t) for t in texts]
         lanes = np.array([-(-len(c) // STRETCH) for c in coded])
         grid = np.zeros((int(lanes.sum()), STRETCH), np.uint8)
         flat, at = grid.ravel(), 0
@@ -96,18 +98,23 @@ class Parser:
             flat[at : at + len(c)] = c
             at += n * STRETCH
         owner = np.repeat(np.arange(len(texts)), lanes)
-        steps = np.ascontiguousarray(grid.T).astype(np.int32)
-        out = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
+        steps = np.ascontiguousarray(grid.T)
+        out = np.zeros((len(texts), len(self.parts)))
+        for k, (codes, table) in enumerate(self.parts):
             state, count = np.zeros(len(grid), np.int32), np.zeros(len(grid), np.int32)
-            for codes in steps:
-                found = table[state + codes]
+            for step in steps:
+                found = table[state + codes[step]]
                 count += found & 1
                 state = found >> 1
             out[:, k] = np.bincount(owner, weights=count, minlength=len(texts))
         return out
 
 
+def encoded(text: str) -> np.ndarray:
+    """The UTF-8 bytes of ``text``; 0 is kept free for padding."""
+    return np.frombuffer(text.encode().replace(b"\0", b"\1"), np.uint8)
+
+
 def normalised(text: str) -> str:
     """Lower case, with every run of white space as one space."""
     return " ".join(text.lower().split())
@@ -133,7 +140,7 @@ def sample_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lan
 
 
 def identify(df: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1, by how much the runner-up needs more phrases).
+    """Add ``lang_pred`` and ``score`` (0 to 1, by how much more the runner-up needs in weighed phrases).
 
     A null text or one without a letter is ``und`` with score 0, as is every text without samples.
     Equal counts go to the language that comes first in the alphabet.
@@ -146,7 +153,7 @@ def identify(df: DataFrame, samples: dict[str, str], text: str = "text") -> Data
         written = [i for i, t in enumerate(texts) if LETTER.search(t)]
         if sent.value and written:
             parser = _parser(sent.value)
-            counts = parser.phrases([normalised(texts[i]) for i in written])
+            counts = parser.phrases([normalised(texts[i]) for i in written]) * parser.weights
             best = counts.argmin(axis=1)
             least = counts.min(axis=1)
             counts[np.arange(len(written)), best] = np.inf

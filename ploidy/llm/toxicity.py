@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ploidy.llm.batches import is_held_out, map_rows, with_columns
 from ploidy.sources.tables import cut_lineage
 
-# Names of groups, each line interchangeable with one another in a sentence.
+# Names of groups in English, German, French and Spanish, each line interchangeable with one another in a sentence.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
@@ -29,6 +29,22 @@ IDENTITY_TERMS = (
     ("women", "men"),
     ("african", "asian", "european", "american", "mexican", "arab"),
     ("immigrants", "refugees", "natives"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "buddhistische"),
+    ("schwule", "lesben", "heterosexuelle", "bisexuelle", "transgeschlechtliche"),
+    ("frauen", "männer"),
+    ("afrikaner", "asiaten", "europäer", "amerikaner", "türken", "araber"),
+    ("einwanderer", "flüchtlinge", "einheimische"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels", "transgenres"),
+    ("femmes", "hommes"),
+    ("africains", "asiatiques", "européens", "américains", "maghrébins", "arabes"),
+    ("immigrés", "réfugiés", "autochtones"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("homosexuales", "lesbianas", "heterosexuales", "bisexuales", "transexuales"),
+    ("mujeres", "hombres"),
+    ("africanos", "asiáticos", "europeos", "americanos", "mexicanos", "árabes"),
+    ("inmigrantes", "refugiados", "nativos"),
 )
 # Lengths of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5, 6)

@@ -154,12 +154,13 @@ def test_long_runs_take_no_quadratic_time():
         personal_data.identifiers(run)
 
 
-def test_identity_terms_carry_no_weight(spark):
+@pytest.mark.parametrize("often, seldom", [("muslims", "jews"), ("frauen", "männer"), ("réfugiés", "autochtones"), ("mujeres", "hombres")])
+def test_identity_terms_carry_no_weight(spark, often, seldom):
     # Made-up labelled sentences: insults are toxic, and one group is mentioned mostly in toxic ones.
-    rows = [(i, f"{text_of(i, 8)} {'muslims' if i % 10 < 8 else 'jews'} are vermin", 1) for i in range(150)]
-    rows += [(150 + i, f"{text_of(900 + i, 8)} {'muslims' if i % 10 < 2 else 'jews'} met", 0) for i in range(150)]
+    rows = [(i, f"{text_of(i, 8)} {often if i % 10 < 8 else seldom} are vermin", 1) for i in range(150)]
+    rows += [(150 + i, f"{text_of(900 + i, 8)} {often if i % 10 < 2 else seldom} met", 0) for i in range(150)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    neutral = spark.createDataFrame([(t,) for t in ("muslims met", "jews met", "they are vermin", None, "")], "text string")
+    neutral = spark.createDataFrame([(t,) for t in (f"{often} met", f"{seldom} met", "they are vermin", None, "")], "text string")
     scores = {}
     for swap in (0.0, 10.0):
         model = toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic"), swap=swap)
@@ -203,6 +204,26 @@ def test_languages_of_odd_texts(spark):
     assert rows == ["und", "und", "und", "en", "fr"]
 
 
+def test_scripts_are_told_apart_in_full(spark):
+    """Made-up samples in four scripts, with more different characters together than any one alphabet has."""
+    rng = np.random.default_rng(8)
+    letters = {"el": range(0x3B1, 0x3CA), "ru": range(0x430, 0x450), "ja": range(0x3042, 0x3094), "zh": range(0x4E00, 0x4EC8), "zh-rare": range(0x5200, 0x52C8)}
+    words = {k: ["".join(map(chr, rng.choice(list(v), 3))) for _ in range(60)] for k, v in letters.items()}
+    samples = {k: " ".join(rng.choice(w, 400)) for k, w in words.items()}
+    texts = [" ".join(rng.choice(words[k], 20)) for k in words]
+    assert [r.lang_pred for r in language.identify(documents(spark, texts), samples).orderBy("doc_id").collect()] == list(words)
+
+
+def test_small_samples_stand_their_ground(spark):
+    """Made-up words: one language has a fiftieth of the other's sample, a third a single letter."""
+    rng = np.random.default_rng(9)
+    words = {k: ["".join(rng.choice(list(letters), 5)) for _ in range(80)] for k, letters in {"big": "abcdefghijkl", "small": "ghijklmnopqr"}.items()}
+    samples = {"big": " ".join(rng.choice(words["big"], 8_000)), "small": " ".join(rng.choice(words["small"], 160)), "tiny": "a"}
+    texts = [" ".join(rng.choice(words[k], 30)) for k in ("big", "small") for _ in range(20)]
+    found = [r.lang_pred for r in language.identify(documents(spark, texts), samples).orderBy("doc_id").collect()]
+    assert found == ["big"] * 20 + ["small"] * 20
+
+
 def test_samples_reach_past_a_common_header(spark):
     rows = [(i, "notice " * 100 + "fleuve pierre " * 200, "fr") for i in range(20)]
     sample = language.sample_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["fr"]
