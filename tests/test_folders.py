@@ -48,6 +48,32 @@ def test_counts_equal_a_plain_count(spark, small_dir):
     assert found == dict(want) and len(got) == (len(runs) - len(rejected)) * len(bins)
 
 
+def test_parts_that_arrive_one_by_one_give_the_same_counts(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    lines = t.folder_lines.orderBy("line_id").toPandas()
+    parts = list(lines.groupby(["time_slice", "sample_id", "kind"]))
+
+    def arrive(some):
+        for (time_slice, sample, kind), own in some:
+            place = tmp_path / "runs" / sample / kind
+            place.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "whole").write_text("\n".join(own.line) + "\n")
+            (tmp_path / "whole").rename(place / f"part{time_slice}.sam")
+
+    root = str(tmp_path / "state")
+    for some in (parts[: len(parts) // 2], parts[len(parts) // 2 :]):  # the second run starts from the first one's checkpoint
+        arrive(some)
+        folders.follow_run_folders(spark, str(tmp_path / "runs"), t.run_folders, t.genome_bins, root, files_at_once=len(parts) // 3)
+    got = folders.counts_so_far(spark, root, t.run_folders, t.genome_bins).select("sample_id", "bin_id", "bincount").toPandas()
+    out = str(tmp_path / "tables")
+    want = folders.run_folders_to_cohort(spark, small_dir, out).where("bin_set = '5k'").select("sample_id", "bin_id", "bincount").toPandas()
+    order = ["sample_id", "bin_id"]
+    pd.testing.assert_frame_equal(got.sort_values(order, ignore_index=True), want.sort_values(order, ignore_index=True))
+    usable = {r.sample_id for r in spark.read.parquet(f"{out}/stats").select("sample_id").distinct().collect()}
+    bad = spark.read.parquet(f"{root}/quarantine/data").toPandas()
+    assert sorted(bad.line[bad.sample_id.isin(usable)]) == sorted(r.line for r in spark.read.parquet(f"{out}/quarantine").collect())
+
+
 def test_arm_calls_follow_level_and_noise(spark, mid_dir):
     from ploidy.plans import copynumber
 
