@@ -1,11 +1,12 @@
 """Watching runs while they last: counted records, bin depth and focal gains after every time slice.
 
-Alignment records and duplex pair lines come in through one stream with two kinds of state, both in the
-state store that the stream's checkpoint keeps:
+Alignment records and duplex pair lines come in through one stream:
 
-* for every read, the bins of its records, so that a pair line can take back what was counted before
-  it came, and records that come after it are never counted;
-* for every run, the number of records by time slice and bin.
+* the state store that the stream's checkpoint keeps holds the bins of every read's records, so that a
+  pair line can take back what was counted before it came, and records that come after it are never
+  counted. The reads of a run are dealt to ``READ_GROUPS`` groups, which are looked up as one each;
+* what a batch changes in the counts by run, time slice and bin is written per batch, and merged now and
+  then, as in the other live jobs.
 
 A batch therefore does work for its new rows and for the bins of the runs they belong to, however long
 the runs have lasted. What is written for a run is replaced as a whole, so gains that have vanished
@@ -14,11 +15,11 @@ don't stay behind.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -32,8 +33,8 @@ from ploidy.sources.tables import Tables, cut_lineage
 from ploidy.streaming import live as lv
 
 DEPTH_BINS, GAIN_BINS = "5k", "50k"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# With a new pair line, all reads of its group are looked at.
+READ_GROUPS = 256
 
 STATE = T.StructType(
     [
@@ -46,98 +47,88 @@ STATE = T.StructType(
 )
 
 
+CHANGES = T.StructType(
+    [
+        T.StructField("sample_id", T.StringType()),
+        T.StructField("time_slice", T.IntegerType()),
+        T.StructField("bin_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+COUNTED = pa.schema([("qname", pa.string()), ("time_slice", pa.int32()), ("bin_id", pa.int64())])
+
+
 def run_events(spark: SparkSession, base: str, genome_bins: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records and pair lines as one stream of (sample_id, qname, time_slice, bin_id, is_pair).
 
-    A record that passes the filter has a row for its bin of either set; any other has one without a
-    bin, which still says that the time slice exists. Pair lines name the complement.
+    A record that passes the filter has a row for its bin of either set; any other has one with
+    ``UNBINNED_KEY``, which still says that the time slice exists. Pair lines name the complement.
     """
     records = lv.stream_table(spark, base, "alignments", max_files_per_trigger)
     place = F.when(al.passes_filter(), F.col("pos") - 1)
     records = records.select("sample_id", "qname", "time_slice", "rname", place.alias("pos0"))
     bins = genome_bins.where(F.col("bin_set").isin(DEPTH_BINS, GAIN_BINS)).select("bin_id", F.col("chrom").alias("_chrom"), F.col("start").alias("_start"), F.col("end").alias("_end"))
     binned = interval_join(records, bins, ["rname"], ["_chrom"], "pos0", "_start", "_end", how="left")
-    pairs = lv.stream_table(spark, base, "duplex_pairs", max_files_per_trigger).select("sample_id", second_field("pair_line").alias("qname"), F.lit(True).alias("is_pair"))
-    return binned.select("sample_id", "qname", "time_slice", "bin_id").unionByName(pairs.where(F.col("qname").isNotNull()), allowMissingColumns=True)
+    no_bin = F.lit(al.UNBINNED_KEY)
+    binned = binned.select("sample_id", "qname", "time_slice", F.coalesce("bin_id", no_bin).alias("bin_id"), F.lit(False).alias("is_pair"))
+    pairs = lv.stream_table(spark, base, "duplex_pairs", max_files_per_trigger).select(
+        "sample_id", second_field("pair_line").alias("qname"), "time_slice", no_bin.alias("bin_id"), F.lit(True).alias("is_pair")
+    )
+    return binned.unionByName(pairs.where(F.col("qname").isNotNull()))
 
 
-class ReadBins(StatefulProcessor):
-    """Changes of the counts (time_slice, bin_id, n) that the new rows of one read make."""
+def _packed(records: pd.DataFrame) -> tuple[bytes]:
+    return (pa.RecordBatch.from_pandas(records[COUNTED.names], COUNTED, preserve_index=False).serialize().to_pybytes(),)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("read", "is_complement boolean, slices array<int>, bins array<long>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        sample, _ = key
-        new, slices, is_pair = [], set(), False
-        for r in rows:
-            if r.is_pair:
-                is_pair = True
-            else:
-                slices.add(r.time_slice)
-                if r.bin_id is not None:
-                    new.append((r.time_slice, r.bin_id))
-        for time_slice in slices:
-            yield Row(sample_id=sample, time_slice=time_slice, bin_id=None, n=0)
-        if not new and not is_pair:
-            return
-        was_complement, old_slices, old_bins = self.seen.get() or (False, [], [])
-        if was_complement:
-            return
-        if is_pair:
-            self.seen.update((True, [], []))
-            changes, sign = Counter(zip(old_slices, old_bins)), -1
-        else:
-            self.seen.update((False, [*old_slices, *(s for s, _ in new)], [*old_bins, *(b for _, b in new)]))
-            changes, sign = Counter(new), 1
-        for (time_slice, bin_id), n in changes.items():
-            yield Row(sample_id=sample, time_slice=time_slice, bin_id=bin_id, n=sign * n)
 
-    def close(self) -> None:
-        pass
+def _unpacked(rows: Iterator[tuple]) -> pd.DataFrame:
+    batches = [pa.ipc.read_record_batch(pa.py_buffer(packed), COUNTED) for (packed,) in rows]
+    return pa.Table.from_batches(batches, COUNTED).to_pandas()
 
 
-class RunCounts(StatefulProcessor):
-    """All counts of a run that has changed, one row for each of its time slices."""
+class ReadBins(StatefulProcessor):
+    """Changes of the counts (time_slice, bin_id, n) that the new rows of one group of reads make."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.slices = handle.getMapState("slices", "time_slice int", "bins binary, counts binary")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        changes: dict[int, Counter] = {}
-        for r in rows:
-            changed = changes.setdefault(r.time_slice, Counter())
-            if r.bin_id is not None:
-                changed[r.bin_id] += r.n
-        held = {k[0]: v for k, v in self.slices.iterator()}
-        for time_slice, changed in changes.items():
-            if any(changed.values()) or time_slice not in held:
-                bins, counts = held.get(time_slice, (b"", b""))
-                total = Counter(dict(zip(np.frombuffer(bins, "<i8").tolist(), np.frombuffer(counts, "<i8").tolist())))
-                total.update(changed)
-                left = {b: n for b, n in total.items() if n}
-                held[time_slice] = np.array(list(left), "<i8").tobytes(), np.array(list(left.values()), "<i8").tobytes()
-                self.slices.updateValue((time_slice,), held[time_slice])
-        for time_slice, (bins, counts) in held.items():
-            yield Row(sample_id=key[0], time_slice=time_slice, bins=np.frombuffer(bins, "<i8").tolist(), counts=np.frombuffer(counts, "<i8").tolist())
+        self.counted = handle.getListState("counted", "records binary")
+        self.complements = handle.getListState("complements", "qnames array<string>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows))
+        known = {q for (qnames,) in self.complements.get() for q in qnames}
+        paired = set(new["qname"][new["is_pair"]]) - known
+        records = new[~new["is_pair"]].assign(n=1)
+        # Records of complements lie in no bin from the start.
+        records["bin_id"] = records["bin_id"].mask(records["qname"].isin(known | paired), al.UNBINNED_KEY)
+        counted, changes = records[records["bin_id"] != al.UNBINNED_KEY], records
+        if paired:
+            self.complements.appendValue((sorted(paired),))
+            held = _unpacked(self.counted.get())
+            gone = held["qname"].isin(paired)
+            changes = pd.concat([records, held[gone].assign(n=-1)])
+            self.counted.put([_packed(pd.concat([held[~gone], counted]))])
+        elif len(counted):
+            self.counted.appendValue(_packed(counted))
+        out = changes.groupby(["time_slice", "bin_id"], as_index=False, dropna=False)["n"].sum()
+        out.insert(0, "sample_id", key[0])
+        yield out
 
     def close(self) -> None:
         pass
 
 
-def run_counts(events: DataFrame) -> DataFrame:
-    """Stream of all counts (sample_id, time_slice, bins, counts) of the runs that a batch has rows of."""
-    changes = events.groupBy("sample_id", "qname").transformWithState(ReadBins(), "sample_id string, time_slice int, bin_id long, n long", "Append", "None")
-    return changes.groupBy("sample_id").transformWithState(RunCounts(), "sample_id string, time_slice int, bins array<long>, counts array<long>", "Append", "None")
+def count_changes(events: DataFrame) -> DataFrame:
+    """Stream of what new rows change in the counts (sample_id, time_slice, bin_id, n)."""
+    group = F.pmod(F.xxhash64("qname"), F.lit(READ_GROUPS)).alias("_group")
+    return events.select("*", group).groupBy("sample_id", "_group").transformWithStateInPandas(ReadBins(), CHANGES, "Append", "None")
 
 
-def states_from(found: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+def states_from(counts: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Total records and median bin count after each slice of a run, and the focal report after each.
 
     Both have a struct of sample and slice as ``sample_id``.
     """
-    slices = found.select("sample_id", "time_slice")
-    counts = found.select("sample_id", "time_slice", F.explode(F.arrays_zip("bins", "counts")).alias("_c")).select("sample_id", "time_slice", F.col("_c.bins").alias("bin_id"), F.col("_c.counts").alias("n"))
+    slices = counts.select("sample_id", "time_slice").distinct()
     bins = tables.genome_bins
 
     def grid(bin_set: str) -> DataFrame:
@@ -158,33 +149,25 @@ def watch_runs(spark: SparkSession, base: str, root: str, live: bool = True, eve
     """
     ship_package(spark)
     tables = Tables(spark, base)
+    sink = lv.LiveSink(f"{root}/counts", f"{root}/checkpoint")
 
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        found = cut_lineage(batch)  # read several times, while the state changes once
-        changed = [r["sample_id"] for r in found.select("sample_id").distinct().collect()]  # runs, not reads
+    def refresh(_batch: DataFrame, batch_id: int) -> None:
+        new = spark.read.schema(CHANGES).parquet(f"{sink.path}/batch_id={batch_id}")
+        changed = [r["sample_id"] for r in new.select("sample_id").distinct().collect()]  # runs, not reads
         if not changed:
             return
-        depth, reports = states_from(found, tables)
+        counts = cut_lineage(lv.summed(lv.read_partials(spark, sink, CHANGES).where(F.col("sample_id").isin(changed))))
+        depth, reports = states_from(counts, tables)
         reports = cut_lineage(reports)
         gains = fc.report_counts(reports, depth).withColumnRenamed("n_reported", "n_gains")
         states = depth.join(gains, "sample_id").select("sample_id.*", "total_reads", "median_bincount", "n_gains")
         lv.write_report(states, changed, f"{root}/states")
-        latest = found.groupBy("sample_id").agg(F.max("time_slice").alias("time_slice"))
+        latest = counts.groupBy("sample_id").agg(F.max("time_slice").alias("time_slice"))
         current = reports.withColumn("time_slice", F.col("sample_id.time_slice")).withColumn("sample_id", F.col("sample_id.sample_id"))
         lv.write_report(current.join(latest, ["sample_id", "time_slice"]), changed, f"{root}/report")
 
-    # Keyed state of this kind needs the RocksDB store; other streams of the session keep theirs.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
-    try:
-        counts = run_counts(run_events(spark, base, tables.genome_bins, max_files_per_trigger))
-        writer = counts.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{root}/checkpoint")
-        query = (writer.trigger(processingTime=every) if live else writer.trigger(availableNow=True)).start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
-    if not live:
-        query.awaitTermination()
-    return query
+    changes = count_changes(run_events(spark, base, tables.genome_bins, max_files_per_trigger))
+    return lv.run_stream(changes, lv.summed, sink, live=live, after_batch=refresh, merge=lv.summed, every=every, keyed=True)
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:

@@ -167,6 +167,17 @@ def test_monitor_runs_until_stopped_and_takes_up_late_pair_lines(spark, small_di
     assert twice == {s: 2 * total for s, total, *_ in _expected_states(small_dir)}
 
 
+def test_monitor_looks_up_groups_of_reads(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(monitor, "READ_GROUPS", 4)
+    root = tempfile.mkdtemp(prefix="ploidy-live-run-")
+    query = monitor.watch_runs(spark, small_dir, root, live=False)
+    kept = max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"])
+    tables = Tables(spark, small_dir)
+    runs, reads = (tables.alignments.select(c).distinct().count() for c in ("sample_id", "qname"))
+    assert 0 < kept <= 4 * 4 * runs < reads
+    assert _last_states(spark, root) == _expected_states(small_dir)
+
+
 def test_merged_partials_replace_their_batches(spark):
     path = tempfile.mkdtemp(prefix="ploidy-partials-")
     schema = "sample_id string, n long"
