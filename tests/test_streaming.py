@@ -178,6 +178,15 @@ def test_monitor_looks_up_groups_of_reads(spark, small_dir, monkeypatch):
     assert _last_states(spark, root) == _expected_states(small_dir)
 
 
+def test_read_lists_have_one_file_for_each_slice(spark, small_dir):
+    from ploidy.plans import live
+
+    root = Path(tempfile.mkdtemp(prefix="ploidy-live-run-"))
+    live.live_slice_counts(spark, small_dir, root=str(root))
+    files = list(root.glob("passing_ids/batch_id=*/sample_id=*/slice=*/*.parquet"))
+    assert files and len(files) == len({f.parent for f in files})
+
+
 def test_merged_partials_replace_their_batches(spark):
     path = tempfile.mkdtemp(prefix="ploidy-partials-")
     schema = "sample_id string, n long"
