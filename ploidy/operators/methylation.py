@@ -23,20 +23,32 @@ READ_SITE = ["sample_id", "read_id", "ref_build", "chrom", "ref_pos", "strand"]
 SITE = ["sample_id", "ref_build", "chrom", "ref_pos", "strand"]
 MARGIN = 25
 THRESHOLD = 0.5
+# Calls that one task folds at most. Their hash tables take about 700 MB.
+CALLS_PER_TASK = 1 << 18
 # A sketch has two to this power of cells, for a standard error of 0.8 %.
 SKETCH_BITS = 14
 # Samples compared with as many others in one task, and probes unpacked at once.
 SAMPLE_BLOCK, PROBE_BLOCK = 256, 1 << 16
 
 
+def distinct_calls(mod_calls: DataFrame, keys: list[str] = READ_SITE) -> DataFrame:
+    """Calls without repeated rows, dealt out by ``keys`` so that tasks grow in number and not in size."""
+    calls = mod_calls.select(*READ_SITE, "mod_code", "call_prob", "is_primary")
+    tasks = -(-calls.count() // CALLS_PER_TASK)
+    many = tasks > calls.sparkSession.sparkContext.defaultParallelism
+    return (calls.repartition(tasks, *keys) if many else calls.repartition(*keys)).distinct()
+
+
 def collapse_mods(mod_calls: DataFrame, partition_by_site: bool = False) -> DataFrame:
     """One row per (read, site): 5hmC folded into 5mC, probabilities of distinct calls summed and capped at 1.
 
     Repeated rows count once. The calls are dealt out once, by site or by read and site; the
     three aggregations (repeats, codes, reads) all run on that partitioning.
     """
-    calls = mod_calls.select(*READ_SITE, "mod_code", "call_prob", "is_primary")
-    calls = calls.repartition(*(SITE if partition_by_site else READ_SITE)).distinct()
+    if partition_by_site:
+        calls = distinct_calls(mod_calls, SITE)
+    else:
+        calls = mod_calls.select(*READ_SITE, "mod_code", "call_prob", "is_primary").repartition(*READ_SITE).distinct()
     codes = calls.groupBy(*READ_SITE, "mod_code").agg(F.sum("call_prob").alias("_prob"), F.max("is_primary").alias("_primary"))
     return codes.groupBy(*READ_SITE).agg(
         F.least(F.sum("_prob"), F.lit(1.0)).alias("prob"),
