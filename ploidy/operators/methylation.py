@@ -45,10 +45,7 @@ def collapse_mods(mod_calls: DataFrame, partition_by_site: bool = False) -> Data
     Repeated rows count once. The calls are dealt out once, by site or by read and site; the
     three aggregations (repeats, codes, reads) all run on that partitioning.
     """
-    if partition_by_site:
-        calls = distinct_calls(mod_calls, SITE)
-    else:
-        calls = mod_calls.select(*READ_SITE, "mod_code", "call_prob", "is_primary").repartition(*READ_SITE).distinct()
+    calls = distinct_calls(mod_calls, SITE if partition_by_site else READ_SITE)
     codes = calls.groupBy(*READ_SITE, "mod_code").agg(F.sum("call_prob").alias("_prob"), F.max("is_primary").alias("_primary"))
     return codes.groupBy(*READ_SITE).agg(
         F.least(F.sum("_prob"), F.lit(1.0)).alias("prob"),

@@ -9,10 +9,10 @@ from ploidy.testing import diff_frames
 
 def test_no_task_folds_more_calls_than_allowed(spark, small_dir, monkeypatch):
     calls = Tables(spark, small_dir).mod_calls
-    want = [f(calls).toPandas() for f in (me.site_methylation_frequency,)]
+    want = [f(calls).toPandas() for f in (me.collapse_mods, me.site_methylation_frequency)]
     monkeypatch.setattr(me, "CALLS_PER_TASK", 50)
-    for keys in (me.SITE,):
+    for keys in (me.READ_SITE, me.SITE):
         sizes = me.distinct_calls(calls, keys).groupBy(F.spark_partition_id()).count().toPandas()["count"]
         assert sizes.max() <= 2 * 50
-    got = [f(calls).toPandas() for f in (me.site_methylation_frequency,)]
-    assert [diff_frames(a, b) for a, b in zip(got, want)] == [None]
+    got = [f(calls).toPandas() for f in (me.collapse_mods, me.site_methylation_frequency)]
+    assert [diff_frames(a, b) for a, b in zip(got, want)] == [None, None]
