@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,26 @@ from ploidy.session import ship_package
 
 # Rows handed to the function at once; bounds a worker's memory when texts are long.
 ROWS = 512
+# Bytes of text handed over at once to functions that are faster on many texts.
+TEXT_BYTES = 4_000_000
 
 
-def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = ROWS) -> DataFrame:
-    """Apply ``function`` to slices of at most ``rows`` rows of every partition."""
+def slices_by_size(batch: pa.RecordBatch, column: str | int, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose ``column`` takes less than ``size`` bytes, apart from the first row of each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+    for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(start, stop - start)
+
+
+def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = ROWS, sized: str | None = None) -> DataFrame:
+    """Apply ``function`` to slices of at most ``rows`` rows of every partition, or by the bytes in column ``sized``."""
     ship_package(df.sparkSession)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                yield function(batch.slice(start, rows))
+            parts = slices_by_size(batch, sized) if sized else (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+            yield from map(function, parts)
 
     return df.mapInArrow(over_partition, schema)
 

@@ -19,18 +19,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from ploidy.llm.batches import map_rows, with_columns
-from ploidy.llm.units import UnitEncoder
+from ploidy.llm.units import UnitEncoder, byte_characters
 
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Printable bytes stand for themselves, all others for the characters from 256 on, in order.
-PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
-
-
-def byte_characters() -> str:
-    """The character for each of the 256 bytes."""
-    others = iter(range(256, 512))
-    return "".join(chr(b if b in PRINTABLE else next(others)) for b in range(256))
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -125,7 +117,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str =
         return with_columns(batch, (text,), **{ids: pa.array(_codec(model.value).units.encode(texts), pa.binary())})
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != text]
-    return map_rows(df, encode, ", ".join([*kept, f"`{ids}` binary"]))
+    return map_rows(df, encode, ", ".join([*kept, f"`{ids}` binary"]), sized=text)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

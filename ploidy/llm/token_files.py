@@ -25,9 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from ploidy.llm.units import UnitEncoder
+from ploidy.llm.batches import slices_by_size
+from ploidy.llm.units import UnitEncoder, byte_characters
 from ploidy.session import ship_package
 from ploidy.sources.tables import cut_lineage
 
@@ -113,7 +114,15 @@ def _encoder(definition: str) -> UnitEncoder:
     def whole(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return UnitEncoder(whole, special)
+    # Words of letters are single pieces, so the model can have them without the search for pieces.
+    characters = byte_characters()
+    pieces = Tokenizer(tokenizer.model)
+    pieces.pre_tokenizer = pre_tokenizers.Split(characters[ord("\t")], "isolated")
+
+    def words(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in pieces.encode_batch_fast([t.encode().decode("latin-1").translate(characters) for t in texts])]
+
+    return UnitEncoder(whole, special, words)
 
 
 def write_ids(df: DataFrame, path: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -135,8 +144,7 @@ def write_ids(df: DataFrame, path: str, tokenizer_path: str, end_id: int, key: s
         keys, found, ids = [], [], 0
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for part in slices_by_size(batch, 1):
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for k, x in zip(part.column(0).to_pylist(), _encoder(definition.value).encode(texts)):
                     keys.append(-(2**63) if k is None else k)
