case_report: fold only modification calls near array probes

Symptom: case_report shuffles about three times what it reads, most of it modification calls.
Evidence: over 0.06 GB, all 2,080,388 calls were dealt out by read and site, 137 MB of 187. Only those within 25 bases of an array probe are used afterwards, 952,764 here and a few percent with a whole genome.
Fix: calls_near_probes picks these calls while they are read, by a broadcast lookup of the probes, which are a fixed table. If the probes are too many to broadcast, all calls are folded as before.
Effect: at 1 GB of input CPU 576 -> 547 s, shuffle 2.02 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 542 -> 542 MB; at 6 GB of input CPU 1629 -> 1479 s, shuffle 13.15 -> 7.24 GB, spill 5.21 -> 0.00 GB, read 3.15 -> 3.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 940 -> 708 MB; with hot keys, at 1 GB of input CPU 529 -> 474 s, shuffle 2.08 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.67 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 542 -> 542 MB.

@@ -155,7 +155,8 @@ def interval_join(
     """Join each point to the intervals of equal keys that contain its position.
 
     ``intervals`` columns other than the keys must not clash with ``points`` columns.
-    ``how`` is ``inner`` or ``left`` (points without an interval keep null interval columns).
+    ``how`` is ``inner``, ``left`` (points without an interval keep null interval columns) or
+    ``left_semi`` (points in any interval, once and without interval columns).
     """
     if tile is None:
         tile = pick_tile(intervals, start, end)

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ploidy.operators.alignments import filter_alignments
-from ploidy.operators.joins import broadcast_checked, interval_join
+from ploidy.operators.joins import BROADCAST_MAX_ROWS, bounded_count, broadcast_checked, interval_join, tile_intervals
 from ploidy.session import ship_package
 from ploidy.sources.tables import cut_lineage
 
 READ_SITE = ["sample_id", "read_id", "ref_build", "chrom", "ref_pos", "strand"]
 SITE = ["sample_id", "ref_build", "chrom", "ref_pos", "strand"]
 MARGIN = 25
+# Bases in a tile of the lookup of probes.
+PROBE_TILE = 1024
 THRESHOLD = 0.5
 # Calls that one task folds at most. Their hash tables take about 700 MB.
 CALLS_PER_TASK = 1 << 18
@@ -66,21 +68,37 @@ def site_methylation_frequency(mod_calls: DataFrame, threshold: float = THRESHOL
     return site_frequency(collapse_mods(mod_calls, partition_by_site=True), threshold)
 
 
-def probe_states(collapsed: DataFrame, probes: DataFrame, margin: int = MARGIN, threshold: float = THRESHOLD) -> DataFrame:
-    """Per (sample, build, probe): summed calls within ``margin`` bases of the probe and their state.
-
-    Probes are a fixed table; the call-to-probe lookup is a tiled interval join on
-    (build, chrom), so every call probes a hash table instead of scanning probes.
-    """
-    win = probes.select(
+def _probe_windows(probes: DataFrame, margin: int) -> DataFrame:
+    return probes.select(
         F.col("probe_id"),
         F.col("ref_build").alias("_p_build"),
         F.col("chrom").alias("_p_chrom"),
         (F.col("start") - margin).alias("_p_lo"),
         (F.col("end") + margin).alias("_p_hi"),
     ).distinct()
+
+
+def calls_near_probes(mod_calls: DataFrame, probes: DataFrame, margin: int = MARGIN) -> DataFrame:
+    """Calls that :func:`probe_states` can use, chosen before they are dealt out by read and site.
+
+    An array covers a few percent of all sites. A site is kept or left out with all its calls, so folding
+    them gives the same. Probes too many to broadcast choose nothing, as all calls would be shuffled for it.
+    """
+    windows = _probe_windows(probes, margin).drop("probe_id")
+    if bounded_count(tile_intervals(windows, "_p_lo", F.col("_p_hi"), PROBE_TILE), BROADCAST_MAX_ROWS) > BROADCAST_MAX_ROWS:
+        return mod_calls
+    return interval_join(mod_calls, windows, ["ref_build", "chrom"], ["_p_build", "_p_chrom"], "ref_pos", "_p_lo", "_p_hi", how="left_semi", end_inclusive=True, tile=PROBE_TILE)
+
+
+def probe_states(collapsed: DataFrame, probes: DataFrame, margin: int = MARGIN, threshold: float = THRESHOLD) -> DataFrame:
+    """Per (sample, build, probe): summed calls within ``margin`` bases of the probe and their state.
+
+    Probes are a fixed table; the call-to-probe lookup is a tiled interval join on
+    (build, chrom), so every call probes a hash table instead of scanning probes.
+    """
+    win = _probe_windows(probes, margin)
     calls = collapsed.select("sample_id", "ref_build", "chrom", "ref_pos", "prob")
-    hit = interval_join(calls, win, ["ref_build", "chrom"], ["_p_build", "_p_chrom"], "ref_pos", "_p_lo", "_p_hi", end_inclusive=True, tile=1024)
+    hit = interval_join(calls, win, ["ref_build", "chrom"], ["_p_build", "_p_chrom"], "ref_pos", "_p_lo", "_p_hi", end_inclusive=True, tile=PROBE_TILE)
     return hit.groupBy("sample_id", "ref_build", "probe_id").agg(
         F.count(F.lit(1)).alias("n_calls"), F.avg("prob").alias("mean_prob")
     ).withColumn("methylated", F.col("mean_prob") >= threshold)

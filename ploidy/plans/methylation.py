@@ -33,7 +33,7 @@ def site_methylation_frequency(spark: SparkSession, base: str) -> DataFrame:
 def methylation_probe_states(spark: SparkSession, base: str) -> DataFrame:
     """One methylation state per sample, build and array probe."""
     t = Tables(spark, base)
-    return me.probe_states(me.collapse_mods(t.mod_calls), t.probes)
+    return me.probe_states(me.collapse_mods(me.calls_near_probes(t.mod_calls, t.probes)), t.probes)
 
 
 def probe_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -66,7 +66,7 @@ def methylation_classify(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     # one row per sample and probe, read twice (training and scoring): materialised once so
     # the call table is aggregated a single time
-    states = cut_lineage(me.probe_states(me.collapse_mods(t.mod_calls), t.probes))
+    states = cut_lineage(methylation_probe_states(spark, base))
     labels = t.sample_runs.select(
         "sample_id", F.when(F.col("is_control"), F.lit("control")).otherwise(F.lit("tumour")).alias("label")
     )
