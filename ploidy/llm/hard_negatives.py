op11_hard_negatives: multiply a bucket at once where its lists rule out little

Symptom: op11_hard_negatives spends most of its CPU time in Python, comparing anchors with the vectors of a shard.
Evidence: a profile of one shard has half the time in looking at candidates one by one, although the coordinate lists had left 1,830 of 2,048 rows. Most of the rest went into sorting thousands of scores for ten places.
Fix: if the shortest range of the lists holds so many rows that looking at each takes longer than multiplying the bucket, the bucket is multiplied at once. Only scores that reach the last place are sorted. Where the lists rule out most rows, they are used as before. The negatives are the same.
Effect: at 0.6 GB of input CPU 247 -> 234 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5369 -> 2624 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 205 -> 212 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,6 +27,8 @@ from ploidy.sources.tables import cut_lineage
 SHARD_VALUES, BUCKET_ROWS = 1 << 19, 2_048
 # Coordinates of an anchor whose lists are looked at.
 FOCUS = 4
+# A look at these coordinates of one row takes about as long as multiplying so many components in a row.
+LOOK_VALUES = 256
 
 
 class Bucket:
@@ -39,16 +41,19 @@ class Bucket:
         self.unit = vectors / np.maximum(lengths, 1e-300)[:, None]
         self.sorted = np.take_along_axis(self.unit.T, order, axis=1)
 
-    def candidates(self, unit: np.ndarray, cosine: float) -> np.ndarray:
-        """Rows whose cosine to ``unit`` may reach ``cosine``."""
+    def candidates(self, unit: np.ndarray, cosine: float, most: int | None = None) -> np.ndarray | None:
+        """Rows whose cosine to ``unit`` may reach ``cosine``; None if every list leaves more than ``most`` rows."""
+        most = len(self.keys) if most is None else most
         if cosine <= -1:
-            return np.arange(len(self.keys))
+            return np.arange(len(self.keys)) if len(self.keys) <= most else None
         focus = np.argsort(-np.abs(unit))[:FOCUS]
         own, angle = np.arccos(np.clip(unit[focus], -1, 1)), np.arccos(min(cosine, 1))
         low = np.cos(np.minimum(own + angle, np.pi)) - 1e-9
         high = np.cos(np.maximum(own - angle, 0)) + 1e-9
-        spans = [(np.searchsorted(self.sorted[f], a), np.searchsorted(self.sorted[f], b, "right")) for f, a, b in zip(focus, low, high)]
+        spans = [(self.sorted[f].searchsorted(a), self.sorted[f].searchsorted(b, "right")) for f, a, b in zip(focus, low, high)]
         first = min(range(len(spans)), key=lambda i: spans[i][1] - spans[i][0])
+        if spans[first][1] - spans[first][0] > most:
+            return None
         rows = self.order[focus[first], slice(*spans[first])]
         near = self.unit[rows[:, None], focus]
         return rows[((near >= low) & (near <= high)).all(axis=1)]
@@ -70,15 +75,24 @@ def best_rows(
         if min(bars) > 0 and min(bars) > reach * (1 + 1e-9):
             break  # later buckets are shorter
         # Only a positive bar bounds the angle for every length in the bucket.
-        rows = bucket.candidates(unit, min(bars) / reach - 1e-9 if min(bars) > 0 else -1)
-        rows = rows[wanted(bucket, rows)]
-        # Copying most of the vectors would take longer than multiplying all of them.
-        found = bucket.vectors[rows] @ anchor if 4 * len(rows) < len(bucket.keys) else (bucket.vectors @ anchor)[rows]
+        cosine = min(bars) / reach - 1e-9 if min(bars) > 0 else -1
+        rows = bucket.candidates(unit, cosine, most=bucket.vectors.size // LOOK_VALUES)
+        if rows is None:
+            found = bucket.vectors @ anchor
+            rows = np.flatnonzero(found >= min(bars))
+            found = found[rows]
+        else:  # copying most of the vectors would take longer than multiplying all of them
+            found = bucket.vectors[rows] @ anchor if 4 * len(rows) < len(bucket.keys) else (bucket.vectors @ anchor)[rows]
+        may = wanted(bucket, rows)
+        rows, found = rows[may], found[may]
         for i, (bar, (_, most)) in enumerate(zip(bars, bands)):
             fits = np.flatnonzero((found >= bar) & (found <= most))
-            keys, scores = np.concatenate([best[i][0], bucket.keys[rows[fits]]]), np.concatenate([best[i][1], found[fits]])
-            top = np.lexsort((keys, -scores))[:count]
-            best[i] = keys[top], scores[top]
+            if len(fits) > count:  # only the best are sorted, with all that equal the last of them
+                fits = fits[found[fits] >= np.partition(found[fits], -count)[-count]]
+            if len(fits):
+                keys, scores = np.concatenate([best[i][0], bucket.keys[rows[fits]]]), np.concatenate([best[i][1], found[fits]])
+                top = np.lexsort((keys, -scores))[:count]
+                best[i] = keys[top], scores[top]
     return best
 
 

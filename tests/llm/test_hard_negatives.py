@@ -53,3 +53,29 @@ def test_coordinate_lists_leave_few_rows_to_compare():
     for q in unit[:20]:
         rows = bucket.candidates(q, 0.9)
         assert set(np.flatnonzero(unit @ q >= 0.9)) <= set(rows) and len(rows) < 500
+
+
+@pytest.mark.parametrize("look_values", [1, 1 << 30])  # rows are looked at one by one, or whole buckets multiplied
+def test_best_rows_equal_a_full_sort(monkeypatch, look_values):
+    monkeypatch.setattr(hard_negatives, "LOOK_VALUES", look_values)
+    random = np.random.default_rng(5)
+    x = np.floor(3 * random.normal(size=(900, 4)))  # few values, so many rows tie
+    labels = np.arange(900) % 3
+    unit = x / np.maximum(np.linalg.norm(x, axis=1), 1e-300)[:, None]
+    longest = np.argsort(-np.linalg.norm(x, axis=1), kind="stable")
+    buckets = [hard_negatives.Bucket(rows, labels[rows], x[rows], np.argsort(unit[rows].T, axis=1)) for rows in np.split(longest, 3)]
+    bands = [(2, 9), (5, 20), (-np.inf, np.inf)]
+    for bands in (bands, bands[:2]):
+        for anchor in x[:40]:
+            found = hard_negatives.best_rows(buckets, anchor, lambda bucket, rows: bucket.labels[rows] != 1, bands, 7)
+            for (least, most), (keys, scores) in zip(bands, found):
+                want = sorted((-s, k) for k, s in enumerate(x @ anchor) if labels[k] != 1 and least <= s <= most)[:7]
+                assert list(zip(-scores, keys)) == want
+
+
+def test_lists_that_leave_most_rows_are_given_up_early():
+    x = np.random.default_rng(2).normal(size=(2_000, 16))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    bucket = hard_negatives.Bucket(np.arange(2_000), np.zeros(2_000), x, np.argsort(unit.T, axis=1))
+    assert bucket.candidates(unit[0], 0.1, most=500) is None
+    assert len(bucket.candidates(unit[0], 0.99, most=500)) < 500
